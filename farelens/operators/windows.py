@@ -165,15 +165,13 @@ def previous_values(df: DataFrame, partition_cols: list[str], order: list[Column
     carried = tails.select(
         *chunk_keys,
         F.flatten(F.collect_list("__tail").over(chunk_w.rowsBetween(-n, -1))).alias("__carry"),
-    ).withColumn("__carry", F.slice("__carry", -n, n))
+    )
     joined = numbered.join(carried, chunk_keys, "inner")
     carry_size = F.size("__carry")
     out = joined
     for k in range(1, n + 1):
-        from_carry = F.when(
-            carry_size - (F.lit(k) - F.col("__pos")) >= 0,
-            F.get(F.col("__carry"), carry_size - (F.lit(k) - F.col("__pos"))),
-        )
+        index = carry_size - (F.lit(k + 1) - F.col("__pos"))
+        from_carry = F.when(index >= 0, F.get(F.col("__carry"), index))
         out = out.withColumn(
             f"{prefix}{k}",
             F.when(F.col("__pos") > k, F.col(f"__lag{k}")).otherwise(from_carry),
