@@ -72,3 +72,14 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+RESULTS_DIR_KEY = "farelens.results.dir"
+
+
+def results_dir(spark: SparkSession) -> str:
+    """Where published results go: ``farelens.results.dir``, else ``<shared folder>/results``."""
+    configured = spark.conf.get(RESULTS_DIR_KEY, None)
+    if configured:
+        return configured.rstrip("/")
+    return f"{shared_dir(spark)}/results"

@@ -11,10 +11,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelens.config import apply_job_settings
+from farelens.config import apply_job_settings, new_run_dir, results_dir
+from farelens.plans import fares as fare_plans
 from farelens.plans import itineraries as itin
+from farelens.plans import messages as message_plans
 from farelens.plans import reports
-from farelens.sources.tables import read_airport_coords, read_itinerary_rows, table_path
+from farelens.sources.sinks import publish_messages, publish_result, write_csv_table, write_table
+from farelens.sources.streams import read_message_stream
+from farelens.sources.tables import (
+    read_airport_coords,
+    read_fare_messages,
+    read_itinerary_rows,
+    read_scraped_fares,
+    table_path,
+)
+from farelens.streaming import jobs as stream_jobs
+from farelens.streaming.sinks import fan_out_stream, latest_top_k, running_top_k
+from farelens.streaming.windows import RECEIPT_TIME
 
 
 def _itineraries(spark: SparkSession, folder: str, require_both: bool = False) -> DataFrame:
@@ -23,6 +36,14 @@ def _itineraries(spark: SparkSession, folder: str, require_both: bool = False) -
     return itin.normalize_itineraries(raw, require_both=require_both)
 
 
+def _published(df: DataFrame, name: str) -> DataFrame:
+    """Replace the named result in the results folder and return what was published."""
+    spark = df.sparkSession
+    base = results_dir(spark)
+    publish_result(df, name, "parquet", base)
+    return spark.read.parquet(f"{base}/{name}")
+
+
 def _coords(spark: SparkSession, folder: str) -> DataFrame:
     return itin.airport_coordinates(read_airport_coords(spark, table_path(folder, "airport_coords")))
 
@@ -51,11 +72,11 @@ def airport_coordinates(spark: SparkSession, folder: str) -> DataFrame:
 
 def max_fare_by_origin(spark: SparkSession, folder: str) -> DataFrame:
     it = _itineraries(spark, folder)
-    return reports.max_fare_by_origin(it, _coords(spark, folder))
+    return _published(reports.max_fare_by_origin(it, _coords(spark, folder)), "max_fare_by_origin")
 
 
 def mean_seats_to_destination(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.mean_seats_to_destination(_itineraries(spark, folder))
+    return _published(reports.mean_seats_to_destination(_itineraries(spark, folder)), "mean_seats_to_destination")
 
 
 def mean_seats_by_destination_and_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,11 +84,11 @@ def mean_seats_by_destination_and_date(spark: SparkSession, folder: str) -> Data
 
 
 def top_ranked_fares(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_ranked_fares(_itineraries(spark, folder))
+    return _published(reports.top_ranked_fares(_itineraries(spark, folder)), "top_ranked_fares")
 
 
 def top_fraction_fares(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_fraction_fares(_itineraries(spark, folder))
+    return _published(reports.top_fraction_fares(_itineraries(spark, folder)), "top_fraction_fares")
 
 
 def top_fraction_fares_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +96,7 @@ def top_fraction_fares_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mean_tax_from_origin(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.mean_tax_from_origin(_itineraries(spark, folder))
+    return _published(reports.mean_tax_from_origin(_itineraries(spark, folder)), "mean_tax_from_origin")
 
 
 def mean_tax_by_origin(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +104,7 @@ def mean_tax_by_origin(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def busiest_arrival_airport(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.busiest_arrival_airport(_itineraries(spark, folder))
+    return _published(reports.busiest_arrival_airport(_itineraries(spark, folder)), "busiest_arrival_airport")
 
 
 def arrival_airport_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +112,7 @@ def arrival_airport_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def night_departures(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.night_departures(_itineraries(spark, folder))
+    return _published(reports.night_departures(_itineraries(spark, folder)), "night_departures")
 
 
 def night_departures_before_four(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +128,7 @@ def departures_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shortest_routes(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.shortest_routes(_itineraries(spark, folder))
+    return _published(reports.shortest_routes(_itineraries(spark, folder)), "shortest_routes")
 
 
 def shortest_routes_inclusive(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +140,7 @@ def undirected_route_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fare_increases(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.fare_increases(_itineraries(spark, folder))
+    return _published(reports.fare_increases(_itineraries(spark, folder)), "fare_increases")
 
 
 def fare_changes_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +152,7 @@ def overpayment_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overpayment_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.overpayment_summary(_itineraries(spark, folder))
+    return _published(reports.overpayment_summary(_itineraries(spark, folder)), "overpayment_summary")
 
 
 def overpayment_vs_prior_searches(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +160,7 @@ def overpayment_vs_prior_searches(spark: SparkSession, folder: str) -> DataFrame
 
 
 def basic_economy_share(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.basic_economy_share(_itineraries(spark, folder))
+    return _published(reports.basic_economy_share(_itineraries(spark, folder)), "basic_economy_share")
 
 
 def dearest_observations_by_origin(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,3 +177,206 @@ def fare_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def airline_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.airline_segment_counts(_itineraries(spark, folder))
+
+
+
+# The eleven itinerary reports published by ``run_batch_reports``, with defaults.
+BATCH_REPORTS = {
+    "max_fare_by_origin": lambda it, coords: reports.max_fare_by_origin(it, coords),
+    "mean_seats_to_destination": lambda it, coords: reports.mean_seats_to_destination(it),
+    "top_ranked_fares": lambda it, coords: reports.top_ranked_fares(it),
+    "top_fraction_fares": lambda it, coords: reports.top_fraction_fares(it),
+    "mean_tax_from_origin": lambda it, coords: reports.mean_tax_from_origin(it),
+    "busiest_arrival_airport": lambda it, coords: reports.busiest_arrival_airport(it),
+    "night_departures": lambda it, coords: reports.night_departures(it),
+    "shortest_routes": lambda it, coords: reports.shortest_routes(it),
+    "fare_increases": lambda it, coords: reports.fare_increases(it),
+    "overpayment_summary": lambda it, coords: reports.overpayment_summary(it),
+    "basic_economy_share": lambda it, coords: reports.basic_economy_share(it),
+}
+
+
+def run_batch_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalise the itineraries once, then publish all eleven reports.
+
+    The typed table is written once (Parquet, failing if it exists) and every
+    report reads it back, so the text is parsed a single time.  Each report is
+    published under its name, replacing earlier output, and counted from what
+    was published; a report with no rows is still published.
+    """
+    apply_job_settings(spark)
+    raw = read_itinerary_rows(spark, table_path(folder, "itinerary_rows"))
+    typed_path = new_run_dir(spark, "itineraries") + "/typed"
+    write_table(itin.normalize_itineraries(raw), typed_path, mode="error")
+    it = spark.read.parquet(typed_path)
+    coords = _coords(spark, folder)
+    base = results_dir(spark)
+    counts = []
+    for name, build in BATCH_REPORTS.items():
+        publish_result(build(it, coords), name, "parquet", base)
+        counts.append((name, spark.read.parquet(f"{base}/{name}").count()))
+    return spark.createDataFrame(counts, "report string, rows bigint")
+
+
+# --- scraped fares -----------------------------------------------------------
+
+
+def _raw_fares(spark: SparkSession, folder: str) -> DataFrame:
+    apply_job_settings(spark)
+    return read_scraped_fares(spark, table_path(folder, "scraped_fares"))
+
+
+def _saved(df: DataFrame) -> DataFrame:
+    """Cut the lineage by checkpointing into the shared folder (reliable, survives executor loss)."""
+    new_run_dir(df.sparkSession, "checkpoint")
+    return df.checkpoint(eager=True)
+
+
+def clean_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the scraped fares and write them as a headed CSV, replacing earlier output."""
+    clean = _saved(fare_plans.clean_fares(_raw_fares(spark, folder)))
+    write_csv_table(clean.orderBy("key"), f"{results_dir(spark)}/clean_fares_csv")
+    return clean
+
+
+def fare_row_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Set aside the rows cleaning drops, with their reason, in their own folder."""
+    rejects = fare_plans.fare_row_rejects(_raw_fares(spark, folder))
+    return _published(rejects, "fare_row_rejects")
+
+
+def fare_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return fare_plans.fare_null_profile(_raw_fares(spark, folder))
+
+
+def airport_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Derive the German airport list and write it as a headed CSV, replacing earlier output."""
+    dim = _saved(fare_plans.airport_dimension(_raw_fares(spark, folder)))
+    write_csv_table(dim, f"{results_dir(spark)}/airports_csv")
+    return dim
+
+
+def encode_fare_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the scraped fares, encode them as messages and publish them to a folder."""
+    clean = fare_plans.clean_fares(_raw_fares(spark, folder))
+    messages = _saved(fare_plans.encode_fare_messages(clean))
+    publish_messages(messages, fmt="parquet", topic="fare-offers", path=new_run_dir(spark, "fare_topic"))
+    return messages
+
+
+# --- fare messages ---------------------------------------------------------------
+
+
+def _messages(spark: SparkSession, folder: str) -> DataFrame:
+    apply_job_settings(spark)
+    return read_fare_messages(spark, table_path(folder, "fare_messages"))
+
+
+def decode_fare_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return message_plans.decode_fare_messages(_messages(spark, folder))
+
+
+def quarantine_malformed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy undecodable messages, unchanged, into their own folder."""
+    bad = message_plans.quarantine_malformed_messages(_messages(spark, folder))
+    return _published(bad, "quarantined_messages")
+
+
+def _decoded_archive(spark: SparkSession, folder: str) -> DataFrame:
+    return message_plans.decode_fare_messages(_messages(spark, folder))
+
+
+def route_counts_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_jobs.route_counts(_decoded_archive(spark, folder))
+
+
+def direct_flights_by_airline_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_jobs.direct_flights_by_airline(_decoded_archive(spark, folder))
+
+
+def max_price_by_origin_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_jobs.max_price_by_origin(_decoded_archive(spark, folder))
+
+
+def mean_price_by_airline_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_jobs.mean_price_by_airline(_decoded_archive(spark, folder))
+
+
+# --- stream jobs over the message archive ------------------------------------------
+
+
+def _fare_stream(spark: SparkSession, folder: str) -> DataFrame:
+    apply_job_settings(spark)
+    messages = read_message_stream(spark, fmt="parquet", path=table_path(folder, "fare_messages"))
+    return message_plans.decode_fare_messages(messages)
+
+
+def _await(queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
+
+
+def _run_windowed(spark: SparkSession, folder: str, name: str, job, console: bool = True) -> DataFrame:
+    """Run a windowed job over the archive as one stream until it has caught up.
+
+    The result is what the JSON sink holds afterwards: every window closed by
+    the final watermark, each written once.
+    """
+    result = job(_fare_stream(spark, folder))
+    run = new_run_dir(spark, name)
+    _await(fan_out_stream(result, f"{run}/out", f"{run}/checkpoints", console=console,
+                          available_now=True))
+    return spark.read.schema(result.schema).json(f"{run}/out")
+
+
+def route_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return _run_windowed(spark, folder, "route_counts", stream_jobs.route_counts)
+
+
+def direct_flights_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    return _run_windowed(spark, folder, "direct_flights_by_airline", stream_jobs.direct_flights_by_airline)
+
+
+def max_price_by_origin(spark: SparkSession, folder: str) -> DataFrame:
+    return _run_windowed(spark, folder, "max_price_by_origin", stream_jobs.max_price_by_origin)
+
+
+def mean_price_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    return _run_windowed(spark, folder, "mean_price_by_airline", stream_jobs.mean_price_by_airline)
+
+
+def top_route_per_window(spark: SparkSession, folder: str) -> DataFrame:
+    return _run_windowed(spark, folder, "top_route_per_window", stream_jobs.top_route_per_window,
+                         console=False)
+
+
+def top_direct_airline_per_window(spark: SparkSession, folder: str) -> DataFrame:
+    return _run_windowed(spark, folder, "top_direct_airline_per_window",
+                         stream_jobs.top_direct_airline_per_window, console=False)
+
+
+def archive_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode every message of the stream and append it to a JSON archive."""
+    apply_job_settings(spark)
+    messages = read_message_stream(spark, fmt="parquet", path=table_path(folder, "fare_messages"))
+    decoded = message_plans.decode_fare_messages(messages, with_receipt_time=False)
+    run = new_run_dir(spark, "archive_fares")
+    _await(fan_out_stream(decoded, f"{run}/out", f"{run}/checkpoints", console=False,
+                          available_now=True))
+    return spark.read.schema(decoded.schema).json(f"{run}/out")
+
+
+def shortest_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the five shortest distinct offers of the stream, refreshed every trigger."""
+    fares = _fare_stream(spark, folder).drop(RECEIPT_TIME)
+    run = new_run_dir(spark, "shortest_flights")
+    query = running_top_k(fares, lambda batch: stream_jobs.shortest_flights(batch, 5),
+                          f"{run}/top", f"{run}/checkpoint", available_now=True)
+    _await([query])
+    columns = [*stream_jobs.SHORTEST_ORDER[1:], "min_flight_duration"]
+    best = latest_top_k(spark, f"{run}/top")
+    if best is None:
+        return stream_jobs.shortest_flights(fares).select(*columns).limit(0)
+    return best.select(*columns)
