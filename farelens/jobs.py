@@ -26,6 +26,7 @@ from farelens.sources.tables import (
     table_path,
 )
 from farelens.streaming import jobs as stream_jobs
+from farelens.streaming.lateness import late_messages
 from farelens.streaming.sinks import fan_out_stream, latest_top_k, running_top_k
 from farelens.streaming.windows import RECEIPT_TIME
 
@@ -380,3 +381,8 @@ def shortest_flights(spark: SparkSession, folder: str) -> DataFrame:
     if best is None:
         return stream_jobs.shortest_flights(fares).select(*columns).limit(0)
     return best.select(*columns)
+
+
+def late_message_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages the route-count windows would drop as late, replaying the log in order."""
+    return late_messages(_messages(spark, folder))

@@ -70,7 +70,7 @@ def running_top_k(sdf: DataFrame, top_k: Callable[[DataFrame], DataFrame], path:
         previous = _latest_snapshot(spark, path, batch_id)
         candidates = batch
         if previous is not None:
-            candidates = batch.unionByName(previous)
+            candidates = batch.unionByName(previous.select(*batch.columns))
         best = top_k(candidates)
         best.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
         if console:
