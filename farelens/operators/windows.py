@@ -144,6 +144,11 @@ def previous_values(df: DataFrame, partition_cols: list[str], order: list[Column
     """
     keyed, chunk_keys = _null_safe_keys(df, partition_cols + [chunk_col], "__k")
     part_keys = chunk_keys[: 2 * len(partition_cols)]
+    # The partition columns travel only as their stand-ins and are rebuilt at
+    # the end, so both uses of the shuffled rows below read the same columns
+    # and Spark reuses one shuffle for them.
+    types = {c: df.schema[c].dataType for c in partition_cols}
+    keyed = keyed.drop(*partition_cols)
     chunk_order = chunk_keys[2 * len(partition_cols):]
     w = Window.partitionBy(*chunk_keys).orderBy(*order)
     numbered = keyed.withColumn("__pos", F.row_number().over(w)).withColumn(
@@ -176,6 +181,9 @@ def previous_values(df: DataFrame, partition_cols: list[str], order: list[Column
             f"{prefix}{k}",
             F.when(F.col("__pos") > k, F.col(f"__lag{k}")).otherwise(from_carry),
         )
+    for i, c in enumerate(partition_cols):
+        value, is_null = part_keys[2 * i], part_keys[2 * i + 1]
+        out = out.withColumn(c, F.when(~F.col(is_null), F.col(value)).cast(types[c]))
     return out.select(*df.columns, *[f"{prefix}{k}" for k in range(1, n + 1)])
 
 
