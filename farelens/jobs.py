@@ -27,7 +27,13 @@ from farelens.sources.tables import (
 )
 from farelens.streaming import jobs as stream_jobs
 from farelens.streaming.lateness import late_messages
-from farelens.streaming.sinks import fan_out_stream, latest_top_k, running_top_k
+from farelens.streaming.sinks import (
+    fan_out_stream,
+    latest_top_k,
+    read_fanned_out,
+    running_top_k,
+    write_json_stream,
+)
 from farelens.streaming.windows import RECEIPT_TIME
 
 
@@ -49,12 +55,20 @@ def _coords(spark: SparkSession, folder: str) -> DataFrame:
     return itin.airport_coordinates(read_airport_coords(spark, table_path(folder, "airport_coords")))
 
 
+def _written_itineraries(spark: SparkSession, folder: str, require_both: bool) -> DataFrame:
+    """Write the typed itinerary table to a new folder (failing if it exists) and read it back."""
+    typed = _itineraries(spark, folder, require_both=require_both)
+    path = new_run_dir(spark, "itineraries") + "/typed"
+    write_table(typed, path, mode="error")
+    return spark.read.parquet(path)
+
+
 def normalize_itineraries(spark: SparkSession, folder: str) -> DataFrame:
-    return _itineraries(spark, folder)
+    return _written_itineraries(spark, folder, require_both=False)
 
 
 def normalize_itineraries_strict(spark: SparkSession, folder: str) -> DataFrame:
-    return _itineraries(spark, folder, require_both=True)
+    return _written_itineraries(spark, folder, require_both=True)
 
 
 def itinerary_cell_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,9 +341,9 @@ def _run_windowed(spark: SparkSession, folder: str, name: str, job, console: boo
     """
     result = job(_fare_stream(spark, folder))
     run = new_run_dir(spark, name)
-    _await(fan_out_stream(result, f"{run}/out", f"{run}/checkpoints", console=console,
-                          available_now=True))
-    return spark.read.schema(result.schema).json(f"{run}/out")
+    _await([fan_out_stream(result, f"{run}/out", f"{run}/checkpoint", console=console,
+                           available_now=True)])
+    return read_fanned_out(spark, f"{run}/out", result.schema)
 
 
 def route_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -364,8 +378,7 @@ def archive_fares(spark: SparkSession, folder: str) -> DataFrame:
     messages = read_message_stream(spark, fmt="parquet", path=table_path(folder, "fare_messages"))
     decoded = message_plans.decode_fare_messages(messages, with_receipt_time=False)
     run = new_run_dir(spark, "archive_fares")
-    _await(fan_out_stream(decoded, f"{run}/out", f"{run}/checkpoints", console=False,
-                          available_now=True))
+    _await([write_json_stream(decoded, f"{run}/out", f"{run}/checkpoint", available_now=True)])
     return spark.read.schema(decoded.schema).json(f"{run}/out")
 
 

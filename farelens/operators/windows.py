@@ -101,7 +101,8 @@ def descending_cumulative_counts(df: DataFrame, column: str, bucket_width: float
             .rowsBetween(Window.unboundedPreceding, 0)
         ),
     )
-    joined = within.join(F.broadcast(above), "__bucket")
+    small, fits = materialize_small(above)
+    joined = within.join(F.broadcast(small) if fits else small, "__bucket")
     return joined.select(column, "rows", (F.col("__above") + F.col("__within")).alias("at_least"))
 
 

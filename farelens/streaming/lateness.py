@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelens.operators.joins import materialize_small
+
 OFFSET_CHUNK = 1 << 20
 
 
@@ -48,7 +50,8 @@ def late_messages(messages: DataFrame, size: int = 30, slide: int = 5, delay_sec
             .rowsBetween(Window.unboundedPreceding, -1)
         ),
     )
-    joined = within.join(F.broadcast(before_chunk), [*part, "__chunk"], "left")
+    small, fits = materialize_small(before_chunk)
+    joined = within.join(F.broadcast(small) if fits else small, [*part, "__chunk"], "left")
     seen = F.greatest(F.col("__before_chunk"), F.col("__before_row"))
     watermark = F.timestamp_seconds(F.unix_micros(seen) / 1_000_000 - delay_seconds)
     total = size // slide

@@ -45,13 +45,39 @@ def console_stream(sdf: DataFrame, checkpoint: str, mode: str = "append", rows:
     return writer.start()
 
 
-def fan_out_stream(sdf: DataFrame, json_path: str, checkpoint_root: str, mode: str = "append",
-                   console: bool = True, available_now: bool = False) -> list[StreamingQuery]:
-    """Send one stream to a JSON folder and, optionally, the console; one checkpoint per sink."""
-    started = [write_json_stream(sdf, json_path, f"{checkpoint_root}/json", mode, available_now)]
-    if console:
-        started.append(console_stream(sdf, f"{checkpoint_root}/console", mode, 20, available_now))
-    return started
+def fan_out_stream(sdf: DataFrame, json_path: str, checkpoint: str, mode: str = "append",
+                   console: bool = True, available_now: bool = False,
+                   console_rows: int = 20) -> StreamingQuery:
+    """Send each micro-batch to a JSON folder and, optionally, the console, computing it once.
+
+    One query with one checkpoint feeds both sinks, so the stateful work runs
+    once per trigger.  Batch ``n`` lands in ``<json_path>/batch_id=<n>``,
+    written in overwrite mode: a batch replayed after a restart replaces its
+    own output, so every row lands exactly once.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            batch.write.mode("overwrite").json(f"{json_path}/batch_id={batch_id}")
+            if console:
+                print(f"Batch: {batch_id}")
+                batch.show(console_rows, truncate=False)
+        finally:
+            batch.unpersist()
+
+    writer = sdf.writeStream.foreachBatch(write).outputMode(mode).option(
+        "checkpointLocation", checkpoint
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_fanned_out(spark: SparkSession, json_path: str, schema) -> DataFrame:
+    """Everything :func:`fan_out_stream` has written, without the batch id."""
+    names = [f.name for f in schema.fields]
+    return spark.read.schema(schema).json(json_path).select(*names)
 
 
 def running_top_k(sdf: DataFrame, top_k: Callable[[DataFrame], DataFrame], path: str,
