@@ -8,7 +8,9 @@ Python.
 
 from farelens.functions.durations import duration_minutes
 from farelens.functions.lists import (
+    explode_segments,
     first_item,
+    first_segment,
     split_integers,
     split_items,
     split_strings,
@@ -16,6 +18,7 @@ from farelens.functions.lists import (
 )
 from farelens.functions.messages import decode_fare_value, encode_fare_value
 from farelens.functions.numbers import (
+    cast_columns,
     exact_mean,
     parse_decimal,
     parse_double,
@@ -29,6 +32,7 @@ from farelens.functions.text import (
     lead_time_weeks,
     normalize_clock,
     parse_dotted_date,
+    parse_dotted_datetime,
     parse_flag,
     parse_iso_date,
     split_code_name,
@@ -37,6 +41,7 @@ from farelens.functions.text import (
 )
 from farelens.functions.time import (
     at_minute_of_day,
+    hour_of_day,
     local_wall_clock,
     parse_offset_timestamp,
     roll_overnight,
@@ -46,6 +51,11 @@ from farelens.functions.time import (
 )
 
 __all__ = [
+    "cast_columns",
+    "explode_segments",
+    "first_segment",
+    "parse_dotted_datetime",
+    "hour_of_day",
     "MISSING_TOKENS",
     "at_minute_of_day",
     "clock_minutes",

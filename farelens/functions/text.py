@@ -125,3 +125,11 @@ def split_code_name(c: Column | str) -> tuple[Column, Column]:
     code = F.when(position > 0, F.substring(text, F.lit(1), position - 1)).otherwise(text)
     name = F.when(position > 0, F.substring(text, position + 1, F.lit(1 << 30)))
     return code, name
+
+
+def parse_dotted_datetime(day: Column | str, clock: Column | str | None = None) -> Column:
+    """``d.M.yyyy`` text, with an optional scraped clock, to a UTC timestamp (midnight without one)."""
+    from farelens.functions.time import at_minute_of_day
+
+    minutes = F.lit(0) if clock is None else clock_minutes(clock)
+    return at_minute_of_day(parse_dotted_date(day), minutes)

@@ -7,7 +7,13 @@ from farelens.operators.aggregates import (
     group_mean,
     null_profile,
 )
-from farelens.operators.filters import drop_incomplete, filter_equal, filter_range, near_minimum
+from farelens.operators.filters import (
+    drop_incomplete,
+    filter_equal,
+    filter_range,
+    near_minimum,
+    reshape_columns,
+)
 from farelens.operators.joins import lookup_dimension, materialize_small
 from farelens.operators.keys import number_in_shuffled_order
 from farelens.operators.ordering import seeded_hash, shuffle_within_groups, sort_rows, top_k
@@ -25,6 +31,7 @@ from farelens.operators.windows import (
 )
 
 __all__ = [
+    "reshape_columns",
     "change_from_previous",
     "descending_cumulative_counts",
     "distinct_rows",

@@ -48,3 +48,16 @@ def near_minimum(df: DataFrame, column: str, tolerance: object, inclusive: bool
     bound = minimum + F.lit(tolerance)
     c = F.col(column)
     return df.where((c <= bound) if inclusive else (c < bound))
+
+
+def reshape_columns(df: DataFrame, derive: dict[str, Column] | None = None,
+                    rename: dict[str, str] | None = None, drop: list[str] | None = None) -> DataFrame:
+    """Derive, rename and drop columns in one projection (names may hold spaces or symbols)."""
+    out = df
+    if derive:
+        out = out.withColumns(derive)
+    if rename:
+        out = out.withColumnsRenamed(rename)
+    if drop:
+        out = out.drop(*drop)
+    return out
