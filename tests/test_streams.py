@@ -124,3 +124,30 @@ def test_late_message_report_matches_replay(spark, small_tables):
                 want[row.offset] = (missed, missed == 6)
         seen = ts if seen is None or ts > seen else seen
     assert got == want
+
+
+def test_windowed_counts_resume_without_duplicates(spark):
+    from farelens.streaming.sinks import fan_out_stream, read_fanned_out
+
+    root = tempfile.mkdtemp(prefix="resume-")
+    src = f"{root}/topic"
+    rows = _message_rows(0, 60)
+    spark.createDataFrame(rows[:30], MESSAGE_SCHEMA).write.parquet(f"{src}/a")
+
+    def run():
+        msgs = read_message_stream(spark, fmt="parquet", path=f"{src}/*")
+        counts = stream_jobs.route_counts(decode_fare_messages(msgs))
+        q = fan_out_stream(counts, f"{root}/out", f"{root}/ck", console=False, available_now=True)
+        q.awaitTermination()
+        return counts.schema
+
+    schema = run()
+    spark.createDataFrame(rows[30:], MESSAGE_SCHEMA).write.parquet(f"{src}/b")
+    run()
+    run()
+    got = read_fanned_out(spark, f"{root}/out", schema)
+    batch = stream_jobs.route_counts(decode_fare_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA)))
+    last = max(r[5] for r in rows)
+    closed = batch.where(F.col("window_end") <= F.lit(last - dt.timedelta(seconds=1)))
+    assert got.count() == got.distinct().count()
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, closed.collect()), key=repr)
