@@ -61,8 +61,12 @@ def read_json_table(spark: SparkSession, path: str, schema: StructType | None =
 
 
 def read_itinerary_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Raw itinerary observations: the feed's 27 text columns in header order."""
-    return spark.read.schema(RAW_ITINERARY_SCHEMA).parquet(path)
+    """Raw itinerary observations: the feed's 27 text columns in header order.
+
+    Typing these wide rows is the costliest per-row work of the reports, so a
+    coarse input is spread over the cluster first (see :func:`balanced`).
+    """
+    return balanced(spark.read.schema(RAW_ITINERARY_SCHEMA).parquet(path))
 
 
 def read_scraped_fares(spark: SparkSession, path: str) -> DataFrame:
@@ -78,3 +82,19 @@ def read_fare_messages(spark: SparkSession, path: str) -> DataFrame:
 def read_airport_coords(spark: SparkSession, path: str) -> DataFrame:
     """Airport coordinates as text: code, lat, long."""
     return spark.read.schema(AIRPORT_COORDS_RAW_SCHEMA).parquet(path)
+
+
+def balanced(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least the session's parallelism when its input splits are coarser.
+
+    A small or unsplittable input (one Parquet row group, a gzip file) yields
+    fewer splits than there are cores, and every narrow step after the scan,
+    such as parsing text, then runs in those few tasks.  Only in that case are
+    the rows dealt round-robin over ``min_partitions`` tasks; an input with
+    enough splits, as any large table has, is returned unchanged.
+    """
+    spark = df.sparkSession
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
