@@ -20,41 +20,57 @@ DATE_FORMAT = "yyyy-MM-dd"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def _field(doc: Column, name: str) -> Column:
-    return F.try_variant_get(doc, f"$.{name}", "variant")
-
-
 def _json_type(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def _string_field(doc: Column, name: str) -> Column:
-    value = _field(doc, name)
-    return F.when(_json_type(value) == "STRING", F.try_variant_get(value, "$", "string"))
+def _string_field(value: Column, kind: Column) -> Column:
+    return F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def _integer_field(doc: Column, name: str) -> Column:
-    value = _field(doc, name)
-    return F.when(_json_type(value).isin(_INTEGER_TYPES), F.try_variant_get(value, "$", "int"))
+def _integer_field(value: Column, kind: Column) -> Column:
+    return F.when(kind.isin(_INTEGER_TYPES), F.try_variant_get(value, "$", "int"))
 
 
-def _number_field(doc: Column, name: str, type_name: str) -> Column:
-    value = _field(doc, name)
-    kind = _json_type(value)
+def _number_field(value: Column, kind: Column, type_name: str) -> Column:
     is_number = kind.isin(_INTEGER_TYPES + ["FLOAT", "DOUBLE"]) | kind.startswith("DECIMAL")
     return F.when(is_number, F.try_variant_get(value, "$", type_name))
 
 
-def _date_field(doc: Column, name: str) -> Column:
-    text = _string_field(doc, name)
+def parse_message_date(text: Column) -> Column:
+    """``yyyy-MM-dd`` text to a date; anything else NULL."""
     return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, DATE_FORMAT))
 
 
-def _utc_timestamp_field(doc: Column, name: str) -> Column:
-    text = _string_field(doc, name)
-    parts = [F.regexp_extract(text, _WALL_CLOCK_PATTERN, i).try_cast("int") for i in range(1, 7)]
-    built = F.try_make_timestamp(*parts, timezone=F.lit("UTC"))
-    return F.when(text.rlike(_WALL_CLOCK_PATTERN), built)
+def parse_message_timestamp(text: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text, read as UTC, to a timestamp; anything else NULL."""
+    with_offset = F.concat(text, F.lit("+00:00"))
+    return F.when(
+        text.rlike(_WALL_CLOCK_PATTERN),
+        F.try_to_timestamp(with_offset, F.lit(TIMESTAMP_FORMAT + "XXX")),
+    )
+
+
+def _date_field(value: Column, kind: Column) -> Column:
+    return parse_message_date(_string_field(value, kind))
+
+
+def _utc_timestamp_field(value: Column, kind: Column) -> Column:
+    return parse_message_timestamp(_string_field(value, kind))
+
+
+# How each payload field is typed from its JSON value.
+_FIELD_READERS = {
+    "departure_code": _string_field,
+    "arrival_code": _string_field,
+    "scrape_date": _date_field,
+    "departure_date_distance": _integer_field,
+    "airline": _string_field,
+    "stops": _integer_field,
+    "price": lambda v, k: _number_field(v, k, "decimal(12,2)"),
+    "departure": _utc_timestamp_field,
+    "arrival": _utc_timestamp_field,
+}
 
 
 def parse_message_document(value: Column | str) -> Column:
@@ -64,19 +80,75 @@ def parse_message_document(value: Column | str) -> Column:
     return F.when(_json_type(doc).startswith("OBJECT<"), doc)
 
 
+# Each payload field read as a VARIANT, keeping its JSON type for the checks below.
+_PAYLOAD_AS_VARIANTS = ", ".join(
+    f"{name} variant"
+    for name in [
+        "departure_code",
+        "arrival_code",
+        "scrape_date",
+        "departure_date_distance",
+        "airline",
+        "stops",
+        "price",
+        "departure",
+        "arrival",
+    ]
+)
+
+
+def parse_fare_document(value: Column | str) -> Column:
+    """Parse a message value once into a struct of nine VARIANT fields.
+
+    A value that is not one JSON object leaves all nine fields NULL.  Select
+    this into its own column and pass that column to
+    :func:`fare_fields_from_document`, so the parse runs once per row.
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    return F.from_json(value.cast("string"), _PAYLOAD_AS_VARIANTS)
+
+
+def fare_field_values(doc: Column | str) -> list[Column]:
+    """Each field of a parsed document with its JSON type: ``__v_<name>`` and ``__t_<name>``."""
+    doc = F.col(doc) if isinstance(doc, str) else doc
+    out = []
+    for name in _FIELD_READERS:
+        out.append(doc[name].alias(f"__v_{name}"))
+        out.append(_json_type(doc[name]).alias(f"__t_{name}"))
+    return out
+
+
+# Fields carried as JSON text and parsed into dates or timestamps afterwards.
+_TEXT_PARSERS = {
+    "scrape_date": parse_message_date,
+    "departure": parse_message_timestamp,
+    "arrival": parse_message_timestamp,
+}
+
+
+def typed_fare_fields() -> list[Column]:
+    """The nine fields from :func:`fare_field_values`, dates and times still as text."""
+    return [
+        (_string_field if name in _TEXT_PARSERS else read)(
+            F.col(f"__v_{name}"), F.col(f"__t_{name}")
+        ).alias(name)
+        for name, read in _FIELD_READERS.items()
+    ]
+
+
+def parsed_fare_fields() -> list[Column]:
+    """The nine fields with date and time text parsed, from :func:`typed_fare_fields`."""
+    return [
+        _TEXT_PARSERS[name](F.col(name)).alias(name) if name in _TEXT_PARSERS else F.col(name)
+        for name in _FIELD_READERS
+    ]
+
+
 def decode_fare_value(value: Column | str) -> Column:
-    """Decode a message value into a struct of the nine fare fields."""
-    doc = parse_message_document(value)
+    """Decode a message value into a struct of the nine fare fields (single-column form)."""
+    doc = parse_fare_document(value)
     return F.struct(
-        _string_field(doc, "departure_code").alias("departure_code"),
-        _string_field(doc, "arrival_code").alias("arrival_code"),
-        _date_field(doc, "scrape_date").alias("scrape_date"),
-        _integer_field(doc, "departure_date_distance").alias("departure_date_distance"),
-        _string_field(doc, "airline").alias("airline"),
-        _integer_field(doc, "stops").alias("stops"),
-        _number_field(doc, "price", "decimal(12,2)").alias("price"),
-        _utc_timestamp_field(doc, "departure").alias("departure"),
-        _utc_timestamp_field(doc, "arrival").alias("arrival"),
+        *[read(doc[name], _json_type(doc[name])).alias(name) for name, read in _FIELD_READERS.items()]
     )
 
 

@@ -250,7 +250,8 @@ def _saved(df: DataFrame) -> DataFrame:
 def clean_fares(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the scraped fares and write them as a headed CSV, replacing earlier output."""
     clean = _saved(fare_plans.clean_fares(_raw_fares(spark, folder)))
-    write_csv_table(clean.orderBy("key"), f"{results_dir(spark)}/clean_fares_csv")
+    # The checkpointed rows are already range-partitioned and sorted by key.
+    write_csv_table(clean, f"{results_dir(spark)}/clean_fares_csv")
     return clean
 
 

@@ -5,23 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelens.functions.messages import decode_fare_value, parse_message_document
-from farelens.schemas import FARE_PAYLOAD_COLUMNS
+from farelens.functions.messages import (
+    fare_field_values,
+    parse_fare_document,
+    parse_message_document,
+    parsed_fare_fields,
+    typed_fare_fields,
+)
 
 
 def decode_fare_messages(messages: DataFrame, with_receipt_time: bool = True) -> DataFrame:
     """Typed offers from messages; the message timestamp becomes ``timestamp_received``.
 
     Works on batch and streaming frames alike.  A value that is not one JSON
-    object gives nine NULL fields and the row is kept.
+    object gives nine NULL fields and the row is kept.  The value is parsed in
+    its own projection, and each field's JSON type is found in the next, which
+    Catalyst keeps separate because these are costly, so each message is parsed
+    and each field typed once.
     """
-    decoded = messages.select(
-        F.col("timestamp").alias("timestamp_received"), decode_fare_value("value").alias("v")
+    parsed = messages.select(
+        F.col("timestamp").alias("timestamp_received"), parse_fare_document("value").alias("__doc")
     )
-    cols = [F.col(f"v.{c}").alias(c) for c in FARE_PAYLOAD_COLUMNS]
-    if with_receipt_time:
-        return decoded.select("timestamp_received", *cols)
-    return decoded.select(*cols)
+    fields = parsed.select("timestamp_received", *fare_field_values("__doc"))
+    typed = fields.select("timestamp_received", *typed_fare_fields())
+    final = typed.select("timestamp_received", *parsed_fare_fields())
+    return final if with_receipt_time else final.drop("timestamp_received")
 
 
 def quarantine_malformed_messages(messages: DataFrame) -> DataFrame:
