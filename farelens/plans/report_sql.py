@@ -369,3 +369,27 @@ def _cell_rejects() -> str:
 
 
 ITINERARY_CELL_REJECTS_SQL = _cell_rejects()
+
+
+def _batch_report_counts() -> str:
+    reports = [
+        ("max_fare_by_origin", MAX_FARE_BY_ORIGIN_SQL),
+        ("mean_seats_to_destination", MEAN_SEATS_TO_DESTINATION_SQL),
+        ("top_ranked_fares", TOP_RANKED_FARES_SQL),
+        ("top_fraction_fares", TOP_FRACTION_FARES_SQL),
+        ("mean_tax_from_origin", MEAN_TAX_FROM_ORIGIN_SQL),
+        ("busiest_arrival_airport", BUSIEST_ARRIVAL_AIRPORT_SQL),
+        ("night_departures", NIGHT_DEPARTURES_SQL),
+        ("shortest_routes", SHORTEST_ROUTES_SQL),
+        ("fare_increases", FARE_INCREASES_SQL),
+        ("overpayment_summary", OVERPAYMENT_SUMMARY_SQL),
+        ("basic_economy_share", BASIC_ECONOMY_SHARE_SQL),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS report, count(*) AS rows FROM ({sql}) r{i}"
+        for i, (name, sql) in enumerate(reports)
+    )
+
+
+# Rows each of the eleven published reports holds.
+RUN_BATCH_REPORTS_SQL = _batch_report_counts()

@@ -45,3 +45,10 @@ def test_batch_runner_publishes_every_report(spark, data_dir):
     assert list(summary) == list(jobs.BATCH_REPORTS)
     for name, rows in summary.items():
         assert rows == getattr(jobs, name)(spark, tables).count(), name
+
+
+def test_batch_runner_matches_sql(spark, small_tables):
+    from farelens.plans.report_sql import RUN_BATCH_REPORTS_SQL
+    from tests.compare import assert_same
+
+    assert_same(jobs.run_batch_reports(spark, small_tables), small_tables, RUN_BATCH_REPORTS_SQL)
