@@ -83,3 +83,16 @@ def results_dir(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return f"{shared_dir(spark)}/results"
+
+
+def save_and_reload(df, label: str):
+    """Write a frame as Parquet to a new folder in the shared folder and read it back.
+
+    This cuts the lineage like a checkpoint, so later steps and retries read
+    the stored rows instead of recomputing them, but computes the input only
+    once (a reliable RDD checkpoint computes it a second time to write it).
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, label) + "/data"
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)

@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 # Cell texts that mean "no value" in the scraped fares, as a CSV reader treats them.
 MISSING_TOKENS = ["", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None", "#N/A", "<NA>"]
 
-# White space of any Unicode kind (the characters with the White_Space property).
+# White space of any Unicode kind: the characters with the Unicode White_Space property.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same characters as a regular-expression class.
 WHITESPACE_CLASS = (
     r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}"
     r"\x{205F}\x{3000}]"
 )
-_EDGE_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 DOTTED_DATE_PATTERN = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -26,8 +31,13 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_whitespace(c: Column | str) -> Column:
-    """Remove surrounding white space of any Unicode kind (``trim`` only removes spaces)."""
-    return F.regexp_replace(_col(c), _EDGE_WHITESPACE, "")
+    """Remove surrounding white space of any Unicode kind (plain ``trim`` only removes spaces)."""
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
+
+
+def _spaces_only(c: Column | str) -> Column:
+    """Every white-space character turned into a plain space."""
+    return F.translate(_col(c), WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
 
 
 def is_missing(c: Column | str) -> Column:
@@ -37,8 +47,8 @@ def is_missing(c: Column | str) -> Column:
 
 
 def first_token(c: Column | str) -> Column:
-    """The first run of non-space characters, ignoring leading white space."""
-    return F.regexp_extract(_col(c), f"^{WHITESPACE_CLASS}*([^ \\t\\n\\r\\f]+)", 1)
+    """The first run of non-white-space characters, ignoring leading white space."""
+    return F.substring_index(F.ltrim(_spaces_only(c)), " ", 1)
 
 
 def parse_iso_date(c: Column | str) -> Column:
@@ -78,7 +88,7 @@ def clock_minutes(c: Column | str) -> Column:
     clock24 = F.when(
         token.rlike(CLOCK_24_PATTERN) & (h24 <= 23) & (m24 <= 59), _minutes(h24, m24)
     )
-    squeezed = F.upper(F.regexp_replace(c, f"{WHITESPACE_CLASS}+", ""))
+    squeezed = F.upper(F.translate(c, WHITESPACE_CHARS, ""))
     h12 = F.regexp_extract(squeezed, CLOCK_12_PATTERN, 1).try_cast("int")
     m12 = F.regexp_extract(squeezed, CLOCK_12_PATTERN, 2).try_cast("int")
     pm = F.regexp_extract(squeezed, CLOCK_12_PATTERN, 3) == "PM"

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelens.config import apply_job_settings, new_run_dir, results_dir
+from farelens.config import apply_job_settings, new_run_dir, results_dir, save_and_reload
 from farelens.plans import fares as fare_plans
 from farelens.plans import itineraries as itin
 from farelens.plans import messages as message_plans
@@ -241,17 +241,15 @@ def _raw_fares(spark: SparkSession, folder: str) -> DataFrame:
     return read_scraped_fares(spark, table_path(folder, "scraped_fares"))
 
 
-def _saved(df: DataFrame) -> DataFrame:
-    """Cut the lineage by checkpointing into the shared folder (reliable, survives executor loss)."""
-    new_run_dir(df.sparkSession, "checkpoint")
-    return df.checkpoint(eager=True)
+def _saved(df: DataFrame, label: str) -> DataFrame:
+    """Store a result once in the shared folder, so writing and returning it do not recompute it."""
+    return save_and_reload(df, label)
 
 
 def clean_fares(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the scraped fares and write them as a headed CSV, replacing earlier output."""
-    clean = _saved(fare_plans.clean_fares(_raw_fares(spark, folder)))
-    # The checkpointed rows are already range-partitioned and sorted by key.
-    write_csv_table(clean, f"{results_dir(spark)}/clean_fares_csv")
+    clean = _saved(fare_plans.clean_fares(_raw_fares(spark, folder)), "clean_fares")
+    write_csv_table(clean.orderBy("key"), f"{results_dir(spark)}/clean_fares_csv")
     return clean
 
 
@@ -267,7 +265,7 @@ def fare_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def airport_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Derive the German airport list and write it as a headed CSV, replacing earlier output."""
-    dim = _saved(fare_plans.airport_dimension(_raw_fares(spark, folder)))
+    dim = _saved(fare_plans.airport_dimension(_raw_fares(spark, folder)), "airports")
     write_csv_table(dim, f"{results_dir(spark)}/airports_csv")
     return dim
 
@@ -275,7 +273,7 @@ def airport_dimension(spark: SparkSession, folder: str) -> DataFrame:
 def encode_fare_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the scraped fares, encode them as messages and publish them to a folder."""
     clean = fare_plans.clean_fares(_raw_fares(spark, folder))
-    messages = _saved(fare_plans.encode_fare_messages(clean))
+    messages = _saved(fare_plans.encode_fare_messages(clean), "fare_messages")
     publish_messages(messages, fmt="parquet", topic="fare-offers", path=new_run_dir(spark, "fare_topic"))
     return messages
 

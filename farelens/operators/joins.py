@@ -10,16 +10,16 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def materialize_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Write a presumably small result to the checkpoint folder and test its size.
+    """Store a presumably small result in the shared folder and test its size.
 
-    Returns the checkpointed frame and whether it holds at most ``max_rows``
-    rows.  Checkpointing cuts the lineage, so the count and the later join read
-    the same rows even if an executor is lost in between.
+    Returns the stored frame and whether it holds at most ``max_rows`` rows.
+    Storing cuts the lineage, so the count and the later join read the same
+    rows even if an executor is lost in between, and the input is computed
+    once.
     """
-    from farelens.config import shared_dir
+    from farelens.config import save_and_reload
 
-    shared_dir(df.sparkSession)
-    saved = df.checkpoint(eager=True)
+    saved = save_and_reload(df, "small")
     return saved, saved.limit(max_rows + 1).count() <= max_rows
 
 

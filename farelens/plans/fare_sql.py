@@ -48,7 +48,7 @@ def _dotted_date(c: str) -> str:
 
 
 def _first_token(c: str) -> str:
-    return f"regexp_extract({c}, '^{_WS}*([^ \\t\\n\\r\\f]+)', 1)"
+    return f"regexp_extract({c}, '^{_WS}*([^{_WS[1:-1]}]*)', 1)"
 
 
 def _clock_minutes(c: str) -> str:
