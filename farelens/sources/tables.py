@@ -70,8 +70,8 @@ def read_itinerary_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_scraped_fares(spark: SparkSession, path: str) -> DataFrame:
-    """Raw scraped German fares: ten text columns bound by name."""
-    return spark.read.schema(RAW_FARE_SCHEMA).parquet(path)
+    """Raw scraped German fares: ten text columns bound by name, spread like the itineraries."""
+    return balanced(spark.read.schema(RAW_FARE_SCHEMA).parquet(path))
 
 
 def read_fare_messages(spark: SparkSession, path: str) -> DataFrame:
