@@ -130,18 +130,94 @@ def top_fraction(df: DataFrame, column: str, fraction: float, cume_col: str = "c
     return out
 
 
+# Largest (partition, chunk) group windowed in one task before the ranged plan takes over.
+MAX_CHUNK_ROWS = 2_000_000
+
+
 def previous_values(df: DataFrame, partition_cols: list[str], order: list[Column],
-                    chunk_col: str, value_col: str, n: int, prefix: str = "prev") -> DataFrame:
+                    chunk_col: str, value_col: str, n: int, prefix: str = "prev",
+                    max_chunk_rows: int | None = None) -> DataFrame:
     """Add ``prefix1`` .. ``prefix{n}``: the value 1..n rows earlier in the partition's order.
 
     Semantically ``lag(value, k) over (partition by partition_cols order by
     order)``, NULL where no such row exists.  ``order`` must start with
-    ``chunk_col`` ascending, NULLs first.  Instead of sending each partition
-    to one task, rows are windowed per (partition, chunk), e.g. per itinerary
-    and search day, so a key holding a large share of the table is spread
-    over many tasks.  Values that cross a chunk boundary come from a small
-    per-chunk table of each chunk's last ``n`` values, carried forward with a
-    window over chunks (one row per chunk).
+    ``chunk_col`` ascending, NULLs first, and must order rows totally up to
+    rows that are equal in every column used.
+
+    Instead of sending each partition to one task, rows are windowed per
+    (partition, chunk), e.g. per itinerary and search day, so a key holding a
+    large share of the table is spread over many tasks; values that cross a
+    chunk boundary come from a small per-chunk table of each chunk's last
+    ``n`` values.  When the largest chunk holds more than ``max_chunk_rows``
+    rows, the rows are instead range-partitioned on the whole order, which
+    splits any hot group, and values are carried across range partitions
+    (see :func:`_previous_values_ranged`).  ``max_chunk_rows`` defaults to
+    the module's ``MAX_CHUNK_ROWS``; a negative value skips the size check.
+    """
+    if max_chunk_rows is None:
+        max_chunk_rows = MAX_CHUNK_ROWS
+    if max_chunk_rows >= 0:
+        biggest = (
+            df.groupBy(*partition_cols, chunk_col).count().agg(F.max("count")).first()[0]
+        )
+        if biggest is not None and biggest > max_chunk_rows:
+            return _previous_values_ranged(df, partition_cols, order, value_col, n, prefix)
+    return _previous_values_chunked(df, partition_cols, order, chunk_col, value_col, n, prefix)
+
+
+def _previous_values_ranged(df: DataFrame, partition_cols: list[str], order: list[Column],
+                            value_col: str, n: int, prefix: str) -> DataFrame:
+    """``previous_values`` for arbitrarily skewed keys, via one global range-partitioned order.
+
+    Rows are range-partitioned and sorted on (partition columns, order, scan
+    position); the scan position separates identical rows, so even a single
+    hot group is split between ranges.  Each row then gets its range id and
+    a global position, and the result is stored, which fixes the order for
+    every later step and retry.  Lags along the global order are computed
+    per range with values carried over from earlier ranges (a table of one
+    row per range), and a lagged value is kept only when it comes from the
+    same partition key.
+    """
+    from farelens.config import save_and_reload
+
+    spark = df.sparkSession
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).asc_nulls_first() for c in partition_cols]
+    full_order = keys + list(order) + [F.col("__scan_pos")]
+    ordered = (
+        df.withColumn("__scan_pos", F.monotonically_increasing_id())
+        .repartitionByRange(ranges, *full_order)
+        .sortWithinPartitions(*full_order)
+        .withColumn("__range", F.spark_partition_id())
+        .withColumn("__global_pos", F.monotonically_increasing_id())
+        .drop("__scan_pos")
+    )
+    stored = save_and_reload(ordered, "ranged")
+    carrier = F.struct(
+        *[F.col(c).alias(f"k{i}") for i, c in enumerate(partition_cols)], F.col(value_col).alias("v")
+    )
+    with_carrier = stored.withColumn("__carrier", carrier)
+    lagged = _previous_values_chunked(
+        with_carrier, [], [F.col("__global_pos")], "__range", "__carrier", n, "__c"
+    )
+    out = lagged
+    for k in range(1, n + 1):
+        same = F.lit(True)
+        for i, c in enumerate(partition_cols):
+            same = same & F.col(f"__c{k}")[f"k{i}"].eqNullSafe(F.col(c))
+        out = out.withColumn(f"{prefix}{k}", F.when(same, F.col(f"__c{k}")["v"]))
+    return out.select(*df.columns, *[f"{prefix}{k}" for k in range(1, n + 1)])
+
+
+def _previous_values_chunked(df: DataFrame, partition_cols: list[str], order: list[Column],
+                             chunk_col: str, value_col: str, n: int, prefix: str) -> DataFrame:
+    """``previous_values`` windowed per (partition, chunk), carrying values across chunks.
+
+    Each (partition, chunk) group is one window task.  Every chunk's last
+    ``n`` values go to a table of one row per chunk, and a window over the
+    chunks of a partition (ordered by chunk, NULL first) hands each chunk the
+    values of the ``n`` chunks before it.  With no partition columns the
+    chunk table itself is one window, so it must be small.
     """
     keyed, chunk_keys = _null_safe_keys(df, partition_cols + [chunk_col], "__k")
     part_keys = chunk_keys[: 2 * len(partition_cols)]

@@ -58,3 +58,18 @@ def test_shuffled_keys_do_not_depend_on_partitioning(spark):
     assert keys == list(range(len(rows)))
     by_key = sorted(a, key=lambda r: r.key)
     assert [r.g for r in by_key] == sorted(r.g for r in by_key)
+
+
+def test_previous_values_ranged_plan_splits_hot_groups(spark):
+    rows = _history_rows(300, seed=5)
+    # A hot group of identical rows, and one with a single day, to force splitting inside a key.
+    rows += [("hot", dt.date(2022, 4, 2), 120, -1)] * 40
+    rows += [("day", dt.date(2022, 4, 3), v, 1000 + i) for i, v in enumerate([5, None, 7, 7, 9] * 8)]
+    df = spark.createDataFrame(rows, "leg string, day date, fare int, id int").repartition(5)
+    order = [F.col("day").asc_nulls_first(), F.col("fare").asc_nulls_first(), F.col("id")]
+    got = previous_values(df, ["leg"], order, "day", "fare", 3, "p", max_chunk_rows=0)
+    w = Window.partitionBy("leg").orderBy(*order)
+    want = df.select("*", *[F.lag("fare", k).over(w).alias(f"p{k}") for k in (1, 2, 3)])
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(
+        map(tuple, want.collect()), key=repr
+    )

@@ -66,3 +66,15 @@ def test_report_matches_sql(spark, data_dir, name, folder):
     job, query = CASES[name]
     tables = os.path.join(data_dir, folder)
     assert_same(job(spark, tables), tables, query)
+
+
+@pytest.mark.parametrize(
+    "name", ["fare_increases", "fare_changes_all", "overpayment_rows", "overpayment_vs_prior_searches"]
+)
+def test_history_reports_on_the_ranged_plan(spark, data_dir, name, monkeypatch):
+    from farelens.operators import windows
+
+    monkeypatch.setattr(windows, "MAX_CHUNK_ROWS", 0)
+    job, query = CASES[name]
+    tables = os.path.join(data_dir, "odd")
+    assert_same(job(spark, tables), tables, query)
