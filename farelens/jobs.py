@@ -194,6 +194,14 @@ def airline_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.airline_segment_counts(_itineraries(spark, folder))
 
 
+def route_fare_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.route_fare_trend(_itineraries(spark, folder))
+
+
+def fare_change_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.fare_change_summary(_itineraries(spark, folder))
+
+
 
 # The eleven itinerary reports published by ``run_batch_reports``, with defaults.
 BATCH_REPORTS = {

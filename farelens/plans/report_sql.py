@@ -393,3 +393,19 @@ def _batch_report_counts() -> str:
 
 # Rows each of the eleven published reports holds.
 RUN_BATCH_REPORTS_SQL = _batch_report_counts()
+
+
+ROUTE_FARE_TREND_SQL = _with_it(f"""
+SELECT startingAirport, destinationAirport, searchDate, count(*) AS observations,
+  min(totalFare) AS minTotalFare, {_mean_money('totalFare')} AS avgTotalFare,
+  max(totalFare) AS maxTotalFare
+FROM it GROUP BY startingAirport, destinationAirport, searchDate""")
+
+FARE_CHANGE_SUMMARY_SQL = f"""
+SELECT startingAirport,
+  count(*) FILTER (WHERE priceDiff > 0) AS rises,
+  count(*) FILTER (WHERE priceDiff < 0) AS falls,
+  count(*) FILTER (WHERE priceDiff = 0) AS unchanged,
+  {_mean_money('priceDiff')} AS avgChange
+FROM ({FARE_CHANGES_ALL_SQL}) c
+GROUP BY startingAirport"""

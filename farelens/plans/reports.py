@@ -186,7 +186,7 @@ HISTORY_ORDER = [
 ]
 
 
-def fare_increases(it: DataFrame, increases_only: bool = True) -> DataFrame:
+def fare_increases(it: DataFrame, increases_only: bool = True, ordered: bool = True) -> DataFrame:
     """Fare change of each observation since its itinerary's previous search.
 
     Within a ``legId`` (NULL is a group), observations are ordered by search
@@ -213,7 +213,7 @@ def fare_increases(it: DataFrame, increases_only: bool = True) -> DataFrame:
     kept = changes.where(F.col("priceDiff") > 0) if increases_only else changes.where(
         F.col("priceDiff").isNotNull()
     )
-    return kept.orderBy(F.col("priceDiff").desc())
+    return kept.orderBy(F.col("priceDiff").desc()) if ordered else kept
 
 
 def overpayment_rows(it: DataFrame, preceding: int = 3, include_current: bool = True) -> DataFrame:
@@ -300,3 +300,28 @@ def airline_segment_counts(it: DataFrame) -> DataFrame:
     return pairs.groupBy("airlineCode").agg(
         F.sum("__n").alias("segments"), F.count("legId").alias("legs")
     )
+
+
+def route_fare_trend(it: DataFrame) -> DataFrame:
+    """Daily fare trend per directed route: observations and lowest, mean and highest fare per search day."""
+    return it.groupBy("startingAirport", "destinationAirport", "searchDate").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.min("totalFare").alias("minTotalFare"),
+        exact_mean("totalFare", 2).cast("double").alias("avgTotalFare"),
+        F.max("totalFare").alias("maxTotalFare"),
+    )
+
+
+def fare_change_summary(it: DataFrame) -> DataFrame:
+    """Per origin: how often an itinerary's fare rose, fell or stayed between searches, and the mean change.
+
+    Built on the same history as :func:`fare_increases` (every non-NULL change).
+    """
+    changes = fare_increases(it, increases_only=False, ordered=False)
+    diff = F.col("priceDiff")
+    return changes.groupBy("startingAirport").agg(
+        F.count_if(diff > 0).alias("rises"),
+        F.count_if(diff < 0).alias("falls"),
+        F.count_if(diff == 0).alias("unchanged"),
+        exact_mean("priceDiff", 2).cast("double").alias("avgChange"),
+    )

@@ -57,6 +57,8 @@ CASES = {
     "mean_fare_by_route": (jobs.mean_fare_by_route, sql.MEAN_FARE_BY_ROUTE_SQL),
     "fare_summary": (jobs.fare_summary, sql.FARE_SUMMARY_SQL),
     "airline_segment_counts": (jobs.airline_segment_counts, sql.AIRLINE_SEGMENT_COUNTS_SQL),
+    "route_fare_trend": (jobs.route_fare_trend, sql.ROUTE_FARE_TREND_SQL),
+    "fare_change_summary": (jobs.fare_change_summary, sql.FARE_CHANGE_SUMMARY_SQL),
 }
 
 
