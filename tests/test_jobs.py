@@ -52,3 +52,13 @@ def test_batch_runner_matches_sql(spark, small_tables):
     from tests.compare import assert_same
 
     assert_same(jobs.run_batch_reports(spark, small_tables), small_tables, RUN_BATCH_REPORTS_SQL)
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_dir, tmp_path):
+    from farelens.cli import available_jobs, main
+
+    catalog = available_jobs()
+    assert {"fare_increases", "route_counts", "clean_fares", "run_batch_reports"} <= set(catalog)
+    out = tmp_path / "result"
+    main(["fare_summary", os.path.join(data_dir, "sf0.001"), "--output", str(out)])
+    assert spark.read.parquet(str(out)).count() == 1
