@@ -73,10 +73,17 @@ _FIELD_READERS = {
 }
 
 
+def _utf8_text(value: Column | str) -> Column:
+    """Message bytes as text; NULL unless they are valid UTF-8."""
+    value = F.col(value) if isinstance(value, str) else value
+    text = value.cast("string")
+    return F.when(F.is_valid_utf8(text), text)
+
+
 def parse_message_document(value: Column | str) -> Column:
     """The message value as a VARIANT; NULL unless it is valid JSON holding one object."""
-    value = F.col(value) if isinstance(value, str) else value
-    doc = F.try_parse_json(value.cast("string"))
+    text = _utf8_text(value)
+    doc = F.try_parse_json(text)
     return F.when(_json_type(doc).startswith("OBJECT<"), doc)
 
 
@@ -104,8 +111,7 @@ def parse_fare_document(value: Column | str) -> Column:
     this into its own column and pass that column to
     :func:`fare_fields_from_document`, so the parse runs once per row.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    return F.from_json(value.cast("string"), _PAYLOAD_AS_VARIANTS)
+    return F.from_json(_utf8_text(value), _PAYLOAD_AS_VARIANTS)
 
 
 def fare_field_values(doc: Column | str) -> list[Column]:

@@ -114,3 +114,28 @@ def test_helpers_for_casts_datetimes_and_segments(spark):
     assert [tuple(r) for r in explode_segments(arr, "a", "code").collect()] == [(1, "A"), (1, "B")]
     renamed = reshape_columns(df, derive={"d": F.lit(1)}, rename={"a": "price (€)"}, drop=["c"])
     assert renamed.columns == ["price (€)", "b", "d"]
+
+
+def test_message_values_that_are_not_one_object(spark):
+    from farelens.functions.messages import decode_fare_value, parse_message_document
+
+    # Made-up message values: valid, truncated, an array, invalid UTF-8, and fields of wrong types.
+    values = [
+        b'{"departure_code":"CGN","stops":1,"price":12.345,"departure":"2024-03-04 10:00:00"}',
+        b'{"departure_code":"CGN","sto',
+        b'[{"departure_code":"CGN"}]',
+        b'{"departure_code":"\xff\xfe"}',
+        b'{"departure_code":5,"stops":"1","price":"1,049","departure":"2024-03-04T10:00:00"}',
+        None,
+    ]
+    df = spark.createDataFrame([(v,) for v in values], "value binary")
+    rows = df.select(
+        parse_message_document("value").isNotNull().alias("ok"), decode_fare_value("value").alias("v")
+    ).collect()
+    assert [r.ok for r in rows] == [True, False, False, False, True, False]
+    first = rows[0].v
+    assert (first.departure_code, first.stops, str(first.price)) == ("CGN", 1, "12.35")
+    assert first.departure == dt.datetime(2024, 3, 4, 10, 0)
+    wrong = rows[4].v
+    assert (wrong.departure_code, wrong.stops, wrong.price, wrong.departure) == (None, None, None, None)
+    assert all(all(x is None for x in r.v) for r in rows[1:4] + rows[5:])
