@@ -11,18 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelens.config import apply_job_settings, new_run_dir, results_dir, save_and_reload
+from farelens.config import apply_job_settings, new_run_dir, results_dir
 from farelens.plans import fares as fare_plans
 from farelens.plans import itineraries as itin
 from farelens.plans import messages as message_plans
 from farelens.plans import reports
 from farelens.sources.sinks import publish_messages, publish_result, write_csv_table, write_table
 from farelens.sources.streams import read_message_stream
+from farelens.schemas import AIRPORT_NAMES_SCHEMA, CLEAN_FARE_SCHEMA
 from farelens.sources.tables import (
     read_airport_coords,
     read_fare_messages,
     read_itinerary_rows,
     read_scraped_fares,
+    read_written_csv,
     table_path,
 )
 from farelens.streaming import jobs as stream_jobs
@@ -249,16 +251,17 @@ def _raw_fares(spark: SparkSession, folder: str) -> DataFrame:
     return read_scraped_fares(spark, table_path(folder, "scraped_fares"))
 
 
-def _saved(df: DataFrame, label: str) -> DataFrame:
-    """Store a result once in the shared folder, so writing and returning it do not recompute it."""
-    return save_and_reload(df, label)
-
-
 def clean_fares(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the scraped fares and write them as a headed CSV, replacing earlier output."""
-    clean = _saved(fare_plans.clean_fares(_raw_fares(spark, folder)), "clean_fares")
-    write_csv_table(clean.orderBy("key"), f"{results_dir(spark)}/clean_fares_csv")
-    return clean
+    """Clean the scraped fares and write them as a headed CSV, replacing earlier output.
+
+    The cleaned rows come out of one range-partitioned sort in key order, so
+    the CSV is written straight from them, in order, and the typed result is
+    read back from it instead of being computed again.
+    """
+    clean = fare_plans.clean_fares(_raw_fares(spark, folder))
+    path = f"{results_dir(spark)}/clean_fares_csv"
+    write_csv_table(clean, path)
+    return read_written_csv(spark, path, CLEAN_FARE_SCHEMA)
 
 
 def fare_row_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,17 +276,18 @@ def fare_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def airport_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Derive the German airport list and write it as a headed CSV, replacing earlier output."""
-    dim = _saved(fare_plans.airport_dimension(_raw_fares(spark, folder)), "airports")
-    write_csv_table(dim, f"{results_dir(spark)}/airports_csv")
-    return dim
+    path = f"{results_dir(spark)}/airports_csv"
+    write_csv_table(fare_plans.airport_dimension(_raw_fares(spark, folder)), path)
+    return read_written_csv(spark, path, AIRPORT_NAMES_SCHEMA)
 
 
 def encode_fare_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the scraped fares, encode them as messages and publish them to a folder."""
     clean = fare_plans.clean_fares(_raw_fares(spark, folder))
-    messages = _saved(fare_plans.encode_fare_messages(clean), "fare_messages")
-    publish_messages(messages, fmt="parquet", topic="fare-offers", path=new_run_dir(spark, "fare_topic"))
-    return messages
+    messages = fare_plans.encode_fare_messages(clean)
+    target = new_run_dir(spark, "fare_topic")
+    publish_messages(messages, fmt="parquet", topic="fare-offers", path=target)
+    return spark.read.parquet(target).select("key", "value")
 
 
 # --- fare messages ---------------------------------------------------------------

@@ -116,3 +116,8 @@ AIRPORT_COORDS_RAW_SCHEMA = T.StructType(
         T.StructField("long", T.StringType(), True),
     ]
 )
+
+# The German airport list derived from the scraped fares.
+AIRPORT_NAMES_SCHEMA = T.StructType(
+    [T.StructField("short", T.StringType(), True), T.StructField("long", T.StringType(), True)]
+)

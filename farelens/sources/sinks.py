@@ -28,13 +28,17 @@ def write_json_table(df: DataFrame, path: str, mode: str = "error") -> None:
 def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a headed CSV folder, replacing earlier output.
 
-    Only flat columns fit in CSV; timestamps are written as ``yyyy-MM-dd HH:mm:ss``.
+    Only flat columns fit in CSV; timestamps are written as ``yyyy-MM-dd HH:mm:ss``
+    in the session zone.  Values keep their surrounding white space, and rows
+    keep the frame's order (one file per partition, in partition order).
     """
     (
         df.write.mode(mode)
         .option("header", "true")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
         .option("dateFormat", "yyyy-MM-dd")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 

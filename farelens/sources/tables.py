@@ -52,6 +52,18 @@ def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back a CSV folder written by ``write_csv_table`` with its declared schema."""
+    return (
+        spark.read.schema(schema)
+        .option("header", "true")
+        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("dateFormat", "yyyy-MM-dd")
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
+
+
 def read_json_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """JSON lines, nested values allowed; inferred only when no schema is given."""
     reader = spark.read

@@ -74,3 +74,17 @@ def test_clean_fares_rows_keys_and_order(spark, data_dir, folder):
     assert got == normalize_rows(expected)
     raw_count = spark.read.parquet(os.path.join(tables, "scraped_fares.parquet")).count()
     assert len(rows) + jobs.fare_row_rejects(spark, tables).count() == raw_count
+
+
+def test_clean_fares_csv_is_in_key_order(spark, small_tables):
+    import glob
+
+    import pandas as pd
+
+    from farelens.config import results_dir
+
+    clean = jobs.clean_fares(spark, small_tables)
+    folder = results_dir(spark).replace("file:", "") + "/clean_fares_csv"
+    parts = sorted(glob.glob(folder + "/part-*.csv"))
+    keys = pd.concat([pd.read_csv(p, usecols=["key"]) for p in parts])["key"].tolist()
+    assert keys == list(range(clean.count()))
