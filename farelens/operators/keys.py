@@ -27,7 +27,8 @@ def number_in_shuffled_order(df: DataFrame, group_col: str, seed: int = 0,
     Plan, with no step that sees every row in one task:
 
     1. identical rows are counted (a partially aggregated ``groupBy``, so a
-       row repeated a billion times is one row with a count);
+       row repeated a billion times is one row with a count) and stored once
+       in the shared folder;
     2. distinct rows fall into order-preserving buckets, (group, top hash
        bits); bucket totals become offsets through a window over the bucket
        table (one row per bucket, size checked before it is broadcast);
@@ -36,12 +37,16 @@ def number_in_shuffled_order(df: DataFrame, group_col: str, seed: int = 0,
     4. copies are expanded in chunks after a range-partitioned sort of the
        distinct rows, so a hot row spreads over many tasks.
     """
+    from farelens.config import save_and_reload
+
     cols = df.columns
-    copies = (
+    # Stored once: both the bucket offsets and the numbering read these rows.
+    copies = save_and_reload(
         df.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("__copies"))
         .withColumn("__h", seeded_hash(seed, *cols))
-        .withColumn("__b", F.shiftright("__h", _BUCKET_SHIFT))
+        .withColumn("__b", F.shiftright("__h", _BUCKET_SHIFT)),
+        "distinct_rows",
     )
     group_first = F.col(group_col).asc_nulls_first()
     totals = copies.groupBy(group_col, "__b").agg(F.sum("__copies").alias("__n"))
