@@ -16,9 +16,9 @@ from farelens.plans import fares as fare_plans
 from farelens.plans import itineraries as itin
 from farelens.plans import messages as message_plans
 from farelens.plans import reports
+from farelens.schemas import AIRPORT_NAMES_SCHEMA, CLEAN_FARE_SCHEMA
 from farelens.sources.sinks import publish_messages, publish_result, write_csv_table, write_table
 from farelens.sources.streams import read_message_stream
-from farelens.schemas import AIRPORT_NAMES_SCHEMA, CLEAN_FARE_SCHEMA
 from farelens.sources.tables import (
     read_airport_coords,
     read_fare_messages,
@@ -66,141 +66,176 @@ def _written_itineraries(spark: SparkSession, folder: str, require_both: bool) -
 
 
 def normalize_itineraries(spark: SparkSession, folder: str) -> DataFrame:
+    """Type the raw itinerary text and write the typed table (failing if it exists)."""
     return _written_itineraries(spark, folder, require_both=False)
 
 
 def normalize_itineraries_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """As normalize_itineraries, accepting only durations of the form PT<h>H<m>M."""
     return _written_itineraries(spark, folder, require_both=True)
 
 
 def itinerary_cell_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw itinerary column: NULL cells and present cells that fail typing."""
     apply_job_settings(spark)
     return itin.itinerary_cell_rejects(read_itinerary_rows(spark, table_path(folder, "itinerary_rows")))
 
 
 def itinerary_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per flight segment of every observation, the twelve lists aligned."""
     return itin.itinerary_segments(_itineraries(spark, folder))
 
 
 def airport_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """The airport coordinate dimension with numeric latitude and longitude."""
     apply_job_settings(spark)
     return _coords(spark, folder)
 
 
 def max_fare_by_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest total fare per origin with its coordinates; published under its name."""
     it = _itineraries(spark, folder)
     return _published(reports.max_fare_by_origin(it, _coords(spark, folder)), "max_fare_by_origin")
 
 
 def mean_seats_to_destination(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(reports.mean_seats_to_destination(_itineraries(spark, folder)), "mean_seats_to_destination")
+    """Mean seats left per origin for flights to BOS on 2022-04-17; published."""
+    report = reports.mean_seats_to_destination(_itineraries(spark, folder))
+    return _published(report, "mean_seats_to_destination")
 
 
 def mean_seats_by_destination_and_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean seats left per flight date, destination and origin."""
     return reports.mean_seats_by_destination_and_date(_itineraries(spark, folder))
 
 
 def top_ranked_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten dearest distinct route and fare triples, ranked with gaps; published."""
     return _published(reports.top_ranked_fares(_itineraries(spark, folder)), "top_ranked_fares")
 
 
 def top_fraction_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """The dearest tenth of observations by cumulative distribution; published."""
     return _published(reports.top_fraction_fares(_itineraries(spark, folder)), "top_fraction_fares")
 
 
 def top_fraction_fares_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """The dearest tenth of observations with a one-pass approximate cut."""
     return reports.top_fraction_fares_approx(_itineraries(spark, folder))
 
 
 def mean_tax_from_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of total minus base fare for observations leaving LAX; published."""
     return _published(reports.mean_tax_from_origin(_itineraries(spark, folder)), "mean_tax_from_origin")
 
 
 def mean_tax_by_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of total minus base fare for every origin."""
     return reports.mean_tax_by_origin(_itineraries(spark, folder))
 
 
 def busiest_arrival_airport(spark: SparkSession, folder: str) -> DataFrame:
+    """The airport with the most segment arrivals, layovers included; published."""
     return _published(reports.busiest_arrival_airport(_itineraries(spark, folder)), "busiest_arrival_airport")
 
 
 def arrival_airport_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Segment arrivals per airport, layovers included."""
     return reports.arrival_airport_counts(_itineraries(spark, folder))
 
 
 def night_departures(spark: SparkSession, folder: str) -> DataFrame:
+    """Per origin, observations leaving between 00:00 and 04:59 UTC; published."""
     return _published(reports.night_departures(_itineraries(spark, folder)), "night_departures")
 
 
 def night_departures_before_four(spark: SparkSession, folder: str) -> DataFrame:
+    """Per origin, observations leaving between 00:00 and 03:59 UTC."""
     return reports.night_departures(_itineraries(spark, folder), hours=(0, 3))
 
 
 def night_departures_local(spark: SparkSession, folder: str) -> DataFrame:
+    """Per origin, observations leaving between 00:00 and 04:59 local time."""
     return reports.night_departures(_itineraries(spark, folder), clock="local")
 
 
 def departures_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """First-departure hours per origin, in UTC and local time."""
     return reports.departures_by_hour(_itineraries(spark, folder))
 
 
 def shortest_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Undirected airport pairs within five minutes of the shortest duration; published."""
     return _published(reports.shortest_routes(_itineraries(spark, folder)), "shortest_routes")
 
 
 def shortest_routes_inclusive(spark: SparkSession, folder: str) -> DataFrame:
+    """As shortest_routes with the five-minute margin inclusive."""
     return reports.shortest_routes(_itineraries(spark, folder), inclusive=True)
 
 
 def undirected_route_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations and shortest duration per undirected airport pair."""
     return reports.undirected_route_counts(_itineraries(spark, folder))
 
 
 def fare_increases(spark: SparkSession, folder: str) -> DataFrame:
+    """Fare rises since each itinerary's previous search, largest first; published."""
     return _published(reports.fare_increases(_itineraries(spark, folder)), "fare_increases")
 
 
 def fare_changes_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fare change since each itinerary's previous search, largest first."""
     return reports.fare_increases(_itineraries(spark, folder), increases_only=False)
 
 
 def overpayment_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per observation, the itinerary's moving mean fare and the amount paid above it."""
     return reports.overpayment_rows(_itineraries(spark, folder))
 
 
 def overpayment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and total paid above the four-search moving mean; published."""
     return _published(reports.overpayment_summary(_itineraries(spark, folder)), "overpayment_summary")
 
 
 def overpayment_vs_prior_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and total paid above the mean of the three previous searches."""
     return reports.overpayment_summary(_itineraries(spark, folder), include_current=False)
 
 
 def basic_economy_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each basic-economy flag value per origin; published."""
     return _published(reports.basic_economy_share(_itineraries(spark, folder)), "basic_economy_share")
 
 
 def dearest_observations_by_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """Every observation carrying its origin's highest fare."""
     return reports.dearest_observations_by_origin(_itineraries(spark, folder))
 
 
 def mean_fare_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations and lowest, mean and highest fare per directed route."""
     return reports.mean_fare_by_route(_itineraries(spark, folder))
 
 
 def fare_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-table observation count, lowest fare, exact mean and sum."""
     return reports.fare_summary(_itineraries(spark, folder))
 
 
 def airline_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Segments flown and distinct itineraries served per airline code."""
     return reports.airline_segment_counts(_itineraries(spark, folder))
 
 
 def route_fare_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily lowest, mean and highest fare per directed route."""
     return reports.route_fare_trend(_itineraries(spark, folder))
 
 
 def fare_change_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per origin, fare rises, falls and unchanged searches and the mean change."""
     return reports.fare_change_summary(_itineraries(spark, folder))
 
 
@@ -271,6 +306,7 @@ def fare_row_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fare_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing cells per raw fare column, by the cleaning rule."""
     return fare_plans.fare_null_profile(_raw_fares(spark, folder))
 
 
@@ -299,6 +335,7 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_fare_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed offers with their receipt time from the message log."""
     return message_plans.decode_fare_messages(_messages(spark, folder))
 
 
@@ -313,18 +350,22 @@ def _decoded_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_counts_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Route counts over sliding windows for the whole archive, every window."""
     return stream_jobs.route_counts(_decoded_archive(spark, folder))
 
 
 def direct_flights_by_airline_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Direct offers per airline over sliding windows for the whole archive."""
     return stream_jobs.direct_flights_by_airline(_decoded_archive(spark, folder))
 
 
 def max_price_by_origin_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest price per departure airport and 30 s window for the whole archive."""
     return stream_jobs.max_price_by_origin(_decoded_archive(spark, folder))
 
 
 def mean_price_by_airline_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price per airline and 30 s window for the whole archive."""
     return stream_jobs.mean_price_by_airline(_decoded_archive(spark, folder))
 
 
@@ -358,27 +399,33 @@ def _run_windowed(spark: SparkSession, folder: str, name: str, job, console: boo
 
 
 def route_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream: offers per route over 30 s windows sliding by 5 s, to JSON and the console."""
     return _run_windowed(spark, folder, "route_counts", stream_jobs.route_counts)
 
 
 def direct_flights_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream: direct offers per airline over 30 s windows sliding by 10 s."""
     return _run_windowed(spark, folder, "direct_flights_by_airline", stream_jobs.direct_flights_by_airline)
 
 
 def max_price_by_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream: highest price per departure airport over 30 s tumbling windows."""
     return _run_windowed(spark, folder, "max_price_by_origin", stream_jobs.max_price_by_origin)
 
 
 def mean_price_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream: mean price per airline over 30 s tumbling windows."""
     return _run_windowed(spark, folder, "mean_price_by_airline", stream_jobs.mean_price_by_airline)
 
 
 def top_route_per_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream: the busiest route of each sliding window."""
     return _run_windowed(spark, folder, "top_route_per_window", stream_jobs.top_route_per_window,
                          console=False)
 
 
 def top_direct_airline_per_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream: the airline with the most direct offers in each window."""
     return _run_windowed(spark, folder, "top_direct_airline_per_window",
                          stream_jobs.top_direct_airline_per_window, console=False)
 
