@@ -43,7 +43,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV read by header name with every cell as text."""
+    """A headed CSV read by header name with every cell as text; an empty cell reads as NULL."""
     return (
         spark.read.option("header", "true")
         .option("inferSchema", "false")
