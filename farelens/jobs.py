@@ -437,7 +437,7 @@ def archive_fares(spark: SparkSession, folder: str) -> DataFrame:
     decoded = message_plans.decode_fare_messages(messages, with_receipt_time=False)
     run = new_run_dir(spark, "archive_fares")
     _await([write_json_stream(decoded, f"{run}/out", f"{run}/checkpoint", available_now=True)])
-    return spark.read.schema(decoded.schema).json(f"{run}/out")
+    return read_fanned_out(spark, f"{run}/out", decoded.schema)
 
 
 def shortest_flights(spark: SparkSession, folder: str) -> DataFrame:

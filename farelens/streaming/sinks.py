@@ -76,7 +76,11 @@ def fan_out_stream(sdf: DataFrame, json_path: str, checkpoint: str, mode: str =
 
 def read_fanned_out(spark: SparkSession, json_path: str, schema) -> DataFrame:
     """Everything :func:`fan_out_stream` has written, without the batch id."""
+    from farelens.sources.tables import path_exists
+
     names = [f.name for f in schema.fields]
+    if not path_exists(spark, json_path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).json(json_path).select(*names)
 
 

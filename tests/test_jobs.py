@@ -62,3 +62,29 @@ def test_command_line_lists_and_runs_jobs(spark, data_dir, tmp_path):
     out = tmp_path / "result"
     main(["fare_summary", os.path.join(data_dir, "sf0.001"), "--output", str(out)])
     assert spark.read.parquet(str(out)).count() == 1
+
+
+def test_jobs_on_empty_tables(spark, data_dir, tmp_path):
+    from farelens.schemas import (
+        AIRPORT_COORDS_RAW_SCHEMA,
+        MESSAGE_SCHEMA,
+        RAW_FARE_SCHEMA,
+        RAW_ITINERARY_SCHEMA,
+    )
+
+    folder = str(tmp_path)
+    for name, schema in [
+        ("itinerary_rows", RAW_ITINERARY_SCHEMA),
+        ("scraped_fares", RAW_FARE_SCHEMA),
+        ("fare_messages", MESSAGE_SCHEMA),
+        ("airport_coords", AIRPORT_COORDS_RAW_SCHEMA),
+    ]:
+        spark.createDataFrame([], schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    one_row = {"fare_summary", "overpayment_summary", "overpayment_vs_prior_searches"}
+    for name in [
+        "route_counts", "archive_fares", "shortest_flights", "late_message_report",
+        "fare_increases", "overpayment_summary", "top_fraction_fares", "clean_fares",
+        "top_ranked_fares", "fare_summary", "shortest_routes", "max_fare_by_origin",
+    ]:
+        rows = getattr(jobs, name)(spark, folder).collect()
+        assert len(rows) == (1 if name in one_row else 0), name
