@@ -28,9 +28,11 @@ from farelens.operators.windows import (
     share_within_group,
     top_fraction,
     top_ranked,
+    value_histogram,
 )
 
 __all__ = [
+    "value_histogram",
     "reshape_columns",
     "change_from_previous",
     "descending_cumulative_counts",

@@ -67,22 +67,29 @@ def top_ranked(df: DataFrame, column: str, k: int, rank_col: str = "rank") -> Da
     return df.withColumn(rank_col, F.rank().over(w)).where(F.col(rank_col) <= k)
 
 
-def descending_cumulative_counts(df: DataFrame, column: str, bucket_width: float = 100.0) -> DataFrame:
+def value_histogram(df: DataFrame, column: str) -> DataFrame:
+    """Rows per distinct value of ``column`` (NULL is its own value), as ``column, rows``.
+
+    A partially aggregated ``groupBy``: a value held by a third of the rows
+    costs no more than any other.
+    """
+    return df.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def descending_cumulative_counts(df: DataFrame, column: str, bucket_width: float = 100.0,
+                                 histogram: DataFrame | None = None) -> DataFrame:
     """For each distinct non-NULL value, the number of rows with a value at least as large.
 
-    Two-level running sum: rows are first counted per distinct value (partial
-    aggregation, so a hot value costs nothing extra), values are grouped into
-    fixed-width buckets, bucket totals are summed from the top over the
-    bucket table (one row per bucket), and each bucket adds its own running
-    sum.  No window ever holds more than one bucket's distinct values.
-    Returns ``column``, ``rows`` (rows with that value) and ``at_least``.
+    Two-level running sum over the value histogram (rows per distinct value,
+    :func:`value_histogram`, computed here unless given): values are grouped
+    into fixed-width buckets, bucket totals are summed from the top over the
+    bucket table (one row per bucket, size checked before it is broadcast),
+    and each bucket adds its own running sum.  No window ever holds more than
+    one bucket's distinct values.  Returns ``column``, ``rows`` and ``at_least``.
     """
-    hist = (
-        df.where(F.col(column).isNotNull())
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .withColumn("__bucket", F.floor(F.col(column) / F.lit(bucket_width)).cast("bigint"))
-    )
+    hist = (histogram if histogram is not None else value_histogram(df, column)).where(
+        F.col(column).isNotNull()
+    ).withColumn("__bucket", F.floor(F.col(column) / F.lit(bucket_width)).cast("bigint"))
     totals = hist.groupBy("__bucket").agg(F.sum("rows").alias("__bucket_rows"))
     above = totals.select(
         "__bucket",
@@ -113,11 +120,15 @@ def top_fraction(df: DataFrame, column: str, fraction: float, cume_col: str = "c
     Equal to ``cume_dist()`` over ``column`` descending with NULLs last: for a
     value v it is (rows with value >= v) / (all rows, NULL values included),
     and NULL values get 1.  A tie group that crosses the cut is left out
-    whole.  Computed from a value histogram instead of a global window, which
-    would move every row into one task.
+    whole.  Computed from a value histogram, stored once, which gives both the
+    row count and the running counts; a global window would move every row
+    into one task.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
-    cume = descending_cumulative_counts(df, column, bucket_width).select(
+    from farelens.config import save_and_reload
+
+    hist = save_and_reload(value_histogram(df, column), "histogram")
+    total = hist.select(F.sum("rows")).scalar()
+    cume = descending_cumulative_counts(df, column, bucket_width, histogram=hist).select(
         F.col(column).alias("__value"),
         (F.col("at_least").cast("double") / total).alias(cume_col),
     )
