@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 from farelens.operators.joins import DEFAULT_BROADCAST_ROWS, materialize_small
 
 
+# Value standing in for NULL in a key column, by type (numbers use 0).
+_STAND_IN_DEFAULTS = {
+    "string": "",
+    "date": "1970-01-01",
+    "timestamp": "1970-01-01 00:00:00",
+    "boolean": False,
+}
+
+
 def _null_safe_keys(df: DataFrame, cols: list[str], prefix: str) -> tuple[DataFrame, list[str]]:
     """Add non-NULL stand-ins for key columns so NULL can be a group in plain equi-joins.
 
@@ -24,12 +33,7 @@ def _null_safe_keys(df: DataFrame, cols: list[str], prefix: str) -> tuple[DataFr
     names = []
     for i, c in enumerate(cols):
         dtype = df.schema[c].dataType.simpleString()
-        default = F.lit(0).cast(dtype) if dtype not in ("string", "date", "timestamp", "boolean") else {
-            "string": F.lit(""),
-            "date": F.lit("1970-01-01").cast("date"),
-            "timestamp": F.lit(0).cast("timestamp"),
-            "boolean": F.lit(False),
-        }[dtype]
+        default = F.lit(_STAND_IN_DEFAULTS.get(dtype, 0)).cast(dtype)
         v, n = f"{prefix}{i}v", f"{prefix}{i}n"
         df = df.withColumn(v, F.coalesce(F.col(c), default)).withColumn(n, F.col(c).isNull())
         names += [v, n]
