@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK = 1 << 20
 """Bytes hashed at once; bounds the working memory of long columns and texts."""
@@ -115,13 +116,54 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
     return Words(hash_spans(data, start, end), np.searchsorted(start, offsets))
 
 
-def shingles(words: np.ndarray, width: int) -> np.ndarray:
-    """Distinct hashes of all runs of ``width`` words; a shorter text is one shingle, an empty one none."""
-    if len(words) == 0:
-        return words
-    width = min(width, len(words))
-    count = len(words) - width + 1
-    joined = np.full(count, width, dtype=np.uint64)
+class Sets(NamedTuple):
+    """Sets of 64-bit values, one after the other, each sorted."""
+
+    values: np.ndarray
+    first: np.ndarray
+    """Per set, the position of its first value; one more closes the last set."""
+
+
+def shingle_sets(words: Words, width: int) -> Sets:
+    """Per text, the distinct hashes of all runs of ``width`` words.
+
+    A text of fewer words is one shingle, a text without words has none.
+    """
+    counts = np.diff(words.first)
+    runs = np.where(counts >= width, counts - width + 1, np.minimum(counts, 1))
+    first = np.concatenate(([0], np.cumsum(runs)))
+    values = np.empty(first[-1], dtype=np.uint64)
+    span = max(len(words.hashes) - width + 1, 0)
+    joined = np.full(span, width, dtype=np.uint64)
     for k in range(width):
-        joined = joined * _FACTOR + words[k : k + count]
-    return np.unique(mix(joined))
+        joined *= _FACTOR
+        joined += words.hashes[k : k + span]
+    joined = mix(joined)
+    for text in np.flatnonzero(runs):
+        start, end = words.first[text], words.first[text + 1]
+        to = slice(first[text], first[text + 1])
+        if end - start >= width:
+            values[to] = joined[start : end - width + 1]
+            values[to].sort()
+        else:
+            short = np.full(1, end - start, dtype=np.uint64)
+            for word in words.hashes[start:end]:
+                short = short * _FACTOR + word
+            values[to] = mix(short)
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = values[1:] != values[:-1]
+    new[first[:-1][runs > 0]] = True
+    return Sets(values[new], np.concatenate(([0], np.cumsum(new)))[first])
+
+
+def pieces(batches, column: str, size: int = 8 << 20):
+    """Cut Arrow batches so that each holds about ``size`` bytes of text; a longer text stands alone."""
+    for batch in batches:
+        texts = batch.column(batch.schema.get_field_index(column))
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        at = 0
+        while at < batch.num_rows:
+            before = ends[at - 1] if at else 0
+            to = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
+            yield batch.slice(at, to - at)
+            at = to
