@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.llm import decontamination, exact_dedup, language, mixing, near_dedup, sharding, toxicity
+from farelens.llm import chat_windows, decontamination, exact_dedup, language, line_dedup, mixing, near_dedup, sharding, token_count, toxicity
 
 SHARDS = 24
 TOXIC_FROM = 0.3
+TOKEN_LIMIT = 512
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -65,3 +71,53 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
     )
+
+
+def duplicate_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every line of every document, with the lines it resembles and whether it stays."""
+    return line_dedup.duplicate_lines(_table(spark, tables, "documents"))
+
+
+def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Tokens of every document in the byte-level BPE vocabulary of ``$TOKENIZER_DIR``."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    counts = token_count.token_counts(_table(spark, tables, "documents"), vocabulary)
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, read the windows back and summarise each conversation.
+
+    A digest reads a conversation's windows in order, one at a time, so one
+    conversation is read by one task, whatever its length, in constant memory.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+        key, state = None, None
+        for batch in batches:
+            done = []
+            for conv, _, text, repeated, mask in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+                if state is None or conv != key:
+                    done += [finish(key, state)] if state else []
+                    key, state = conv, [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+                for role, said in chat_windows.parse(text)[repeated:]:
+                    state[0] += 1
+                    state[1].update(f"{role}\n{said}\n".encode())
+                for start, end in zip(mask[::2], mask[1::2], strict=True):
+                    learned = chat_windows.unescape(text[start:end])
+                    state[2] += len(learned)
+                    state[3].update(learned.encode())
+                state[4] += len(text)
+            if done:
+                yield pa.RecordBatch.from_pylist([dict(zip(names, x, strict=True)) for x in done])
+        if state:
+            yield pa.RecordBatch.from_pylist([dict(zip(names, finish(key, state), strict=True))])
+
+    def finish(conv: int | None, state: list) -> tuple:
+        return conv, state[0], state[1].hexdigest(), state[2], state[3].hexdigest(), state[4]
+
+    formatted = chat_windows.chat_windows(turns)
+    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "place").mapInArrow(read, schema)

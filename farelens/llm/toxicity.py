@@ -56,12 +56,17 @@ def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (mix(keys[whole]) >> np.uint64(64 - BITS)).astype(np.int64), own[:count][whole]
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.concatenate(([True], values[1:] != values[:-1]))[: len(values)]]
+
+
 def _presence(texts: pa.Array, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct pairs of text and feature."""
     keys, own = grams(texts)
     feature = slots[keys]
     used = feature >= 0
-    pairs = np.unique(own[used] * FEATURES + feature[used])
+    pairs = _distinct(own[used] * FEATURES + feature[used])
     return pairs // FEATURES, pairs % FEATURES
 
 
@@ -76,7 +81,7 @@ def fit(toxic: pa.Array, mixed: pa.Array, prior: float, steps: int = 400) -> Mod
     for side, texts in enumerate((toxic, mixed)):
         for part in _slices(texts):
             keys, own = grams(part)
-            counts[side] += np.bincount(np.unique(own << BITS | keys) & ((1 << BITS) - 1), minlength=1 << BITS)
+            counts[side] += np.bincount(_distinct(own << BITS | keys) & ((1 << BITS) - 1), minlength=1 << BITS)
     rate = (counts + 0.5) / (np.array([[len(toxic)], [len(mixed)]]) + 1)
     gain = rate[0] * np.log(rate[0] / rate[1])
     chosen = np.argsort(-gain, kind="stable")[:FEATURES]
@@ -91,7 +96,7 @@ def fit(toxic: pa.Array, mixed: pa.Array, prior: float, steps: int = 400) -> Mod
         return out
 
     positive, unlabelled = matrix(toxic), matrix(mixed)
-    weights, first, second = (np.zeros(FEATURES + 1) for _ in range(3))
+    weights, first, second = (np.zeros(FEATURES + 1, dtype=np.float32) for _ in range(3))
     weights[-1] = np.log(prior / (1 - prior))
     for step in range(1, steps + 1):
         p, u = (1 / (1 + np.exp(-(x @ weights[:-1] + weights[-1]))) for x in (positive, unlabelled))
