@@ -163,20 +163,41 @@ def _equal_slots(sketches: np.ndarray) -> np.ndarray:
     return alike.astype(np.int16)
 
 
+def _by_node(batches: Iterator[pa.RecordBatch], convert) -> Iterator[list[np.ndarray]]:
+    """Join sorted batches so that no node (first column) is split; ``convert`` gives a batch's arrays."""
+    held: list[np.ndarray] = []
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        new = convert(batch)
+        held = [np.concatenate(x) for x in zip(held, new, strict=True)] if held else new
+        whole = int(np.searchsorted(held[0], held[0][-1]))  # the last node may go on
+        if whole:
+            yield [x[:whole] for x in held]
+            held = [x[whole:] for x in held]
+    if held:
+        yield held
+
+
+def _limits(node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    cuts = np.concatenate(([0], np.flatnonzero(np.diff(node)) + 1, [len(node)]))
+    return cuts[:-1], np.diff(cuts)
+
+
 def _compare(nodes: DataFrame, least: int, rest: bool) -> DataFrame:
-    """Likely links (a, b) inside each node (node, id, component, sketch).
+    """Likely links (a, b) inside each node (node, id, component, sketch), by sketches.
 
-    Unless ``rest``, a spanning forest of the likely links; else all of those
-    between different components.
+    Unless ``rest``, a spanning forest of the likely links.  Else all likely
+    links between different components; where a node has more than two for each
+    of its documents, the documents (a) and the node instead.
     """
 
-    def pairs(node, ids, comps, sketches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        cuts = np.concatenate(([0], np.flatnonzero(np.diff(node)) + 1, [len(node)]))
-        starts, sizes = cuts[:-1], np.diff(cuts)
+    def pairs(node, ids, comps, sketches) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        starts, sizes = _limits(node)
         two = starts[sizes == 2]
         two = two[(sketches[two] == sketches[two + 1]).sum(1) >= least]
         two = two[comps[two] != comps[two + 1]]
-        yield ids[two], ids[two + 1]
+        yield ids[two], ids[two + 1], np.zeros(len(two), dtype=np.int64)
         for start, size in zip(starts[sizes > 2], sizes[sizes > 2], strict=True):
             own, comp = ids[start : start + size], comps[start : start + size]
             if rest and (comp == comp[0]).all():
@@ -184,31 +205,62 @@ def _compare(nodes: DataFrame, least: int, rest: bool) -> DataFrame:
             alike = _equal_slots(sketches[start : start + size])
             if rest:
                 a, b = np.nonzero(np.triu(alike >= least, 1) & (comp[:, None] != comp[None]))
+                if len(a) > 2 * size:
+                    yield own, own, np.full(size, node[start])
+                    continue
             else:
                 a, b = np.array(_forest(alike, least), dtype=np.int64).reshape(-1, 2).T
-            yield own[a], own[b]
+            yield own[a], own[b], np.zeros(len(a), dtype=np.int64)
+
+    def convert(batch: pa.RecordBatch) -> list[np.ndarray]:
+        flat = np.frombuffer(b"".join(batch.column(3).to_pylist()), dtype=np.uint16).reshape(-1, SLOTS)
+        return [*(batch.column(k).to_numpy() for k in range(3)), flat]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            node, ids, comps = (batch.column(k).to_numpy() for k in range(3))
-            flat = np.frombuffer(b"".join(batch.column(3).to_pylist()), dtype=np.uint16).reshape(-1, SLOTS)
-            new = [node, ids, comps, flat]
-            held = [np.concatenate(x) for x in zip(held, new, strict=True)] if held else new
-            whole = int(np.searchsorted(held[0], held[0][-1]))  # the last node may go on
-            if whole:
-                yield from out(pairs(*(x[:whole] for x in held)))
-                held = [x[whole:] for x in held]
-        if held:
-            yield from out(pairs(*held))
+        for held in _by_node(batches, convert):
+            a, b, node = (np.concatenate(x) for x in zip(*pairs(*held), strict=True))
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(node)], names=["a", "b", "node"])
+
+    return nodes.repartition("node").sortWithinPartitions("node").mapInArrow(rows, "a long, b long, node long").distinct()
+
+
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of all pairs of sets."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    values, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[column] > 1
+    owner, column = owner[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+    out = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    for first in range(0, int((times > 1).sum()), 4096):
+        part = slice(*np.searchsorted(column, (first, first + 4096)))
+        block = np.zeros((len(sets), 4096), dtype=np.float32)
+        block[owner[part], column[part] - first] = 1
+        out += block @ block.T
+    return out
 
-    def out(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        a, b = (np.concatenate(x) for x in zip(*found, strict=True))
-        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
-    return nodes.repartition("node").sortWithinPartitions("node").mapInArrow(rows, "a long, b long").distinct()
+def _confirmed_inside(nodes: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the components of each node (node, id, component, shingles), by full sets."""
+
+    def convert(batch: pa.RecordBatch) -> list[np.ndarray]:
+        sets = np.empty(batch.num_rows, dtype=object)
+        for k, x in enumerate(batch.column(3)):
+            sets[k] = x.values.to_numpy()
+        return [*(batch.column(k).to_numpy() for k in range(3)), sets]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node, ids, comps, sets in _by_node(batches, convert):
+            for start, size in zip(*_limits(node), strict=True):
+                own, comp = ids[start : start + size], comps[start : start + size]
+                common, sizes = _common(list(sets[start : start + size])), np.array([len(x) for x in sets[start : start + size]])
+                linked = 100 * common >= percent * (sizes[:, None] + sizes[None] - common)
+                linked |= comp[:, None] == comp[None]
+                a, b = np.array(_forest(linked.astype(np.int16), 1), dtype=np.int64).reshape(-1, 2).T
+                yield pa.RecordBatch.from_arrays([pa.array(own[a]), pa.array(own[b])], names=["a", "b"])
+
+    return nodes.repartition("node").sortWithinPartitions("node").mapInArrow(rows, "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -244,7 +296,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     sketches = members.select("id", "sketch")
     nodes = _nodes(members.select("id", "tokens")).join(sketches, "id")
-    likely = stored(_compare(nodes.select("node", "id", F.col("id").alias("component"), "sketch"), least, rest=False))
+    likely = stored(_compare(nodes.select("node", "id", F.col("id").alias("component"), "sketch"), least, rest=False).drop("node"))
     ids = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
     sets = stored(shingle_arrays(docs.join(ids, "id", "left_semi"), width).dropDuplicates(["id"]))
     links = stored(_confirmed(likely, sets, percent))
@@ -252,8 +304,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     inside = nodes.join(ids, "id", "left_semi").join(found, "id", "left")
     inside = inside.select("node", "id", F.coalesce("component", "id").alias("component"), "sketch")
-    others = _compare(inside, least, rest=True).join(likely, ["a", "b"], "left_anti")
-    more = links.union(_confirmed(others, sets, percent))
+    others = stored(_compare(inside, least, rest=True))
+    dense = others.where("a = b").select("node", F.col("a").alias("id")).join(sets, "id").join(found, "id", "left")
+    dense = dense.select("node", "id", F.coalesce("component", "id").alias("component"), "shingles")
+    single = others.where("a <> b").select("a", "b").join(likely, ["a", "b"], "left_anti")
+    more = links.union(_confirmed(single, sets, percent)).union(_confirmed_inside(dense, percent))
     found = connected_components(more)
 
     groups = classes.join(found, "id", "left").select("print", F.coalesce("component", "id").alias("component"))
