@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from farelens.llm.storage import stored
 
+ROWS_PER_TASK = 200_000
+
 
 def _to_minimum(links: DataFrame) -> DataFrame:
     """Hang every neighbour ``b`` of ``a``, and ``a`` itself, under the smallest of them."""
@@ -25,6 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     without links to others are not returned.
     """
     links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
+    links = links.coalesce(links.count() // ROWS_PER_TASK + 1)
     state = None
     while True:
         seen = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -36,4 +39,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
         larger = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = stored(_to_minimum(larger.distinct()))
+        # few links need few tasks; a pass never makes more links than it was given
+        links = stored(_to_minimum(larger).coalesce(seen[0] // ROWS_PER_TASK + 1))
