@@ -17,7 +17,7 @@ from farelens.llm.storage import stored
 BANDS = 7
 """Lines of similarity 0.8 share a key of three hashes with a chance of 0.5 per band, of 0.99 in all."""
 ROWS = 3
-SHINGLE = "(?:(?<![\\p{L}\\p{N}])|(?<=[\\u3040-\\uD7FF]))(?=([\\p{L}\\p{N}].{0,11}))"
+SHINGLE = "(?=([\\p{L}\\p{N}].{0,11}))(?:[\\u3040-\\uD7FF]|[\\p{L}\\p{N}&&[^\\u3040-\\uD7FF]]+)"
 """Twelve characters from the start of each word, or from each character of scripts without spaces."""
 
 
@@ -27,12 +27,12 @@ def _shingles(line: Column) -> Column:
 
 def _keys(hashes: Column) -> Column:
     """One key per band that has hashes."""
-    bands = [
-        F.when(F.size(low) > 0, F.xxhash64(F.lit(band), low))
-        for band in range(BANDS)
-        for low in [F.slice(F.filter(hashes, lambda x, band=band: F.pmod(x, F.lit(BANDS)) == band), 1, ROWS)]
-    ]
-    return F.filter(F.array(*bands), lambda x: x.isNotNull())
+
+    def key(band: int) -> Column:
+        low = F.slice(F.filter(hashes, lambda x: F.pmod(x, F.lit(BANDS)) == band), 1, ROWS)
+        return F.when(F.size(low) > 0, F.xxhash64(F.lit(band), low))
+
+    return F.filter(F.array(*(key(band) for band in range(BANDS))), lambda x: x.isNotNull())
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -68,7 +68,7 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
     ids = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct()
-    texts = filled.select("line_id", "line").join(ids, "line_id", "left_semi").dropDuplicates(["line_id"])
+    texts = filled.select("line_id", "line").dropDuplicates(["line_id"]).join(ids, "line_id", "left_semi")
     sets = stored(texts.select("line_id", _shingles(F.col("line")).alias("hashes")))
     left = sets.select(F.col("line_id").alias("a"), F.col("hashes").alias("left"))
     right = sets.select(F.col("line_id").alias("b"), F.col("hashes").alias("right"))
