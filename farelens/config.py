@@ -9,7 +9,6 @@ run time and skewed shuffle partitions get split.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -68,10 +67,7 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named sub-folder of the shared folder for one run."""
     base = shared_dir(spark)
-    path = f"{base}/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 RESULTS_DIR_KEY = "farelens.results.dir"

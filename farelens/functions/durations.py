@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # P[nD][T[nH][nM]]: days, then an optional time part with hours and minutes.
-DURATION_PATTERN = r"^P(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?)?$"
+DURATION_PATTERN = r"^P(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?)?\z"
 # The strict form: both hours and minutes, no days.
-STRICT_DURATION_PATTERN = r"^PT([0-9]+)H([0-9]+)M$"
+STRICT_DURATION_PATTERN = r"^PT([0-9]+)H([0-9]+)M\z"
 
 
 def _part(text: Column, pattern: str, group: int) -> Column:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from farelens.schemas import MONEY
 
 # Base-10 integer text, optional sign.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Plain decimal text: digits with an optional fraction, optional sign.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -38,15 +38,20 @@ def parse_double(c: Column | str) -> Column:
 def exact_mean(c: Column | str, scale: int = 2) -> Column:
     """Aggregate: mean of the non-NULL values, rounded half up from the exact mean.
 
-    ``avg`` on a decimal rounds the quotient to a few places first, which can
-    move a value sitting just under a half across it; dividing the exact
-    decimal sum by the count keeps 18 or more places, enough to round once.
-    Integers are widened to decimals first.  NULL when no value is present.
+    Values have at most two decimals.  A decimal quotient is cut to a few
+    places, which can move a value just under a half across it, so the
+    rounded mean is found in whole numbers: with the sum in hundredths, it is
+    the whole part of ``mean * 10**scale + 1/2``.  NULL when no value is present.
     """
     c = _col(c)
     n = F.count(c)
     total = F.sum(c.cast("decimal(30,2)"))
-    return F.when(n > 0, F.round(total / n, scale))
+    hundredths = (F.abs(total) * 100).cast("decimal(33,0)")
+    double = hundredths * F.lit(2 * 10**scale) + n.cast("decimal(20,0)") * 100
+    count = n.cast("decimal(20,0)") * 200
+    whole = ((double - double % count) / count).cast("decimal(30,0)")
+    mean = F.round(whole / 10**scale, scale)
+    return F.when(n > 0, F.when(total < 0, -mean).otherwise(mean))
 
 
 def rounded_difference(a: Column | str, b: Column | str, scale: int = 2) -> Column:

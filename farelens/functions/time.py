@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 local time with milliseconds and a UTC offset, as the feed writes it.
+# ISO-8601 local time with an optional fraction and a UTC offset.
 OFFSET_TIMESTAMP_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}([+-][0-9]{2}:[0-9]{2}|Z)$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?([+-][0-9]{2}:[0-9]{2}|Z)\z"
 )
-OFFSET_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
+OFFSET_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 SECONDS_PER_DAY = 86400
 
 
@@ -33,9 +33,9 @@ def parse_offset_timestamp(c: Column | str) -> Column:
 def local_wall_clock(c: Column | str) -> Column:
     """The local wall-clock time of an offset timestamp, offset dropped (timestamp_ntz)."""
     c = _col(c)
-    return F.when(
-        parse_offset_timestamp(c).isNotNull(), F.substring(c, 1, 23).try_cast("timestamp_ntz")
-    )
+    offset = F.when(F.endswith(c, F.lit("Z")), 1).otherwise(6)
+    clock = F.substring(c, F.lit(1), F.length(c) - offset)
+    return F.when(parse_offset_timestamp(c).isNotNull(), clock.try_cast("timestamp_ntz"))
 
 
 def utc_hour(ts: Column | str) -> Column:

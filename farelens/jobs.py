@@ -10,13 +10,13 @@ as its time zone and adaptive execution (see :mod:`farelens.config`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farelens.config import apply_job_settings, new_run_dir, results_dir
+from farelens.config import apply_job_settings, new_run_dir, results_dir, save_and_reload
 from farelens.plans import fares as fare_plans
 from farelens.plans import itineraries as itin
 from farelens.plans import messages as message_plans
 from farelens.plans import reports
-from farelens.schemas import AIRPORT_NAMES_SCHEMA, CLEAN_FARE_SCHEMA
 from farelens.sources.sinks import publish_messages, publish_result, write_csv_table, write_table
 from farelens.sources.streams import read_message_stream
 from farelens.sources.tables import (
@@ -24,7 +24,6 @@ from farelens.sources.tables import (
     read_fare_messages,
     read_itinerary_rows,
     read_scraped_fares,
-    read_written_csv,
     table_path,
 )
 from farelens.streaming import jobs as stream_jobs
@@ -46,11 +45,14 @@ def _itineraries(spark: SparkSession, folder: str, require_both: bool = False) -
 
 
 def _published(df: DataFrame, name: str) -> DataFrame:
-    """Replace the named result in the results folder and return what was published."""
-    spark = df.sparkSession
-    base = results_dir(spark)
-    publish_result(df, name, "parquet", base)
-    return spark.read.parquet(f"{base}/{name}")
+    """Replace the named result in the results folder.
+
+    The returned rows come from this run's own copy, which stays readable when
+    a later run replaces the published one.
+    """
+    kept = save_and_reload(df, name)
+    publish_result(kept, name, "parquet", results_dir(df.sparkSession))
+    return kept
 
 
 def _coords(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +183,8 @@ def undirected_route_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def fare_increases(spark: SparkSession, folder: str) -> DataFrame:
     """Fare rises since each itinerary's previous search, largest first; published."""
-    return _published(reports.fare_increases(_itineraries(spark, folder)), "fare_increases")
+    rises = _published(reports.fare_increases(_itineraries(spark, folder)), "fare_increases")
+    return rises.orderBy(F.desc("priceDiff"))
 
 
 def fare_changes_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,14 +292,11 @@ def _raw_fares(spark: SparkSession, folder: str) -> DataFrame:
 def clean_fares(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the scraped fares and write them as a headed CSV, replacing earlier output.
 
-    The cleaned rows come out of one range-partitioned sort in key order, so
-    the CSV is written straight from them, in order, and the typed result is
-    read back from it instead of being computed again.
+    Keys follow the order of scrape dates, so rows are returned and written by key.
     """
-    clean = fare_plans.clean_fares(_raw_fares(spark, folder))
-    path = f"{results_dir(spark)}/clean_fares_csv"
-    write_csv_table(clean, path)
-    return read_written_csv(spark, path, CLEAN_FARE_SCHEMA)
+    clean = save_and_reload(fare_plans.clean_fares(_raw_fares(spark, folder)), "clean_fares").orderBy("key")
+    write_csv_table(clean, f"{results_dir(spark)}/clean_fares_csv")
+    return clean
 
 
 def fare_row_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,9 +312,9 @@ def fare_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def airport_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Derive the German airport list and write it as a headed CSV, replacing earlier output."""
-    path = f"{results_dir(spark)}/airports_csv"
-    write_csv_table(fare_plans.airport_dimension(_raw_fares(spark, folder)), path)
-    return read_written_csv(spark, path, AIRPORT_NAMES_SCHEMA)
+    airports = save_and_reload(fare_plans.airport_dimension(_raw_fares(spark, folder)), "airports")
+    write_csv_table(airports, f"{results_dir(spark)}/airports_csv")
+    return airports
 
 
 def encode_fare_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,9 @@ from farelens.schemas import MESSAGE_SCHEMA
 
 _GLOB_CHARS = set("*?[]{}")
 
+KEEP_OLD_FILES = {"maxFileAge": "36500d"}
+"""By default the file source skips files a week older than the newest one, without an error."""
+
 
 def _single_file_glob(spark: SparkSession, path: str) -> str:
     """Let a file stream read one file by naming it through a one-file glob.
@@ -30,7 +33,7 @@ def _single_file_glob(spark: SparkSession, path: str) -> str:
 def read_table_as_stream(spark: SparkSession, path: str, schema: StructType,
                          fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of a table folder (or one file); new files arrive as new rows."""
-    reader = spark.readStream.format(fmt).schema(schema)
+    reader = spark.readStream.format(fmt).schema(schema).options(**KEEP_OLD_FILES)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(_single_file_glob(spark, path))
@@ -50,5 +53,5 @@ def read_message_stream(spark: SparkSession, fmt: str = "kafka", path: str | Non
         return spark.readStream.format("kafka").options(**opts).load()
     if path is None:
         raise ValueError("a file source needs a path")
-    reader = spark.readStream.format(fmt).schema(MESSAGE_SCHEMA).options(**opts)
+    reader = spark.readStream.format(fmt).schema(MESSAGE_SCHEMA).options(**KEEP_OLD_FILES | opts)
     return reader.load(_single_file_glob(spark, path))

@@ -30,24 +30,14 @@ def write_json_stream(sdf: DataFrame, path: str, checkpoint: str, mode: str = "a
     return writer.start()
 
 
-def console_stream(sdf: DataFrame, checkpoint: str, mode: str = "append", rows: int = 20,
-                   available_now: bool = False) -> StreamingQuery:
-    """Print each micro-batch's new rows to the console, values untruncated."""
-    writer = (
-        sdf.writeStream.format("console")
-        .outputMode(mode)
-        .option("truncate", "false")
-        .option("numRows", str(rows))
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+def print_rows(batch: DataFrame) -> None:
+    """Print every row as JSON; the driver holds one partition at a time."""
+    for row in batch.select(F.to_json(F.struct("*"))).toLocalIterator():
+        print(row[0])
 
 
 def fan_out_stream(sdf: DataFrame, json_path: str, checkpoint: str, mode: str = "append",
-                   console: bool = True, available_now: bool = False,
-                   console_rows: int = 20) -> StreamingQuery:
+                   console: bool = True, available_now: bool = False) -> StreamingQuery:
     """Send each micro-batch to a JSON folder and, optionally, the console, computing it once.
 
     One query with one checkpoint feeds both sinks, so the stateful work runs
@@ -62,7 +52,7 @@ def fan_out_stream(sdf: DataFrame, json_path: str, checkpoint: str, mode: str =
             batch.write.mode("overwrite").json(f"{json_path}/batch_id={batch_id}")
             if console:
                 print(f"Batch: {batch_id}")
-                batch.show(console_rows, truncate=False)
+                print_rows(batch)
         finally:
             batch.unpersist()
 
