@@ -9,6 +9,7 @@ run time and skewed shuffle partitions get split.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -70,6 +71,20 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stream_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The lasting folder of a stream job over one source, where a later call resumes.
+
+    It lies in ``farelens.streams.dir``, else in the shared folder.
+    """
+    base = (spark.conf.get("farelens.streams.dir", None) or f"{shared_dir(spark)}/streams").rstrip("/")
+    return f"{base}/{job}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings that start with ``prefix``, without it."""
+    return {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
+
+
 RESULTS_DIR_KEY = "farelens.results.dir"
 
 

@@ -10,7 +10,6 @@ from farelens.functions.durations import duration_minutes
 from farelens.functions.lists import (
     explode_segments,
     first_item,
-    first_segment,
     split_integers,
     split_items,
     split_strings,
@@ -23,7 +22,6 @@ from farelens.functions.numbers import (
     parse_decimal,
     parse_double,
     parse_integer,
-    rounded_difference,
 )
 from farelens.functions.text import (
     MISSING_TOKENS,
@@ -53,7 +51,6 @@ from farelens.functions.time import (
 __all__ = [
     "cast_columns",
     "explode_segments",
-    "first_segment",
     "parse_dotted_datetime",
     "hour_of_day",
     "MISSING_TOKENS",
@@ -76,7 +73,6 @@ __all__ = [
     "parse_iso_date",
     "parse_offset_timestamp",
     "roll_overnight",
-    "rounded_difference",
     "seconds_between",
     "split_code_name",
     "split_integers",

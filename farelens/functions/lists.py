@@ -48,11 +48,6 @@ def first_item(c: Column | str) -> Column:
     return F.get(_col(c), 0)
 
 
-def first_segment(c: Column | str) -> Column:
-    """The first segment's item of a segment array; NULL when the array is NULL or empty."""
-    return first_item(c)
-
-
 def explode_segments(df, column: str, alias: str | None = None):
     """One row per item of an array column; a NULL or empty array yields no row."""
     return df.select(*[c for c in df.columns if c != column], F.explode(column).alias(alias or column))

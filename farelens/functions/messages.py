@@ -80,16 +80,9 @@ def _utf8_text(value: Column | str) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def parse_message_document(value: Column | str) -> Column:
-    """The message value as a VARIANT; NULL unless it is valid JSON holding one object."""
-    text = _utf8_text(value)
-    doc = F.try_parse_json(text)
-    return F.when(_json_type(doc).startswith("OBJECT<"), doc)
-
-
 # Each payload field read as a VARIANT, keeping its JSON type for the checks below.
 _PAYLOAD_AS_VARIANTS = ", ".join(
-    f"{name} variant"
+    f"{name}: variant"
     for name in [
         "departure_code",
         "arrival_code",
@@ -104,14 +97,31 @@ _PAYLOAD_AS_VARIANTS = ", ".join(
 )
 
 
-def parse_fare_document(value: Column | str) -> Column:
-    """Parse a message value once into a struct of nine VARIANT fields.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_message(value: Column | str) -> Column:
+    """Parse a message value once, for :func:`is_fare_document` and :func:`fare_document`.
 
-    A value that is not one JSON object leaves all nine fields NULL.  Select
-    this into its own column and pass that column to
-    :func:`fare_fields_from_document`, so the parse runs once per row.
+    The value is read as the first item of an array that ends in a mark of our
+    own.  Text that goes on after its object, or is no strict JSON, leaves
+    anything but the object and the mark.
     """
-    return F.from_json(_utf8_text(value), _PAYLOAD_AS_VARIANTS)
+    marked = F.concat(F.lit("["), _utf8_text(value), F.lit(',{"__end":1}]'))
+    return F.from_json(marked, f"array<struct<{_PAYLOAD_AS_VARIANTS}, __end: int>>", _STRICT_JSON)
+
+
+def is_fare_document(parsed: Column | str) -> Column:
+    """Whether a message value parsed by :func:`parse_message` is exactly one JSON object; never NULL."""
+    parsed = F.col(parsed) if isinstance(parsed, str) else parsed
+    whole = (F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & (F.get(parsed, F.lit(1))["__end"] == 1)
+    return F.coalesce(whole, F.lit(False))
+
+
+def fare_document(parsed: Column | str) -> Column:
+    """The nine fields of a parsed message value as VARIANTs; NULL unless it is one JSON object."""
+    parsed = F.col(parsed) if isinstance(parsed, str) else parsed
+    return F.when(is_fare_document(parsed), F.get(parsed, F.lit(0)))
 
 
 def fare_field_values(doc: Column | str) -> list[Column]:
@@ -152,7 +162,7 @@ def parsed_fare_fields() -> list[Column]:
 
 def decode_fare_value(value: Column | str) -> Column:
     """Decode a message value into a struct of the nine fare fields (single-column form)."""
-    doc = parse_fare_document(value)
+    doc = fare_document(parse_message(value))
     return F.struct(
         *[read(doc[name], _json_type(doc[name])).alias(name) for name, read in _FIELD_READERS.items()]
     )

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farelens.schemas import MONEY
-
 # Base-10 integer text, optional sign.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Plain decimal text: digits with an optional fraction, optional sign.
@@ -54,16 +52,6 @@ def exact_mean(c: Column | str, scale: int = 2) -> Column:
     return F.when(n > 0, F.when(total < 0, -mean).otherwise(mean))
 
 
-def rounded_difference(a: Column | str, b: Column | str, scale: int = 2) -> Column:
-    """``a - b`` rounded half up; NULL when either side is NULL."""
-    return F.round(_col(a) - _col(b), scale)
-
-
-def to_money(c: Column | str) -> Column:
-    """Cast to the money type, decimal(12,2)."""
-    return _col(c).cast(MONEY)
-
-
 def cast_columns(df, types: dict[str, str]):
     """Cast text columns to numbers; text that does not fit the type becomes NULL.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.config import apply_job_settings, new_run_dir, results_dir, save_and_reload
+from farelens.config import apply_job_settings, new_run_dir, results_dir, save_and_reload, settings_under, stream_dir
 from farelens.plans import fares as fare_plans
 from farelens.plans import itineraries as itin
 from farelens.plans import messages as message_plans
@@ -60,9 +60,13 @@ def _coords(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _written_itineraries(spark: SparkSession, folder: str, require_both: bool) -> DataFrame:
-    """Write the typed itinerary table to a new folder (failing if it exists) and read it back."""
+    """Write the typed itinerary table and read it back.
+
+    ``farelens.itineraries.path`` names the table, which must not exist yet;
+    without it each run writes to a folder of its own.
+    """
     typed = _itineraries(spark, folder, require_both=require_both)
-    path = new_run_dir(spark, "itineraries") + "/typed"
+    path = spark.conf.get("farelens.itineraries.path", None) or new_run_dir(spark, "itineraries") + "/typed"
     write_table(typed, path, mode="error")
     return spark.read.parquet(path)
 
@@ -318,12 +322,19 @@ def airport_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_fare_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the scraped fares, encode them as messages and publish them to a folder."""
+    """Clean the scraped fares, encode them as messages and publish them.
+
+    Settings that start with ``farelens.topic.`` name the target: ``format``,
+    ``topic``, ``path`` for file formats, and the format's own options.
+    Without any, the messages stay in the run's own folder.
+    """
     clean = fare_plans.clean_fares(_raw_fares(spark, folder))
-    messages = fare_plans.encode_fare_messages(clean)
-    target = new_run_dir(spark, "fare_topic")
-    publish_messages(messages, fmt="parquet", topic="fare-offers", path=target)
-    return spark.read.parquet(target).select("key", "value")
+    messages = save_and_reload(fare_plans.encode_fare_messages(clean).select("key", "value"), "fare_topic")
+    target = settings_under(spark, "farelens.topic.")
+    if target:
+        fmt, topic, path = target.pop("format", "parquet"), target.pop("topic", "fare-offers"), target.pop("path", None)
+        publish_messages(messages, fmt=fmt, topic=topic, path=path, options=target)
+    return messages
 
 
 # --- fare messages ---------------------------------------------------------------
@@ -369,13 +380,28 @@ def mean_price_by_airline_backfill(spark: SparkSession, folder: str) -> DataFram
     return stream_jobs.mean_price_by_airline(_decoded_archive(spark, folder))
 
 
-# --- stream jobs over the message archive ------------------------------------------
+# --- stream jobs ---------------------------------------------------------------------
+#
+# A job reads the folder's message archive, or the source that settings starting
+# with ``farelens.messages.`` describe (``format`` and its options).  Output and
+# checkpoint stay where they are, so a later call takes only what is new.  With
+# ``farelens.streams.keep.running`` a job runs until it is stopped; otherwise it
+# ends when it has caught up.
 
 
-def _fare_stream(spark: SparkSession, folder: str) -> DataFrame:
+def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
     apply_job_settings(spark)
-    messages = read_message_stream(spark, fmt="parquet", path=table_path(folder, "fare_messages"))
-    return message_plans.decode_fare_messages(messages)
+    source = settings_under(spark, "farelens.messages.")
+    fmt = source.pop("format", "parquet")
+    return read_message_stream(spark, fmt=fmt, path=table_path(folder, "fare_messages"), options=source)
+
+
+def _catch_up(spark: SparkSession) -> bool:
+    return spark.conf.get("farelens.streams.keep.running", "false").lower() != "true"
+
+
+def _fare_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return message_plans.decode_fare_messages(_message_stream(spark, folder))
 
 
 def _await(queries) -> None:
@@ -392,9 +418,9 @@ def _run_windowed(spark: SparkSession, folder: str, name: str, job, console: boo
     the final watermark, each written once.
     """
     result = job(_fare_stream(spark, folder))
-    run = new_run_dir(spark, name)
+    run = stream_dir(spark, name, table_path(folder, "fare_messages"))
     _await([fan_out_stream(result, f"{run}/out", f"{run}/checkpoint", console=console,
-                           available_now=True)])
+                           available_now=_catch_up(spark))])
     return read_fanned_out(spark, f"{run}/out", result.schema)
 
 
@@ -432,20 +458,18 @@ def top_direct_airline_per_window(spark: SparkSession, folder: str) -> DataFrame
 
 def archive_fares(spark: SparkSession, folder: str) -> DataFrame:
     """Decode every message of the stream and append it to a JSON archive."""
-    apply_job_settings(spark)
-    messages = read_message_stream(spark, fmt="parquet", path=table_path(folder, "fare_messages"))
-    decoded = message_plans.decode_fare_messages(messages, with_receipt_time=False)
-    run = new_run_dir(spark, "archive_fares")
-    _await([write_json_stream(decoded, f"{run}/out", f"{run}/checkpoint", available_now=True)])
+    decoded = message_plans.decode_fare_messages(_message_stream(spark, folder), with_receipt_time=False)
+    run = stream_dir(spark, "archive_fares", table_path(folder, "fare_messages"))
+    _await([write_json_stream(decoded, f"{run}/out", f"{run}/checkpoint", available_now=_catch_up(spark))])
     return read_fanned_out(spark, f"{run}/out", decoded.schema)
 
 
 def shortest_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the five shortest distinct offers of the stream, refreshed every trigger."""
     fares = _fare_stream(spark, folder).drop(RECEIPT_TIME)
-    run = new_run_dir(spark, "shortest_flights")
+    run = stream_dir(spark, "shortest_flights", table_path(folder, "fare_messages"))
     query = running_top_k(fares, lambda batch: stream_jobs.shortest_flights(batch, 5),
-                          f"{run}/top", f"{run}/checkpoint", available_now=True)
+                          f"{run}/top", f"{run}/checkpoint", available_now=_catch_up(spark))
     _await([query])
     columns = [*stream_jobs.SHORTEST_ORDER[1:], "min_flight_duration"]
     best = latest_top_k(spark, f"{run}/top")

@@ -6,37 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def filter_equal(df: DataFrame, **values: object) -> DataFrame:
-    """Keep rows where every named column equals its value; NULL never matches."""
-    cond: Column = F.lit(True)
-    for name, value in values.items():
-        cond = cond & (F.col(name) == F.lit(value))
-    return df.where(cond)
-
-
-def filter_range(df: DataFrame, column: str, low: object = None, high: object = None,
-                 inclusive: tuple[bool, bool] = (True, True)) -> DataFrame:
-    """Keep rows within a one- or two-sided bound, each side strict or inclusive."""
-    c = F.col(column)
-    cond: Column = c.isNotNull()
-    if low is not None:
-        cond = cond & ((c >= F.lit(low)) if inclusive[0] else (c > F.lit(low)))
-    if high is not None:
-        cond = cond & ((c <= F.lit(high)) if inclusive[1] else (c < F.lit(high)))
-    return df.where(cond)
-
-
-def drop_incomplete(df: DataFrame, subset: list[str] | None = None,
-                    is_missing=None) -> DataFrame:
-    """Drop rows with a missing value in any chosen column (NULL by default)."""
-    cols = subset or df.columns
-    test = is_missing or (lambda c: F.col(c).isNull())
-    cond: Column = F.lit(False)
-    for name in cols:
-        cond = cond | test(name)
-    return df.where(~cond)
-
-
 def near_minimum(df: DataFrame, column: str, tolerance: object, inclusive: bool = False) -> DataFrame:
     """Keep rows whose value is below the column's global minimum plus ``tolerance``.
 

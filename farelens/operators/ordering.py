@@ -1,26 +1,11 @@
-"""Sorting, top-k and seeded shuffles."""
+"""Reproducible shuffled orders."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def sort_rows(df: DataFrame, *order: Column | str) -> DataFrame:
-    """Total order on one or more keys (range-partitioned sort, no single partition)."""
-    return df.orderBy(*order)
-
-
-def top_k(df: DataFrame, order: list[Column | str], k: int) -> DataFrame:
-    """At most ``k`` rows in ``order``; Spark keeps a k-row heap per partition."""
-    return df.orderBy(*order).limit(k)
-
-
 def seeded_hash(seed: int, *cols: Column | str) -> Column:
     """A reproducible 64-bit hash of the columns, salted with ``seed``."""
     return F.xxhash64(F.lit(seed), *[F.col(c) if isinstance(c, str) else c for c in cols])
-
-
-def shuffle_within_groups(df: DataFrame, group: str, key: str, seed: int = 0) -> DataFrame:
-    """Groups in ascending order, rows inside each in a seeded pseudo-random order."""
-    return df.orderBy(F.col(group).asc_nulls_first(), seeded_hash(seed, key), F.col(key))

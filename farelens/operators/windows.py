@@ -279,13 +279,6 @@ def _previous_values_chunked(df: DataFrame, partition_cols: list[str], order: li
     return out.select(*df.columns, *[f"{prefix}{k}" for k in range(1, n + 1)])
 
 
-def change_from_previous(df: DataFrame, partition_cols: list[str], order: list[Column],
-                         chunk_col: str, value_col: str, alias: str = "change") -> DataFrame:
-    """Value minus the previous row's value in the partition's order; NULL on the first row."""
-    with_prev = previous_values(df, partition_cols, order, chunk_col, value_col, 1, "__prev")
-    return with_prev.withColumn(alias, F.col(value_col) - F.col("__prev1")).drop("__prev1")
-
-
 def mean_of_present(values: list[Column], scale: int = 2) -> Column:
     """Mean of the non-NULL columns in ``values``, rounded half up; NULL when none."""
     present = F.filter(F.array(*[v.cast("decimal(30,2)") for v in values]), lambda x: x.isNotNull())
@@ -295,23 +288,6 @@ def mean_of_present(values: list[Column], scale: int = 2) -> Column:
     return F.when(F.size(present) > 0, F.round(total / F.size(present), scale))
 
 
-def moving_mean(df: DataFrame, partition_cols: list[str], order: list[Column], chunk_col: str,
-                value_col: str, preceding: int = 3, include_current: bool = True,
-                alias: str = "moving_mean", scale: int = 2) -> DataFrame:
-    """Mean of the non-NULL values over a row frame of ``preceding`` earlier rows (and the current).
-
-    The frame is shorter at a partition's start.  Built on
-    :func:`previous_values`, so hot partitions are split by chunk.
-    """
-    with_prev = previous_values(df, partition_cols, order, chunk_col, value_col, preceding, "__mm")
-    values = [F.col(f"__mm{k}") for k in range(1, preceding + 1)]
-    if include_current:
-        values = [F.col(value_col)] + values
-    return with_prev.withColumn(alias, mean_of_present(values, scale)).drop(
-        *[f"__mm{k}" for k in range(1, preceding + 1)]
-    )
-
-
 def share_within_group(df: DataFrame, keys: list[str], category: str, scale: int = 4,
                        alias: str = "ratio") -> DataFrame:
     """Per group and category value: non-NULL category rows over the group's row count.

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions.messages import (
+    fare_document,
     fare_field_values,
-    parse_fare_document,
-    parse_message_document,
+    is_fare_document,
+    parse_message,
     parsed_fare_fields,
     typed_fare_fields,
 )
@@ -23,10 +24,9 @@ def decode_fare_messages(messages: DataFrame, with_receipt_time: bool = True) ->
     Catalyst keeps separate because these are costly, so each message is parsed
     and each field typed once.
     """
-    parsed = messages.select(
-        F.col("timestamp").alias("timestamp_received"), parse_fare_document("value").alias("__doc")
-    )
-    fields = parsed.select("timestamp_received", *fare_field_values("__doc"))
+    parsed = messages.select(F.col("timestamp").alias("timestamp_received"), parse_message("value").alias("__parsed"))
+    documents = parsed.select("timestamp_received", fare_document("__parsed").alias("__doc"))
+    fields = documents.select("timestamp_received", *fare_field_values("__doc"))
     typed = fields.select("timestamp_received", *typed_fare_fields())
     final = typed.select("timestamp_received", *parsed_fare_fields())
     return final if with_receipt_time else final.drop("timestamp_received")
@@ -34,5 +34,5 @@ def decode_fare_messages(messages: DataFrame, with_receipt_time: bool = True) ->
 
 def quarantine_malformed_messages(messages: DataFrame) -> DataFrame:
     """Messages whose value is NULL or not one JSON object, copied unchanged."""
-    bad = messages.where(parse_message_document("value").isNull())
+    bad = messages.withColumn("__parsed", parse_message("value")).where(~is_fare_document("__parsed"))
     return bad.select("topic", "partition", "offset", "key", "value", "timestamp")

@@ -14,7 +14,6 @@ from farelens.sources.tables import (
     read_itinerary_rows,
     read_json_table,
     read_scraped_fares,
-    read_table,
     read_text_csv,
     read_typed_csv,
     table_path,
@@ -29,7 +28,6 @@ __all__ = [
     "read_json_table",
     "read_message_stream",
     "read_scraped_fares",
-    "read_table",
     "read_table_as_stream",
     "read_text_csv",
     "read_typed_csv",

@@ -22,15 +22,6 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
-               fmt: str = "parquet", **options: str) -> DataFrame:
-    """Read a table in any file format Spark knows, with a declared schema when given."""
-    reader = spark.read.format(fmt).options(**options)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
-
-
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A headed CSV whose columns bind to ``schema`` by position; bad cells become NULL."""
     return (

@@ -80,60 +80,3 @@ def _windows_missed(time_col: str, watermark: Column, size: int, slide: int) ->
     return F.when(wm_seconds < first_end, F.lit(0)).otherwise(
         F.least(F.lit(total), F.floor((wm_seconds - first_end) / slide) + 1)
     ).cast("int")
-
-
-def late_rows_side_output(events: DataFrame, time_col: str, path: str, checkpoint: str,
-                          size: int = 30, slide: int = 5, delay_seconds: int = 1,
-                          available_now: bool = False):
-    """Start a stream that writes the rows a windowed job drops as late, per micro-batch.
-
-    A windowed aggregation in Spark drops a row from every window that had
-    closed under the watermark it applies to late rows, which is the
-    watermark of the previous micro-batch: the largest event time seen up to
-    two batches back, minus the allowed lateness.  This query keeps the
-    largest event time of each micro-batch in ``<path>/_batch_max`` (one row
-    per batch) and writes each batch's late rows, with the watermark and the
-    number of windows missed, to ``<path>/batch_id=<n>``.  Replaying a batch
-    rewrites its own files, so restarts neither lose nor repeat rows.
-    """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch_max = batch.agg(F.max(time_col).alias("max_time"))
-        batch_max.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{path}/_batch_max/batch={batch_id}"
-        )
-        seen = _max_until(spark, f"{path}/_batch_max", batch_id - 2)
-        if seen is None:
-            return
-        watermark = F.lit(seen) - F.expr(f"INTERVAL {delay_seconds} SECONDS")
-        missed = _windows_missed(time_col, watermark, size, slide)
-        late = batch.withColumn("watermark", watermark).withColumn("windows_missed", missed).where(
-            F.col("windows_missed") > 0
-        )
-        late.withColumn("dropped", F.col("windows_missed") == size // slide).write.mode(
-            "overwrite"
-        ).parquet(f"{path}/batch_id={batch_id}")
-
-    writer = events.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def _max_until(spark, folder: str, last_batch: int):
-    """The largest event time recorded for batches up to ``last_batch``; None if there are none."""
-    if last_batch < 0:
-        return None
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    row = (
-        spark.read.parquet(folder)
-        .where(F.col("batch_id") <= last_batch)
-        .agg(F.max("max_time"))
-        .first()
-    )
-    return row[0] if row else None

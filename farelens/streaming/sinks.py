@@ -87,12 +87,15 @@ def running_top_k(sdf: DataFrame, top_k: Callable[[DataFrame], DataFrame], path:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark: SparkSession = batch.sparkSession
-        previous = _latest_snapshot(spark, path, batch_id)
         candidates = batch
-        if previous is not None:
+        if batch_id > 0:  # a batch starts only after the one before it is done
+            previous = spark.read.parquet(f"{path}/batch_id={batch_id - 1}")
             candidates = batch.unionByName(previous.select(*batch.columns))
-        best = top_k(candidates)
-        best.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        candidates.persist()
+        try:
+            top_k(candidates).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        finally:
+            candidates.unpersist()
         if console:
             spark.read.parquet(f"{path}/batch_id={batch_id}").show(truncate=False)
 
@@ -102,14 +105,6 @@ def running_top_k(sdf: DataFrame, top_k: Callable[[DataFrame], DataFrame], path:
     return writer.start()
 
 
-def _latest_snapshot(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    ids = _snapshot_ids(spark, path)
-    earlier = [i for i in ids if i < before]
-    if not earlier:
-        return None
-    return spark.read.parquet(f"{path}/batch_id={max(earlier)}")
-
-
 def _snapshot_ids(spark: SparkSession, path: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

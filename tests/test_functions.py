@@ -117,7 +117,7 @@ def test_helpers_for_casts_datetimes_and_segments(spark):
 
 
 def test_message_values_that_are_not_one_object(spark):
-    from farelens.functions.messages import decode_fare_value, parse_message_document
+    from farelens.functions.messages import decode_fare_value, is_fare_document, parse_message
 
     # Made-up message values: valid, truncated, an array, invalid UTF-8, and fields of wrong types.
     values = [
@@ -130,7 +130,7 @@ def test_message_values_that_are_not_one_object(spark):
     ]
     df = spark.createDataFrame([(v,) for v in values], "value binary")
     rows = df.select(
-        parse_message_document("value").isNotNull().alias("ok"), decode_fare_value("value").alias("v")
+        is_fare_document(parse_message("value")).alias("ok"), decode_fare_value("value").alias("v")
     ).collect()
     assert [r.ok for r in rows] == [True, False, False, False, True, False]
     first = rows[0].v

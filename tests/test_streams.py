@@ -151,20 +151,3 @@ def test_windowed_counts_resume_without_duplicates(spark):
     closed = batch.where(F.col("window_end") <= F.lit(last - dt.timedelta(seconds=1)))
     assert got.count() == got.distinct().count()
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, closed.collect()), key=repr)
-
-
-def test_late_rows_side_output_reports_what_the_window_drops(spark):
-    from farelens.streaming.lateness import late_rows_side_output
-
-    root = tempfile.mkdtemp(prefix="lateside-")
-    src = f"{root}/in"
-    for i, b in enumerate([[1, 20], [45], [5, 50], [6, 55], [200]]):
-        _write_events(spark, src, i, b)
-    schema = spark.read.parquet(f"{src}/part00").schema
-    stream = read_table_as_stream(spark, f"{src}/*", schema, max_files_per_trigger=1)
-    q = late_rows_side_output(stream, "t", f"{root}/late", f"{root}/ck", size=40, slide=40,
-                              delay_seconds=2, available_now=True)
-    q.awaitTermination()
-    late = spark.read.parquet(f"{root}/late").where(F.col("t").isNotNull())
-    got = [(r.t, r.dropped) for r in late.collect()]
-    assert got == [(EPOCH + dt.timedelta(seconds=6), True)]
