@@ -1,9 +1,9 @@
 """Fuzzy duplicate lines by MinHash, in DataFrame functions only.
 
 A line is the set of twelve-character shingles that start at its words.  Their
-hashes fall into bands by their last bits; a band's key is made of its three
-smallest hashes.  Lines with a key in common are candidates, full sets decide,
-and connected lines form one component of which the first line stays.
+range is cut into bands; a band's key is made of the three hashes that follow
+its start.  Lines with a key in common are candidates, full sets decide, and
+connected lines form one component of which the first line stays.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.llm.components import connected_components
+from farelens.llm.marks import with_mark
 from farelens.llm.storage import stored
 
 BANDS = 7
@@ -25,14 +26,12 @@ def _shingles(line: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(F.lower(line), F.lit(SHINGLE), F.lit(1)), lambda x: F.xxhash64(x)))
 
 
-def _keys(hashes: Column) -> Column:
-    """One key per band that has hashes."""
-
-    def key(band: int) -> Column:
-        low = F.slice(F.filter(hashes, lambda x: F.pmod(x, F.lit(BANDS)) == band), 1, ROWS)
-        return F.when(F.size(low) > 0, F.xxhash64(F.lit(band), low))
-
-    return F.filter(F.array(*(key(band) for band in range(BANDS))), lambda x: x.isNotNull())
+def _keyed(lines: DataFrame) -> DataFrame:
+    """Add ``keys``, one per band that has hashes, from ``hashes`` in order; their first three bits name one of eight bands."""
+    lines = lines.withColumn("bands", F.transform("hashes", lambda x: F.shiftright(x, 61)))
+    starts = F.array(*(F.array_position("bands", F.lit(band - 4).cast("long")).cast("int") for band in range(BANDS)))
+    key = lambda at: F.xxhash64(F.slice("hashes", at, ROWS))
+    return lines.withColumn("starts", starts).withColumn("keys", F.transform(F.filter("starts", lambda at: at > 0), key))
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -53,22 +52,25 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ignored.
 
     ``line_id`` is a 64-bit hash of the line.  Of lines that share a key, each
-    is compared with the two that have the smallest and the largest id, so a
-    frequent key costs no more than its lines.
+    is compared with two, so a frequent key costs no more than its lines.
+    Every key picks its own two, which gives a pair several chances.
     """
     lines = _lines(docs, id_col, text_col)
     filled = lines.where("line <> ''")
     hashed = filled.select("line_id", F.sort_array(_shingles(F.col("line"))).alias("hashes"))
-    distinct = hashed.select("line_id", _keys(F.col("hashes")).alias("keys")).dropDuplicates(["line_id"])
+    distinct = _keyed(hashed).select("line_id", "keys").dropDuplicates(["line_id"])
     keyed = distinct.select("line_id", F.explode("keys").alias("key"))
-    ends = keyed.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low <> high")
-    near = keyed.join(ends, "key").select("line_id", F.explode(F.array("low", "high")).alias("other"))
+    rank = F.col("line_id").bitwiseXOR(F.col("key"))  # another order for each key, so other lines are at its ends
+    ends = keyed.groupBy("key").agg(F.min(rank).alias("low"), F.max(rank).alias("high")).where("low <> high")
+    ends = ends.select("key", F.array(F.col("low").bitwiseXOR(F.col("key")), F.col("high").bitwiseXOR(F.col("key"))).alias("others"))
+    near = keyed.join(ends, "key").select("line_id", F.explode("others").alias("other"))
     pairs = stored(
         near.where("line_id <> other").select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b")).distinct()
     )
 
     ids = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct()
-    texts = filled.select("line_id", "line").dropDuplicates(["line_id"]).join(ids, "line_id", "left_semi")
+    texts = with_mark(filled.select("line_id", "line"), ids, "line_id", "marked").where("marked").drop("marked")
+    texts = texts.dropDuplicates(["line_id"]).join(ids, "line_id", "left_semi")
     sets = stored(texts.select("line_id", _shingles(F.col("line")).alias("hashes")))
     left = sets.select(F.col("line_id").alias("a"), F.col("hashes").alias("left"))
     right = sets.select(F.col("line_id").alias("b"), F.col("hashes").alias("right"))
