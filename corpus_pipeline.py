@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from farelens.config import shared_dir
 from farelens.llm import decontamination, language, mixing, near_dedup, sharding
+from farelens.llm.marks import with_mark
+from farelens.llm.storage import stored
 
 SHARDS = 24
 LEAST_LANGUAGE_SCORE = 0.1
@@ -30,9 +32,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80 % of its five-word shingles."""
-    kept = near_dedup.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the smallest id of each group that shares 80 % of its five-word shingles.
+
+    Only documents that may go are shuffled: those that aren't kept and those
+    whose doc_id is repeated.
+    """
+    found = near_dedup.near_duplicates(docs).where("doc_id is not null").groupBy("doc_id")
+    doubtful = stored(found.agg(F.max("kept").alias("kept"), F.count("*").alias("rows")).where("not kept or rows > 1"))
+    marked = with_mark(docs.where("doc_id is not null"), doubtful.select("doc_id"), "doc_id", "doubtful__")
+    open_rows = marked.where("doubtful__").join(doubtful.where("not kept").select("doc_id"), "doc_id", "left_anti")
+    return marked.where("not doubtful__").select(docs.columns).union(open_rows.dropDuplicates(["doc_id"]).select(docs.columns))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

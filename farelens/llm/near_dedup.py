@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelens.config import save_and_reload
 from farelens.llm.components import connected_components
+from farelens.llm.marks import with_mark
 from farelens.llm.storage import stored
 from farelens.llm.words import Sets, pieces, shingle_sets, split_words
 
@@ -298,9 +298,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = members.select("id", "sketch")
     nodes = _nodes(members.select("id", "tokens")).join(sketches, "id")
     likely = stored(_compare(nodes.select("node", "id", F.col("id").alias("component"), "sketch"), least, rest=False).drop("node"))
-    # a written table has a known size: while it is small, Spark broadcasts it and the texts are not shuffled
-    ids = save_and_reload(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct(), "linked-ids")
-    sets = stored(shingle_arrays(docs.join(ids, "id", "left_semi"), width).dropDuplicates(["id"]))
+    ids = stored(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct())
+    linked = with_mark(docs, ids, "id", "linked").where("linked").select("id", "text")
+    sets = stored(shingle_arrays(linked.join(ids, "id", "left_semi"), width).dropDuplicates(["id"]))
     links = stored(_confirmed(likely, sets, percent))
     found = stored(connected_components(links))
 
