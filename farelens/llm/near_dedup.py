@@ -6,8 +6,9 @@ independent trees a document follows the path of its minwise tokens: the
 documents of a node that is too large branch by their token of the next level.
 Small nodes are compared exhaustively on short sketches.  Two documents of
 similarity J stay together for d levels with a chance of J^d, so a few trees
-find nearly every pair.  Whatever a sketch suggests is confirmed on the full
-sets before it links two documents.
+find nearly every pair.  Nodes that are still too large after the last level are
+compared as pairs of blocks, so that any two of their documents meet.  Whatever
+a sketch suggests is confirmed on the full sets before it links two documents.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ LEVELS = 5
 NODE = 1024
 """Most documents of a node that is compared exhaustively."""
 PIVOTS = 8
-"""Documents of an oversized last node that are compared with all its blocks."""
+"""Documents of an oversized last node that are compared with all the others first, to find large components early."""
 
 
 def _multipliers() -> np.ndarray:
@@ -104,8 +105,12 @@ def shingle_arrays(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(rows, "id long, shingles array<long>")
 
 
-def _nodes(members: DataFrame) -> DataFrame:
-    """Place documents (id, tokens) in the small nodes of every tree: node, id."""
+def _nodes(members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Place documents (id, tokens) in the small nodes of every tree: node, id.
+
+    Also return the documents of nodes that are too large after the last level
+    (node, id, members), if there are any.
+    """
     steps = F.sequence(F.lit(0), F.lit(LEVELS - 1))
     token = lambda level: F.expr("substring(tokens, 4 * (tree * {0} + {1}) + 1, 4)".format(LEVELS, level))
     path, paths = F.col("tree").cast("long"), []
@@ -119,15 +124,14 @@ def _nodes(members: DataFrame) -> DataFrame:
     for level in range(LEVELS):
         rows = open_rows.withColumn("node", F.col("paths")[level])
         counts = rows.groupBy("node").agg(F.count("*").alias("members")).where("members > 1")
-        rows = rows.join(counts, "node")
-        if level < LEVELS - 1:
-            rows = stored(rows)
+        rows = stored(rows.join(counts, "node"))
         small = rows.where(F.col("members") <= NODE).select("node", "id")
         placed = small if placed is None else placed.union(small)
-        open_rows = rows.where(F.col("members") > NODE).drop("node", "members" if level < LEVELS - 1 else "")
-        if level < LEVELS - 1 and open_rows.isEmpty():
-            return placed
-    return placed.union(_blocks(open_rows.select(F.col("paths")[LEVELS - 1].alias("node"), "id", "members")))
+        large = rows.where(F.col("members") > NODE)
+        if large.isEmpty():
+            return placed, None
+        open_rows = large.drop("node", "members")
+    return placed, large.select("node", "id", "members")
 
 
 def _blocks(rows: DataFrame) -> DataFrame:
@@ -141,6 +145,36 @@ def _blocks(rows: DataFrame) -> DataFrame:
     return inside.union(shared.select(F.xxhash64("node", "block"), F.explode("ids"))).distinct()
 
 
+def _groups(large: DataFrame) -> DataFrame:
+    """Unite oversized nodes that share documents, which saves comparing them once per tree: group, id."""
+    lowest = large.groupBy("id").agg(F.min("node").alias("b"))
+    links = large.join(lowest, "id").select(F.col("node").alias("a"), "b").distinct()
+    united = connected_components(links).select(F.col("id").alias("node"), "component")
+    return large.join(united, "node", "left").select(F.coalesce("component", "node").alias("group"), "id").distinct()
+
+
+def _block_pairs(groups: DataFrame, found: DataFrame) -> DataFrame:
+    """Nodes (node, id, component) in which any two documents of a group meet unless one component holds both.
+
+    A component of more than half a node has blocks of its own, which need not
+    meet each other; the other documents of a group share blocks.
+    """
+    rows = groups.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = rows.groupBy("group", "component").agg(F.count("*").alias("size"))
+    bundle = F.when(F.col("size") * 2 > NODE, F.xxhash64("group", "component")).otherwise(F.col("group"))
+    rows = stored(rows.join(sizes, ["group", "component"]).select("group", "id", "component", bundle.alias("bundle")))
+    bundles = rows.groupBy("group", "bundle").agg(F.ceil(F.count("*") * 2 / NODE).alias("parts"))
+    blocks = bundles.select("group", "bundle", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    blocks = stored(blocks.select("group", "bundle", F.xxhash64("bundle", "part").alias("block")))
+    other = blocks.select("group", F.col("bundle").alias("bundle_b"), F.col("block").alias("block_b"))
+    meet = (F.col("block") <= F.col("block_b")) & ((F.col("bundle") != F.col("bundle_b")) | (F.col("bundle") == F.col("group")))
+    pairs = blocks.join(other, "group").where(meet)
+    pairs = pairs.select(F.xxhash64("block", "block_b").alias("node"), F.explode(F.array_distinct(F.array("block", "block_b"))).alias("block"))
+    placed = rows.join(bundles.select("bundle", "parts"), "bundle")
+    placed = placed.select("id", "component", F.xxhash64("bundle", F.pmod(F.xxhash64("id"), F.col("parts"))).alias("block"))
+    return placed.join(pairs, "block").select("node", "id", "component")
+
+
 def _forest(alike: np.ndarray, least: int) -> list[tuple[int, int]]:
     """Edges of a spanning forest over the pairs of at least ``least`` equal slots, most alike first."""
     edges, count = [], len(alike)
@@ -296,17 +330,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = prints.join(classes, ["id", "print"], "left_semi").dropDuplicates(["id"])
 
     sketches = members.select("id", "sketch")
-    nodes = _nodes(members.select("id", "tokens")).join(sketches, "id")
-    likely = stored(_compare(nodes.select("node", "id", F.col("id").alias("component"), "sketch"), least, rest=False).drop("node"))
-    ids = stored(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct())
+    nodes, large = _nodes(members.select("id", "tokens"))
+    first = (nodes if large is None else nodes.union(_blocks(large))).join(sketches, "id")
+    likely = stored(_compare(first.select("node", "id", F.col("id").alias("component"), "sketch"), least, rest=False).drop("node"))
+    ids = likely.select(F.col("a").alias("id")).union(likely.select("b"))
+    if large is not None:
+        groups = stored(_groups(large))
+        ids = ids.union(groups.select("id"))
+    ids = stored(ids.distinct())
     linked = with_mark(docs, ids, "id", "linked").where("linked").select("id", "text")
     sets = stored(shingle_arrays(linked.join(ids, "id", "left_semi"), width).dropDuplicates(["id"]))
     links = stored(_confirmed(likely, sets, percent))
     found = stored(connected_components(links))
 
     inside = nodes.join(ids, "id", "left_semi").join(found, "id", "left")
-    inside = inside.select("node", "id", F.coalesce("component", "id").alias("component"), "sketch")
-    others = stored(_compare(inside, least, rest=True))
+    inside = inside.select("node", "id", F.coalesce("component", "id").alias("component"))
+    if large is not None:
+        inside = inside.union(_block_pairs(groups, found))
+    others = stored(_compare(inside.join(sketches, "id").select("node", "id", "component", "sketch"), least, rest=True))
     dense = others.where("a = b").select("node", F.col("a").alias("id")).join(sets, "id").join(found, "id", "left")
     dense = dense.select("node", "id", F.coalesce("component", "id").alias("component"), "shingles")
     single = others.where("a <> b").select("a", "b").join(likely, ["a", "b"], "left_anti")

@@ -65,6 +65,20 @@ def test_near_duplicates(docs, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_edited_copies_all_meet_their_original(spark):
+    """Made-up copies, each 0.9 similar to the original and about 0.8 to one another."""
+    rng = random.Random(5)
+    original = [f"w{k}" for k in range(954)]
+    texts = [" ".join(original)]
+    for copy in range(3000):
+        words = list(original)
+        for place in rng.sample(range(4, 950, 5), 10):
+            words[place] = f"x{copy}"
+        texts.append(" ".join(words))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    assert near_dedup.near_duplicates(table, percent=85).where("component_id = 0").count() >= 0.995 * len(texts)
+
+
 def test_duplicate_lines(spark, nothing):
     line = "the quick brown foxes jumped over several sleeping dogs near the old river bank at dawn while birds sang and nobody else was there to hear them because everyone in town still lay in bed"
     texts = [f"{line}\n\nshort", f"{line.upper()}\n----", line.replace("dawn", "dusk"), None, "----", "another line without any likeness to the others in this test"]
