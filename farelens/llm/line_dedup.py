@@ -1,37 +1,66 @@
 """Fuzzy duplicate lines by MinHash, in DataFrame functions only.
 
-A line is the set of twelve-character shingles that start at its words.  Their
-range is cut into bands; a band's key is made of the three hashes that follow
-its start.  Lines with a key in common are candidates, full sets decide, and
-connected lines form one component of which the first line stays.
+A line is the set of its five-character shingles, taken at every position.
+Their hashes are put in order; a key is made of several that follow each other.
+Lines with a key in common are candidates, full sets decide, and connected
+lines form one component of which the first line stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.llm.components import connected_components
 from farelens.llm.marks import with_mark
 from farelens.llm.storage import stored
 
-BANDS = 7
-"""Lines of similarity 0.8 share a key of three hashes with a chance of 0.5 per band, of 0.99 in all."""
-ROWS = 3
-SHINGLE = "(?=([\\p{L}\\p{N}].{0,11}))(?:[\\u3040-\\uD7FF]|[\\p{L}\\p{N}&&[^\\u3040-\\uD7FF]]+)"
-"""Twelve characters from the start of each word, or from each character of scripts without spaces."""
+WIDTH = 5
+"""Characters of a shingle."""
+CHUNK = "(?s)(?=(.{5,36})).{1,32}"
+"""Pieces of a line that overlap by four characters; reading a shingle from a short piece takes less time."""
+BANDS = 16
+"""Long lines of similarity 0.8 share a key of six hashes with a chance of 0.26 per band, of 0.99 in all."""
+ROWS = 6
+SHORT, SHORT_ROWS = 50, 4
+"""Up to so many shingles, a key of four starts at every hash: then similarity 0.8 always leaves a common key."""
 
 
 def _shingles(line: Column) -> Column:
-    return F.array_distinct(F.transform(F.regexp_extract_all(F.lower(line), F.lit(SHINGLE), F.lit(1)), lambda x: F.xxhash64(x)))
+    text = F.lower(line)
+    inside = lambda piece: F.transform(
+        F.sequence(F.lit(1), F.length(piece) - (WIDTH - 1)), lambda at: F.xxhash64(F.substring(piece, at, F.lit(WIDTH)))
+    )
+    pieces = F.regexp_extract_all(text, F.lit(CHUNK), F.lit(1))
+    return F.when(F.length(text) < WIDTH, F.array(F.xxhash64(text))).otherwise(F.array_distinct(F.flatten(F.transform(pieces, inside))))
 
 
 def _keyed(lines: DataFrame) -> DataFrame:
-    """Add ``keys``, one per band that has hashes, from ``hashes`` in order; their first three bits name one of eight bands."""
-    lines = lines.withColumn("bands", F.transform("hashes", lambda x: F.shiftright(x, 61)))
-    starts = F.array(*(F.array_position("bands", F.lit(band - 4).cast("long")).cast("int") for band in range(BANDS)))
-    key = lambda at: F.xxhash64(F.slice("hashes", at, ROWS))
-    return lines.withColumn("starts", starts).withColumn("keys", F.transform(F.filter("starts", lambda at: at > 0), key))
+    """Add ``size`` and ``keys`` from ``hashes`` in order, which go on from the first after the last.
+
+    The first four bits of a hash name one of sixteen bands; a long line has a
+    key from the first hash of each.  Lines near the limit have both kinds.
+    """
+    lines = lines.withColumn("size", F.size("hashes")).withColumn("ring", F.concat("hashes", F.slice("hashes", 1, ROWS)))
+    lines = lines.withColumn("bands", F.transform("hashes", lambda x: F.shiftright(x, 60)))
+    starts = F.array(*(F.array_position("bands", F.lit(band - BANDS // 2).cast("long")).cast("int") for band in range(BANDS)))
+    key = lambda rows: lambda at: F.xxhash64(F.slice("ring", at, rows))
+    none = F.array().cast("array<bigint>")
+    short = F.when(F.col("size") <= SHORT, F.transform(F.sequence(F.lit(1), F.col("size")), key(SHORT_ROWS))).otherwise(none)
+    long = F.when(F.col("size") >= SHORT * 4 // 5, F.transform(F.filter("starts", lambda at: at > 0), key(ROWS))).otherwise(none)
+    return lines.withColumn("starts", starts).withColumn("keys", F.array_distinct(F.concat(short, long)))
+
+
+def _links(pairs: DataFrame, filled: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (a, b) of lines whose full sets are at least ``percent`` % similar."""
+    ids = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct()
+    texts = with_mark(filled.select("line_id", "line"), ids, "line_id", "marked").where("marked").drop("marked")
+    texts = stored(texts.dropDuplicates(["line_id"]).join(ids, "line_id", "left_semi"))
+    left = texts.select(F.col("line_id").alias("a"), F.col("line").alias("left"))
+    right = texts.select(F.col("line_id").alias("b"), F.col("line").alias("right"))
+    sets = pairs.join(left, "a").join(right, "b").select("a", "b", _shingles(F.col("left")).alias("left"), _shingles(F.col("right")).alias("right"))
+    compared = sets.select("a", "b", F.size(F.array_intersect("left", "right")).alias("common"), (F.size("left") + F.size("right")).alias("total"))
+    return stored(compared.where(F.lit(100) * F.col("common") >= F.lit(percent) * (F.col("total") - F.col("common"))).select("a", "b"))
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -52,34 +81,24 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ignored.
 
     ``line_id`` is a 64-bit hash of the line.  Of lines that share a key, each
-    is compared with two, so a frequent key costs no more than its lines.
-    Every key picks its own two, which gives a pair several chances.
+    is compared with two.  Every key picks its own two, which gives a pair
+    several chances.
     """
     lines = _lines(docs, id_col, text_col)
     filled = lines.where("line <> ''")
     hashed = filled.select("line_id", F.sort_array(_shingles(F.col("line"))).alias("hashes"))
-    distinct = _keyed(hashed).select("line_id", "keys").dropDuplicates(["line_id"])
-    keyed = distinct.select("line_id", F.explode("keys").alias("key"))
+    distinct = _keyed(hashed).select("line_id", "size", "keys").dropDuplicates(["line_id"])
+    keyed = distinct.select("line_id", "size", F.explode("keys").alias("key"))
     rank = F.col("line_id").bitwiseXOR(F.col("key"))  # another order for each key, so other lines are at its ends
-    ends = keyed.groupBy("key").agg(F.min(rank).alias("low"), F.max(rank).alias("high")).where("low <> high")
-    ends = ends.select("key", F.array(F.col("low").bitwiseXOR(F.col("key")), F.col("high").bitwiseXOR(F.col("key"))).alias("others"))
-    near = keyed.join(ends, "key").select("line_id", F.explode("others").alias("other"))
-    pairs = stored(
-        near.where("line_id <> other").select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b")).distinct()
-    )
-
-    ids = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct()
-    texts = with_mark(filled.select("line_id", "line"), ids, "line_id", "marked").where("marked").drop("marked")
-    texts = texts.dropDuplicates(["line_id"]).join(ids, "line_id", "left_semi")
-    sets = stored(texts.select("line_id", _shingles(F.col("line")).alias("hashes")))
-    left = sets.select(F.col("line_id").alias("a"), F.col("hashes").alias("left"))
-    right = sets.select(F.col("line_id").alias("b"), F.col("hashes").alias("right"))
-    compared = pairs.join(left, "a").join(right, "b").select(
-        "a", "b", F.size(F.array_intersect("left", "right")).alias("common"), (F.size("left") + F.size("right")).alias("total")
-    )
-    links = compared.where(F.lit(100) * F.col("common") >= F.lit(percent) * (F.col("total") - F.col("common")))
-
-    found = connected_components(links.select("a", "b")).select(F.col("id").alias("line_id"), F.col("component").alias("component_id"))
+    same = Window.partitionBy("key")
+    keyed = keyed.withColumn("low", F.min(rank).over(same)).withColumn("high", F.max(rank).over(same))
+    keyed = stored(keyed.where("low <> high"))
+    ends = F.explode(F.array(F.col("low").bitwiseXOR(F.col("key")), F.col("high").bitwiseXOR(F.col("key"))))
+    near = keyed.select("line_id", ends.alias("other")).where("line_id <> other")
+    pairs = stored(near.select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b")).distinct())
+    links = _links(pairs, filled, percent)
+
+    found = connected_components(links).select(F.col("id").alias("line_id"), F.col("component").alias("component_id"))
     placed = lines.select("doc_id", "line_no", "line_id", (F.col("line") == "").alias("empty")).join(found, "line_id", "left")
     placed = placed.withColumn("component_id", F.coalesce("component_id", "line_id"))
     place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "line_no")

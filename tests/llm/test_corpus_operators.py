@@ -88,6 +88,12 @@ def test_duplicate_lines(spark, nothing):
     assert line_dedup.duplicate_lines(nothing).count() == 0
 
 
+def test_lines_that_differ_late_in_a_word_stay(spark):
+    """Made-up time stamps."""
+    table = spark.createDataFrame([(0, "20240115103000"), (1, "20240115103059")], "doc_id long, text string")
+    assert line_dedup.duplicate_lines(table).where("kept").count() == 2
+
+
 def test_shards_hold_equal_texts_together(docs, nothing):
     rows = sharding.shard(docs, 3).collect()
     texts = _texts()
