@@ -81,8 +81,8 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ignored.
 
     ``line_id`` is a 64-bit hash of the line.  Of lines that share a key, each
-    is compared with two.  Every key picks its own two, which gives a pair
-    several chances.
+    is first compared with two, which unites most groups of copies; then all
+    that are still in different components are compared with each other.
     """
     lines = _lines(docs, id_col, text_col)
     filled = lines.where("line <> ''")
@@ -98,6 +98,18 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = stored(near.select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b")).distinct())
     links = _links(pairs, filled, percent)
 
+    found = connected_components(links).withColumnRenamed("id", "line_id")
+    members = keyed.select("key", "line_id", "size").join(found, "line_id", "left")
+    members = members.withColumn("component", F.coalesce("component", "line_id"))
+    apart = members.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("lines"))
+    members = stored(members.join(apart.where("least <> most and lines > 2").select("key"), "key"))
+    left = members.select("key", F.col("line_id").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("component_a"))
+    right = members.select("key", F.col("line_id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("component_b"))
+    alike = F.lit(100) * F.least("size_a", "size_b") >= F.lit(percent) * F.greatest("size_a", "size_b")
+    open_pairs = left.join(right, "key").where((F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b")) & alike)
+    open_pairs = stored(open_pairs.select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
+    links = links.union(_links(open_pairs, filled, percent))
+
     found = connected_components(links).select(F.col("id").alias("line_id"), F.col("component").alias("component_id"))
     placed = lines.select("doc_id", "line_no", "line_id", (F.col("line") == "").alias("empty")).join(found, "line_id", "left")
     placed = placed.withColumn("component_id", F.coalesce("component_id", "line_id"))

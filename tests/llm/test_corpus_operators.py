@@ -94,6 +94,19 @@ def test_lines_that_differ_late_in_a_word_stay(spark):
     assert line_dedup.duplicate_lines(table).where("kept").count() == 2
 
 
+def test_copies_are_found_among_lines_with_a_common_passage(spark):
+    """Invented lines: pairs of near copies that all share most of their text with the other pairs."""
+    rng = random.Random(6)
+    letters = lambda count: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=count))
+    passage, lines = letters(340), []
+    for _ in range(300):
+        own = letters(60)
+        lines += [f"{passage}{own}", f"{passage}{own}{letters(8)}"]
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    rows = {x.doc_id: x.component_id for x in line_dedup.duplicate_lines(table, percent=90).collect()}
+    assert sum(rows[k] == rows[k + 1] for k in range(0, 600, 2)) >= 297 and len(set(rows.values())) >= 300
+
+
 def test_shards_hold_equal_texts_together(docs, nothing):
     rows = sharding.shard(docs, 3).collect()
     texts = _texts()
