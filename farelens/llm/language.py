@@ -15,7 +15,7 @@ from farelens.llm.words import pieces
 GRAMS = 300
 """Length of a profile."""
 UNDETERMINED = "und"
-_LETTER = np.array([chr(k).isalpha() for k in range(0x10000)])
+_LETTER = np.fromiter((chr(k).isalpha() for k in range(0x110000)), bool, 0x110000)
 
 
 def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -24,7 +24,7 @@ def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     A word is a run of letters with a space on either side.
     """
     codes = np.frombuffer(f" {text} ".encode("utf-32-le", "replace"), dtype=np.uint32)
-    letters = _LETTER[np.minimum(codes, 0xFFFF)] | (codes > 0xFFFF)
+    letters = _LETTER[codes]
     codes = np.where(letters, codes, 32).astype(np.int64)
     keep = letters.copy()
     keep[0] = True

@@ -156,8 +156,8 @@ def test_benchmark_passages(spark, docs, nothing):
 def test_languages(spark, docs, nothing):
     taught = [("en", "the cat and the dog were in the house"), ("de", "der hund und die katze waren in dem haus"), (None, "x"), ("en", None)]
     profiles = language.learn_profiles(spark.createDataFrame(taught, "lang string, text string"))
-    asked = spark.createDataFrame([("the dog and the cat",), ("die katze und der hund",), (None,), ("12 !",), ("",)], "text string")
-    assert [x.lang_pred for x in language.identify(asked, profiles).collect()] == ["en", "de", "und", "und", "und"]
+    asked = spark.createDataFrame([("the dog and the cat",), ("die katze und der hund",), (None,), ("12 !",), ("",), ("😀 🚀🚀",)], "text string")
+    assert [x.lang_pred for x in language.identify(asked, profiles).collect()] == ["en", "de", "und", "und", "und", "und"]
     assert language.identify(docs, {}).where("lang_pred <> 'und'").count() == 0
     assert language.identify(nothing, profiles).count() == 0 and language.learn_profiles(asked.selectExpr("text", "text lang").limit(0)) == {}
 
