@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm import chat_windows, decontamination, exact_dedup, language, line_dedup, mixing, near_dedup, sharding, token_count, toxicity
+from farelens.llm.chat_repair import chat_audits, repaired_chats
+from farelens.llm.storage import stored
+from farelens.llm.vector_codes import product_codes
+from farelens.llm.vector_search import nearest
+from farelens.llm.vectors import whole_vectors
 
 SHARDS = 24
 TOXIC_FROM = 0.3
@@ -86,6 +91,22 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def similar_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 vectors most similar to every twentieth one, by the inner product in steps of 1/64."""
+    vectors = whole_vectors(_table(spark, tables, "embeddings"), scale=64)
+    return nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def vector_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """A code of eight bytes for every vector, with its error, that of its label and a digest of the codebooks."""
+    vectors = whole_vectors(_table(spark, tables, "embeddings"), scale=4096)
+    codes, books = product_codes(vectors, keep=("label",))
+    digest = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel()).encode()).hexdigest()
+    errors = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    found = codes.join(errors, F.col("label").eqNullSafe(F.col("of")))
+    return found.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read the windows back and summarise each conversation.
 
@@ -121,3 +142,26 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     formatted = chat_windows.chat_windows(turns)
     schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "place").mapInArrow(read, schema)
+
+
+def repair_digests(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the mended text of every conversation."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_id, state = None, None
+        for batch in batches:
+            done = []
+            for conv, place, role, text in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+                if place == 0:
+                    done += [(open_id, state.hexdigest())] if state else []
+                    open_id, state = conv, hashlib.sha256()
+                state.update(f"{chr(10) if place else ''}{role}:{text}".encode())
+            if done:
+                yield pa.RecordBatch.from_pylist([{"of": x, "repaired_sha256": y} for x, y in done])
+        if state:
+            yield pa.RecordBatch.from_pylist([{"of": open_id, "repaired_sha256": state.hexdigest()}])
+
+    audits = stored(chat_audits(turns))
+    digests = repaired_chats(turns, audits).mapInArrow(digest, "of long, repaired_sha256 string")
+    found = audits.join(digests, F.col("conv_id").eqNullSafe(F.col("of")), "left").drop("of")
+    return found.withColumn("repaired_sha256", F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)))
