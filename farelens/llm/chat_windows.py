@@ -151,7 +151,7 @@ def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 128) -> Da
             return
         system = next((x for x in kinds[0] + kinds[2] if x.role == "system"), None)
         before = [x for x in kinds[1] if x != system]
-        place = min(end for kind, end, *_ in group if kind == 2)
+        place = min(end - tokens for kind, end, *_, tokens in group if kind == 2)
         for turns, repeated in windows(kinds[2], system, before, budget, history):
             text, mask = render(turns, repeated)
             yield key[0], place, text, repeated, mask

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from farelens.llm import chat_windows, decontamination, exact_dedup, language, line_dedup, mixing, near_dedup, sharding, token_count, toxicity
+from farelens.llm.queries import chat_digests
 
 SCHEMA = "doc_id long, text string, source string, size int, id string"
 WORDS = [f"{a}{b}" for a in ("ba", "ke", "lo", "mi", "tu") for b in ("ran", "sil", "tom", "ved")]
@@ -186,3 +187,14 @@ def test_chats_come_back_and_answers_are_learned_once(spark):
     assert learned == [text for role, text in turns if role == "assistant"]
     assert [chat_windows.parse(x.text) for x in found if x.conv_id == 8] == [[("", "")]]
     assert chat_windows.chat_windows(table.limit(0)).count() == 0
+
+
+def test_windows_of_a_long_turn_stay_in_order(spark):
+    """A turn of several spans comes first; all turns are made up."""
+    said = [("user", "word " * 5_600), *((("assistant", "user")[k % 2], f"{k} " * 130) for k in range(119))]
+    table = spark.createDataFrame([(1, k, *x) for k, x in enumerate(said)], "conv_id long, turn int, role string, text string")
+    row = chat_digests(table).first()
+    learned = "".join(text for role, text in said if role == "assistant")
+    assert (row.n_turns, row.loss_chars) == (120, len(learned))
+    assert row.turns_sha256 == hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in said).encode()).hexdigest()
+    assert row.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
