@@ -13,29 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.config import apply_job_settings, new_run_dir, results_dir, save_and_reload, settings_under, stream_dir
+from farelens.plans import fare_model, trips
 from farelens.plans import fares as fare_plans
 from farelens.plans import itineraries as itin
 from farelens.plans import messages as message_plans
 from farelens.plans import reports
 from farelens.sources.sinks import publish_messages, publish_result, write_csv_table, write_table
-from farelens.sources.streams import read_message_stream
+from farelens.sources.streams import read_csv_stream, read_table_as_stream
+from farelens.schemas import MESSAGE_SCHEMA, RAW_ITINERARY_SCHEMA, SCRAPED_FARE_COLUMNS
 from farelens.sources.tables import (
+    balanced,
     read_airport_coords,
+    read_exact_csv,
     read_fare_messages,
     read_itinerary_rows,
     read_scraped_fares,
     table_path,
 )
 from farelens.streaming import jobs as stream_jobs
+from farelens.streaming import live
+from farelens.streaming.alerts import low_fare_alerts, lowest_fares
 from farelens.streaming.lateness import late_messages
-from farelens.streaming.sinks import (
-    fan_out_stream,
-    latest_top_k,
-    read_fanned_out,
-    running_top_k,
-    write_json_stream,
-)
-from farelens.streaming.windows import RECEIPT_TIME
+from farelens.streaming.sinks import read_written, write_file_stream
 
 
 def _itineraries(spark: SparkSession, folder: str, require_both: bool = False) -> DataFrame:
@@ -81,6 +80,21 @@ def normalize_itineraries_strict(spark: SparkSession, folder: str) -> DataFrame:
     return _written_itineraries(spark, folder, require_both=True)
 
 
+def import_itinerary_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Add itinerary files newly delivered below ``<folder>/itinerary_csv`` to the typed table; returns all of it.
+
+    Every ``.csv`` file is imported once, however often the import runs and
+    wherever it is interrupted: the stream's checkpoint knows the files, and
+    only complete batches count as part of the table, which is JSON lines.
+    """
+    apply_job_settings(spark)
+    source = f"{folder.rstrip('/')}/itinerary_csv"
+    typed = itin.normalize_itineraries(read_csv_stream(spark, source, RAW_ITINERARY_SCHEMA))
+    run = stream_dir(spark, "import_itinerary_csv", source)
+    write_file_stream(typed, f"{run}/table", f"{run}/checkpoint", available_now=True).awaitTermination()
+    return read_written(spark, f"{run}/table", typed.schema)
+
+
 def itinerary_cell_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw itinerary column: NULL cells and present cells that fail typing."""
     apply_job_settings(spark)
@@ -245,6 +259,29 @@ def fare_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per origin, fare rises, falls and unchanged searches and the mean change."""
     return reports.fare_change_summary(_itineraries(spark, folder))
 
+def self_transfer_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """Cheapest trips on two tickets through a third airport, against the cheapest single ticket."""
+    return trips.self_transfer_fares(_itineraries(spark, folder))
+
+
+def buy_or_wait(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how much waiting for a later search would have saved, per route and lead time."""
+    return trips.buy_or_wait(_itineraries(spark, folder))
+
+
+def round_trip_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """Cheapest round trips of two one-way fares on offer the same day."""
+    return trips.round_trip_fares(_itineraries(spark, folder))
+
+
+def predict_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn a fare model from the searches before July 2022, store it and predict the fares of later ones."""
+    it = _itineraries(spark, folder)
+    model = new_run_dir(spark, "fare_model")
+    cutoff = F.lit("2022-07-01").cast("date")
+    fare_model.learn_fare_model(it.where(F.col("searchDate") < cutoff), model)
+    later = fare_model.predict_fares(it.where(F.col("searchDate") >= cutoff), model)
+    return later.select("legId", "searchDate", "flightDate", "startingAirport", "destinationAirport", "totalFare", "predictedFare")
 
 
 # The eleven itinerary reports published by ``run_batch_reports``, with defaults.
@@ -337,6 +374,30 @@ def encode_fare_messages(spark: SparkSession, folder: str) -> DataFrame:
     return messages
 
 
+def scraped_csv_to_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the fare feed from the CSV files below ``<folder>/scraped_csv`` to the archive of decoded offers.
+
+    Clean offers become keyed messages of a topic, which a stream reads back
+    and archives.  Dropped rows with their reasons and the airport list are
+    published beside it.  Each run handles all files in a folder of its own.
+    """
+    apply_job_settings(spark)
+    raw = balanced(read_exact_csv(spark, f"{folder.rstrip('/')}/scraped_csv").select(*SCRAPED_FARE_COLUMNS))
+    _published(fare_plans.fare_row_rejects(raw), "fare_row_rejects")
+    write_csv_table(fare_plans.airport_dimension(raw), f"{results_dir(spark)}/airports_csv")
+    run = new_run_dir(spark, "fare_feed")
+    publish_messages(fare_plans.encode_fare_messages(fare_plans.clean_fares(raw)), fmt="parquet", topic="fare-offers", path=f"{run}/topic")
+    return archive_topic(spark, f"{run}/topic", run)
+
+
+def archive_topic(spark: SparkSession, topic: str, run: str) -> DataFrame:
+    """Archive a topic's messages below ``run``, each once however often this is called; returns the archive."""
+    messages = read_table_as_stream(spark, topic, MESSAGE_SCHEMA)
+    offers = message_plans.decode_fare_messages(messages, with_receipt_time=False)
+    write_file_stream(offers, f"{run}/archive", f"{run}/checkpoint", available_now=True).awaitTermination()
+    return read_written(spark, f"{run}/archive", offers.schema)
+
+
 # --- fare messages ---------------------------------------------------------------
 
 
@@ -382,100 +443,62 @@ def mean_price_by_airline_backfill(spark: SparkSession, folder: str) -> DataFram
 
 # --- stream jobs ---------------------------------------------------------------------
 #
-# A job reads the folder's message archive, or the source that settings starting
-# with ``farelens.messages.`` describe (``format`` and its options).  Output and
-# checkpoint stay where they are, so a later call takes only what is new.  With
-# ``farelens.streams.keep.running`` a job runs until it is stopped; otherwise it
-# ends when it has caught up.
-
-
-def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
-    apply_job_settings(spark)
-    source = settings_under(spark, "farelens.messages.")
-    fmt = source.pop("format", "parquet")
-    return read_message_stream(spark, fmt=fmt, path=table_path(folder, "fare_messages"), options=source)
-
-
-def _catch_up(spark: SparkSession) -> bool:
-    return spark.conf.get("farelens.streams.keep.running", "false").lower() != "true"
-
-
-def _fare_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return message_plans.decode_fare_messages(_message_stream(spark, folder))
-
-
-def _await(queries) -> None:
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
-
-
-def _run_windowed(spark: SparkSession, folder: str, name: str, job, console: bool = True) -> DataFrame:
-    """Run a windowed job over the archive as one stream until it has caught up.
-
-    The result is what the JSON sink holds afterwards: every window closed by
-    the final watermark, each written once.
-    """
-    result = job(_fare_stream(spark, folder))
-    run = stream_dir(spark, name, table_path(folder, "fare_messages"))
-    _await([fan_out_stream(result, f"{run}/out", f"{run}/checkpoint", console=console,
-                           available_now=_catch_up(spark))])
-    return read_fanned_out(spark, f"{run}/out", result.schema)
+# A job reads the folder's message archive or another configured source.  Output
+# and checkpoint stay where they are, so a later call takes only what is new; see
+# :mod:`farelens.streaming.live` for the settings.
 
 
 def route_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream: offers per route over 30 s windows sliding by 5 s, to JSON and the console."""
-    return _run_windowed(spark, folder, "route_counts", stream_jobs.route_counts)
+    return live.finish(live.LIVE_JOBS["route_counts"](spark, folder))
 
 
 def direct_flights_by_airline(spark: SparkSession, folder: str) -> DataFrame:
     """Stream: direct offers per airline over 30 s windows sliding by 10 s."""
-    return _run_windowed(spark, folder, "direct_flights_by_airline", stream_jobs.direct_flights_by_airline)
+    return live.finish(live.LIVE_JOBS["direct_flights_by_airline"](spark, folder))
 
 
 def max_price_by_origin(spark: SparkSession, folder: str) -> DataFrame:
     """Stream: highest price per departure airport over 30 s tumbling windows."""
-    return _run_windowed(spark, folder, "max_price_by_origin", stream_jobs.max_price_by_origin)
+    return live.finish(live.LIVE_JOBS["max_price_by_origin"](spark, folder))
 
 
 def mean_price_by_airline(spark: SparkSession, folder: str) -> DataFrame:
     """Stream: mean price per airline over 30 s tumbling windows."""
-    return _run_windowed(spark, folder, "mean_price_by_airline", stream_jobs.mean_price_by_airline)
+    return live.finish(live.LIVE_JOBS["mean_price_by_airline"](spark, folder))
 
 
 def top_route_per_window(spark: SparkSession, folder: str) -> DataFrame:
     """Stream: the busiest route of each sliding window."""
-    return _run_windowed(spark, folder, "top_route_per_window", stream_jobs.top_route_per_window,
-                         console=False)
+    return live.finish(live.start_windowed(spark, folder, "top_route_per_window", stream_jobs.top_route_per_window, console=False))
 
 
 def top_direct_airline_per_window(spark: SparkSession, folder: str) -> DataFrame:
     """Stream: the airline with the most direct offers in each window."""
-    return _run_windowed(spark, folder, "top_direct_airline_per_window",
-                         stream_jobs.top_direct_airline_per_window, console=False)
+    job = live.start_windowed(spark, folder, "top_direct_airline_per_window", stream_jobs.top_direct_airline_per_window, console=False)
+    return live.finish(job)
 
 
 def archive_fares(spark: SparkSession, folder: str) -> DataFrame:
     """Decode every message of the stream and append it to a JSON archive."""
-    decoded = message_plans.decode_fare_messages(_message_stream(spark, folder), with_receipt_time=False)
-    run = stream_dir(spark, "archive_fares", table_path(folder, "fare_messages"))
-    _await([write_json_stream(decoded, f"{run}/out", f"{run}/checkpoint", available_now=_catch_up(spark))])
-    return read_fanned_out(spark, f"{run}/out", decoded.schema)
+    return live.finish(live.start_archive(spark, folder))
 
 
 def shortest_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the five shortest distinct offers of the stream, refreshed every trigger."""
-    fares = _fare_stream(spark, folder).drop(RECEIPT_TIME)
-    run = stream_dir(spark, "shortest_flights", table_path(folder, "fare_messages"))
-    query = running_top_k(fares, lambda batch: stream_jobs.shortest_flights(batch, 5),
-                          f"{run}/top", f"{run}/checkpoint", available_now=_catch_up(spark))
-    _await([query])
-    columns = [*stream_jobs.SHORTEST_ORDER[1:], "min_flight_duration"]
-    best = latest_top_k(spark, f"{run}/top")
-    if best is None:
-        return stream_jobs.shortest_flights(fares).select(*columns).limit(0)
-    return best.select(*columns)
+    return live.finish(live.start_shortest(spark, folder))
+
+
+def run_stream_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Run all six live jobs side by side; one row per job with the number of rows in its output."""
+    return live.run_side_by_side(spark, folder)
+
+
+def new_low_fare_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream: offers cheaper than every scraped fare of the same route and lead time, with airport names."""
+    known = save_and_reload(lowest_fares(_raw_fares(spark, folder)), "lowest_fares")
+    alerts = low_fare_alerts(live.message_stream(spark, folder), known)
+    return live.finish(live.start_appending(spark, folder, "new_low_fare_alerts", alerts))
 
 
 def late_message_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,6 +76,12 @@ def parsed_fares(raw: DataFrame) -> DataFrame:
     return with_fields.withColumn("__missing", any_missing()).withColumn("__parsed", parsed)
 
 
+def typed_fares(raw: DataFrame) -> DataFrame:
+    """The nine typed fields of every complete, parsable fare row, without keys."""
+    kept = parsed_fares(raw).where(~F.col("__missing") & F.col("__parsed"))
+    return kept.select(*[F.col(PARSED_PREFIX + n).alias(n) for n in FARE_PAYLOAD_COLUMNS])
+
+
 def clean_fares(raw: DataFrame, seed: int = 0) -> DataFrame:
     """Typed, keyed fare offers from raw scraped fares.
 
@@ -87,9 +93,7 @@ def clean_fares(raw: DataFrame, seed: int = 0) -> DataFrame:
     Keys are distinct and reproducible, and rows come out ordered by scrape
     date, shuffled with ``seed`` inside each date.
     """
-    kept = parsed_fares(raw).where(~F.col("__missing") & F.col("__parsed"))
-    typed = kept.select(*[F.col(PARSED_PREFIX + n).alias(n) for n in FARE_PAYLOAD_COLUMNS])
-    return number_in_shuffled_order(typed, "scrape_date", seed, "key")
+    return number_in_shuffled_order(typed_fares(raw), "scrape_date", seed, "key")
 
 
 def fare_row_rejects(raw: DataFrame) -> DataFrame:

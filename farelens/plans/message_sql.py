@@ -59,6 +59,10 @@ DECODE_FARE_MESSAGES_SQL = f"""
 SELECT timezone('UTC', "timestamp") AS timestamp_received,{DECODED_FIELDS_SQL}
 FROM (SELECT *, {_DOC} AS doc FROM fare_messages) m"""
 
+DECODED_RECORDS_SQL = f"""
+SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS timestamp_received,{DECODED_FIELDS_SQL}
+FROM (SELECT *, {_DOC} AS doc FROM fare_messages) m"""
+
 ARCHIVE_FARES_SQL = f"""
 SELECT{DECODED_FIELDS_SQL}
 FROM (SELECT *, {_DOC} AS doc FROM fare_messages) m"""

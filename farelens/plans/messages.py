@@ -15,20 +15,22 @@ from farelens.functions.messages import (
 )
 
 
-def decode_fare_messages(messages: DataFrame, with_receipt_time: bool = True) -> DataFrame:
+def decode_fare_messages(messages: DataFrame, with_receipt_time: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed offers from messages; the message timestamp becomes ``timestamp_received``.
 
-    Works on batch and streaming frames alike.  A value that is not one JSON
-    object gives nine NULL fields and the row is kept.  The value is parsed in
-    its own projection, and each field's JSON type is found in the next, which
-    Catalyst keeps separate because these are costly, so each message is parsed
-    and each field typed once.
+    Works on batch and streaming frames alike.  ``keep`` names message columns
+    to return in front.  A value that is not one JSON object gives nine NULL
+    fields and the row is kept.  The value is parsed in its own projection, and
+    each field's JSON type is found in the next, which Catalyst keeps separate
+    because these are costly, so each message is parsed and each field typed
+    once.
     """
-    parsed = messages.select(F.col("timestamp").alias("timestamp_received"), parse_message("value").alias("__parsed"))
-    documents = parsed.select("timestamp_received", fare_document("__parsed").alias("__doc"))
-    fields = documents.select("timestamp_received", *fare_field_values("__doc"))
-    typed = fields.select("timestamp_received", *typed_fare_fields())
-    final = typed.select("timestamp_received", *parsed_fare_fields())
+    carried = [*keep, "timestamp_received"]
+    parsed = messages.select(*keep, F.col("timestamp").alias("timestamp_received"), parse_message("value").alias("__parsed"))
+    documents = parsed.select(*carried, fare_document("__parsed").alias("__doc"))
+    fields = documents.select(*carried, *fare_field_values("__doc"))
+    typed = fields.select(*carried, *typed_fare_fields())
+    final = typed.select(*carried, *parsed_fare_fields())
     return final if with_receipt_time else final.drop("timestamp_received")
 
 

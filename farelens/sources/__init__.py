@@ -4,12 +4,14 @@ from farelens.sources.sinks import (
     publish_messages,
     publish_result,
     write_csv_table,
+    write_exact_csv,
     write_json_table,
     write_table,
 )
-from farelens.sources.streams import read_message_stream, read_table_as_stream
+from farelens.sources.streams import read_csv_stream, read_message_stream, read_table_as_stream
 from farelens.sources.tables import (
     read_airport_coords,
+    read_exact_csv,
     read_fare_messages,
     read_itinerary_rows,
     read_json_table,
@@ -23,6 +25,8 @@ __all__ = [
     "publish_messages",
     "publish_result",
     "read_airport_coords",
+    "read_csv_stream",
+    "read_exact_csv",
     "read_fare_messages",
     "read_itinerary_rows",
     "read_json_table",
@@ -33,6 +37,7 @@ __all__ = [
     "read_typed_csv",
     "table_path",
     "write_csv_table",
+    "write_exact_csv",
     "write_json_table",
     "write_table",
 ]

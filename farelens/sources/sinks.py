@@ -5,6 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelens.sources.tables import EXACT_CSV
+
+JSON_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+"""Times in JSON with all their six decimals; the default keeps three."""
+
 
 def write_table(df: DataFrame, path: str, mode: str = "error", fmt: str = "parquet",
                 partition_by: list[str] | None = None) -> None:
@@ -22,7 +30,12 @@ def write_table(df: DataFrame, path: str, mode: str = "error", fmt: str = "parqu
 
 def write_json_table(df: DataFrame, path: str, mode: str = "error") -> None:
     """Write JSON lines; fails if the path exists unless ``mode`` says otherwise; NULL fields omitted."""
-    df.write.mode(mode).json(path)
+    df.write.mode(mode).options(**JSON_TIMES).json(path)
+
+
+def write_exact_csv(df: DataFrame, path: str, mode: str = "error") -> None:
+    """Write text columns as headed CSV that :func:`~farelens.sources.tables.read_exact_csv` reads back unchanged."""
+    df.write.mode(mode).options(**EXACT_CSV).csv(path)
 
 
 def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farelens.schemas import MESSAGE_SCHEMA
+from farelens.sources.tables import READ_EXACT_CSV
 
 _GLOB_CHARS = set("*?[]{}")
 
@@ -39,6 +40,17 @@ def read_table_as_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.load(_single_file_glob(spark, path))
 
 
+def read_csv_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Stream the ``.csv`` files that are delivered below a folder, columns bound by position.
+
+    Cells are read as by :func:`~farelens.sources.tables.read_exact_csv`.
+    Files must arrive complete (move them in) and keep their names: a file is
+    known by its path.
+    """
+    files = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+    return spark.readStream.schema(schema).options(**KEEP_OLD_FILES | READ_EXACT_CSV | files).csv(path)
+
+
 def read_message_stream(spark: SparkSession, fmt: str = "kafka", path: str | None = None,
                         options: dict[str, str] | None = None) -> DataFrame:
     """Subscribe to fare messages: ``key``, ``value``, ``topic``, ``partition``, ``offset``, ``timestamp``.

@@ -22,6 +22,27 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# Headed CSV that keeps every cell's text: quotes are doubled and spaces stay.
+EXACT_CSV = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# Cells may hold line breaks, and only a bare empty cell is NULL; ``""`` is empty text.
+READ_EXACT_CSV = EXACT_CSV | {"multiLine": "true", "nullValue": "\u0001"}
+
+
+def read_exact_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered CSV files, every cell as text, bound by header name, with NULL apart from empty text.
+
+    Quoted line breaks leave no safe place to cut a file, so one task reads
+    each file: deliver much data as many files.
+    """
+    return spark.read.options(**READ_EXACT_CSV).option("recursiveFileLookup", "true").csv(path)
+
+
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A headed CSV whose columns bind to ``schema`` by position; bad cells become NULL."""
     return (
@@ -108,3 +129,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def file_version(spark: SparkSession, path: str) -> str:
+    """Size and time of a single file, so that a replaced one can be told from the old; empty for anything else."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(hpath):
+        return ""
+    status = files.getFileStatus(hpath)
+    return f"{status.getLen()}-{status.getModificationTime()}" if status.isFile() else ""

@@ -8,48 +8,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farelens.sources.sinks import JSON_TIMES
+from farelens.sources.tables import path_exists
 
-def write_json_stream(sdf: DataFrame, path: str, checkpoint: str, mode: str = "append",
-                      available_now: bool = False, name: str | None = None) -> StreamingQuery:
-    """Append a stream to a JSON folder.
+
+def write_file_stream(sdf: DataFrame, path: str, checkpoint: str, fmt: str = "json", mode: str = "append",
+                      available_now: bool = False, options: dict[str, str] | None = None) -> StreamingQuery:
+    """Append a stream to a folder of files, JSON lines by default.
 
     The file sink records committed batches next to the data and the
     checkpoint records offsets and state, so a restart resumes where it
     stopped and no row lands twice.
     """
-    writer = (
-        sdf.writeStream.format("json")
-        .outputMode(mode)
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-    )
-    if name:
-        writer = writer.queryName(name)
+    writer = sdf.writeStream.format(fmt).outputMode(mode).options(**JSON_TIMES | (options or {}))
+    writer = writer.option("path", path).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+PRINTED_TOGETHER = 100_000
+
+
 def print_rows(batch: DataFrame) -> None:
-    """Print every row as JSON; the driver holds one partition at a time."""
-    for row in batch.select(F.to_json(F.struct("*"))).toLocalIterator():
+    """Print every row as JSON; the driver holds about ``PRINTED_TOGETHER`` rows at a time.
+
+    Few rows are gathered into few partitions first, as each one printed is a job of its own.
+    """
+    parts = batch.count() // PRINTED_TOGETHER + 1
+    for row in batch.select(F.to_json(F.struct("*"))).coalesce(parts).toLocalIterator():
         print(row[0])
 
 
-def fan_out_stream(sdf: DataFrame, json_path: str, checkpoint: str, mode: str = "append",
-                   console: bool = True, available_now: bool = False) -> StreamingQuery:
-    """Send each micro-batch to a JSON folder and, optionally, the console, computing it once.
+def fan_out_stream(sdf: DataFrame, path: str, checkpoint: str, mode: str = "append", console: bool = True,
+                   available_now: bool = False, fmt: str = "json", options: dict[str, str] | None = None) -> StreamingQuery:
+    """Send each micro-batch to a folder and, optionally, the console, computing it once.
 
     One query with one checkpoint feeds both sinks, so the stateful work runs
-    once per trigger.  Batch ``n`` lands in ``<json_path>/batch_id=<n>``,
-    written in overwrite mode: a batch replayed after a restart replaces its
-    own output, so every row lands exactly once.
+    once per trigger.  Batch ``n`` lands in ``<path>/batch_id=<n>``, written in
+    overwrite mode: a batch replayed after a restart replaces its own output,
+    so every row lands exactly once.
     """
+    described = JSON_TIMES | (options or {})
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            batch.write.mode("overwrite").json(f"{json_path}/batch_id={batch_id}")
+            batch.write.mode("overwrite").format(fmt).options(**described).save(f"{path}/batch_id={batch_id}")
             if console:
                 print(f"Batch: {batch_id}")
                 print_rows(batch)
@@ -64,14 +69,13 @@ def fan_out_stream(sdf: DataFrame, json_path: str, checkpoint: str, mode: str =
     return writer.start()
 
 
-def read_fanned_out(spark: SparkSession, json_path: str, schema) -> DataFrame:
-    """Everything :func:`fan_out_stream` has written, without the batch id."""
-    from farelens.sources.tables import path_exists
-
+def read_written(spark: SparkSession, path: str, schema, fmt: str = "json",
+                 options: dict[str, str] | None = None) -> DataFrame:
+    """Everything a stream has written below ``path``, without the batch id; nothing if it never wrote."""
     names = [f.name for f in schema.fields]
-    if not path_exists(spark, json_path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).json(json_path).select(*names)
+    return spark.read.schema(schema).format(fmt).options(**options or {}).load(path).select(*names)
 
 
 def running_top_k(sdf: DataFrame, top_k: Callable[[DataFrame], DataFrame], path: str,

@@ -9,7 +9,8 @@ largest event time among direct offers).
 
 from __future__ import annotations
 
-from farelens.plans.message_sql import DECODE_FARE_MESSAGES_SQL
+from farelens.plans.fare_sql import AIRPORT_DIMENSION_SQL, CLEAN_FARE_ROWS_SQL
+from farelens.plans.message_sql import ARCHIVE_FARES_SQL, DECODE_FARE_MESSAGES_SQL, DECODED_RECORDS_SQL
 
 _US = 1_000_000
 
@@ -107,3 +108,28 @@ ORDER BY min_flight_duration, departure_code NULLS FIRST, arrival_code NULLS FIR
   scrape_date NULLS FIRST, departure_date_distance NULLS FIRST, airline NULLS FIRST,
   stops NULLS FIRST, price NULLS FIRST, departure NULLS FIRST, arrival NULLS FIRST
 LIMIT 5"""
+
+NEW_LOW_FARE_ALERTS_SQL = f"""
+WITH names AS (SELECT short, min(long) AS name FROM ({AIRPORT_DIMENSION_SQL}) a GROUP BY short)
+SELECT m.topic, m."partition", m."offset", m.timestamp_received, m.departure_code, x.name AS departure_airport,
+       m.arrival_code, y.name AS arrival_airport, m.departure_date_distance, m.airline, m.price, lowest_price
+FROM ({DECODED_RECORDS_SQL}) m
+JOIN (
+    SELECT departure_code, arrival_code, departure_date_distance, min(price) AS lowest_price
+    FROM ({CLEAN_FARE_ROWS_SQL}) c GROUP BY ALL
+) f USING (departure_code, arrival_code, departure_date_distance)
+LEFT JOIN names x ON m.departure_code = x.short
+LEFT JOIN names y ON m.arrival_code = y.short
+WHERE m.price < lowest_price"""
+
+RUN_STREAM_JOBS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{job}' AS job, count(*) AS rows FROM ({query}) r"
+    for job, query in {
+        "archive_fares": ARCHIVE_FARES_SQL,
+        "route_counts": ROUTE_COUNTS_SQL,
+        "direct_flights_by_airline": DIRECT_FLIGHTS_BY_AIRLINE_SQL,
+        "max_price_by_origin": MAX_PRICE_BY_ORIGIN_SQL,
+        "mean_price_by_airline": MEAN_PRICE_BY_AIRLINE_SQL,
+        "shortest_flights": SHORTEST_FLIGHTS_SQL,
+    }.items()
+)

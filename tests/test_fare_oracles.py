@@ -47,6 +47,8 @@ CASES = {
         stream_sql.TOP_DIRECT_AIRLINE_PER_WINDOW_SQL,
     ),
     "shortest_flights": (jobs.shortest_flights, stream_sql.SHORTEST_FLIGHTS_SQL),
+    "new_low_fare_alerts": (jobs.new_low_fare_alerts, stream_sql.NEW_LOW_FARE_ALERTS_SQL),
+    "run_stream_jobs": (jobs.run_stream_jobs, stream_sql.RUN_STREAM_JOBS_SQL),
 }
 
 

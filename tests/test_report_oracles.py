@@ -8,6 +8,7 @@ import pytest
 
 from farelens import jobs
 from farelens.plans import report_sql as sql
+from farelens.plans import trip_sql
 from tests.compare import assert_same
 
 CASES = {
@@ -58,6 +59,9 @@ CASES = {
     "fare_summary": (jobs.fare_summary, sql.FARE_SUMMARY_SQL),
     "airline_segment_counts": (jobs.airline_segment_counts, sql.AIRLINE_SEGMENT_COUNTS_SQL),
     "route_fare_trend": (jobs.route_fare_trend, sql.ROUTE_FARE_TREND_SQL),
+    "self_transfer_fares": (jobs.self_transfer_fares, trip_sql.SELF_TRANSFER_FARES_SQL),
+    "buy_or_wait": (jobs.buy_or_wait, trip_sql.BUY_OR_WAIT_SQL),
+    "round_trip_fares": (jobs.round_trip_fares, trip_sql.ROUND_TRIP_FARES_SQL),
     "fare_change_summary": (jobs.fare_change_summary, sql.FARE_CHANGE_SUMMARY_SQL),
 }
 

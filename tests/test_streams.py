@@ -13,7 +13,7 @@ from farelens.schemas import MESSAGE_SCHEMA
 from farelens.plans.messages import decode_fare_messages
 from farelens.sources.streams import read_message_stream, read_table_as_stream
 from farelens.streaming import jobs as stream_jobs
-from farelens.streaming.sinks import latest_top_k, running_top_k, write_json_stream
+from farelens.streaming.sinks import latest_top_k, running_top_k, write_file_stream
 from farelens.streaming.windows import bound_lateness, flatten_window, tumbling_aggregate
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -36,7 +36,7 @@ def test_late_rows_follow_the_watermark(spark):
     counts = flatten_window(
         tumbling_aggregate(bound_lateness(stream, "2 seconds", "t"), [], [F.count(F.lit(1)).alias("n")], 40, "t")
     )
-    q = write_json_stream(counts, f"{root}/out", f"{root}/ck", available_now=True)
+    q = write_file_stream(counts, f"{root}/out", f"{root}/ck", available_now=True)
     q.awaitTermination()
     got = sorted((r.window_start, r.n) for r in spark.read.schema(counts.schema).json(f"{root}/out").collect())
     assert got == [(EPOCH, 3), (EPOCH + dt.timedelta(seconds=40), 3)]
@@ -63,7 +63,7 @@ def test_archive_survives_restart(spark):
     def run():
         msgs = read_message_stream(spark, fmt="parquet", path=f"{src}/*")
         decoded = decode_fare_messages(msgs, with_receipt_time=False)
-        q = write_json_stream(decoded, f"{root}/out", f"{root}/ck", available_now=True)
+        q = write_file_stream(decoded, f"{root}/out", f"{root}/ck", available_now=True)
         q.awaitTermination()
         return decoded.schema
     schema = run()
@@ -127,7 +127,7 @@ def test_late_message_report_matches_replay(spark, small_tables):
 
 
 def test_windowed_counts_resume_without_duplicates(spark):
-    from farelens.streaming.sinks import fan_out_stream, read_fanned_out
+    from farelens.streaming.sinks import fan_out_stream, read_written
 
     root = tempfile.mkdtemp(prefix="resume-")
     src = f"{root}/topic"
@@ -145,7 +145,7 @@ def test_windowed_counts_resume_without_duplicates(spark):
     spark.createDataFrame(rows[30:], MESSAGE_SCHEMA).write.parquet(f"{src}/b")
     run()
     run()
-    got = read_fanned_out(spark, f"{root}/out", schema)
+    got = read_written(spark, f"{root}/out", schema)
     batch = stream_jobs.route_counts(decode_fare_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA)))
     last = max(r[5] for r in rows)
     closed = batch.where(F.col("window_end") <= F.lit(last - dt.timedelta(seconds=1)))
