@@ -335,7 +335,7 @@ def clean_fares(spark: SparkSession, folder: str) -> DataFrame:
 
     Keys follow the order of scrape dates, so rows are returned and written by key.
     """
-    clean = save_and_reload(fare_plans.clean_fares(_raw_fares(spark, folder)), "clean_fares").orderBy("key")
+    clean = fare_plans.clean_fares(_raw_fares(spark, folder)).orderBy("key")
     write_csv_table(clean, f"{results_dir(spark)}/clean_fares_csv")
     return clean
 

@@ -8,7 +8,7 @@ from farelens.operators.filters import (
     near_minimum,
     reshape_columns,
 )
-from farelens.operators.joins import lookup_dimension, materialize_small
+from farelens.operators.joins import lookup_dimension, sized
 from farelens.operators.keys import number_in_shuffled_order
 from farelens.operators.ordering import seeded_hash
 from farelens.operators.sets import union_distinct
@@ -29,7 +29,6 @@ __all__ = [
     "descending_cumulative_counts",
     "group_mean",
     "lookup_dimension",
-    "materialize_small",
     "mean_of_present",
     "near_minimum",
     "null_profile",
@@ -37,6 +36,7 @@ __all__ = [
     "previous_values",
     "rows_at_group_max",
     "seeded_hash",
+    "sized",
     "share_within_group",
     "top_fraction",
     "top_ranked",

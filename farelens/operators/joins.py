@@ -1,38 +1,27 @@
-"""Joins with a size-checked broadcast."""
+"""Joins that leave the choice of a broadcast to Spark, by size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a side may hold before it is no longer broadcast (a few tens of MB).
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
+def sized(df: DataFrame) -> DataFrame:
+    """Store a presumably small result in the shared folder and read it back.
 
-def materialize_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Store a presumably small result in the shared folder and test its size.
-
-    Returns the stored frame and whether it holds at most ``max_rows`` rows.
-    Storing cuts the lineage, so the count and the later join read the same
-    rows even if an executor is lost in between, and the input is computed
-    once.
+    Spark then knows its size before a join and broadcasts it only if it is
+    below ``spark.sql.autoBroadcastJoinThreshold``; the other side needs no
+    shuffle in that case.
     """
     from farelens.config import save_and_reload
 
-    saved = save_and_reload(df, "small")
-    return saved, saved.limit(max_rows + 1).count() <= max_rows
+    return save_and_reload(df, "small")
 
 
-def lookup_dimension(df: DataFrame, dim: DataFrame, key: str, dim_key: str,
-                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def lookup_dimension(df: DataFrame, dim: DataFrame, key: str, dim_key: str) -> DataFrame:
     """Left equi-join to a dimension; unmatched keys keep NULL attributes.
 
-    Equality is exact, so a NULL key never matches.  The dimension is
-    broadcast only after its row count has been checked; a larger one is
-    joined with a shuffle.
+    Equality is exact, so a NULL key never matches.
     """
     renamed = dim.withColumnRenamed(dim_key, "__dim_key")
-    small, fits = materialize_small(renamed, max_broadcast_rows)
-    right = F.broadcast(small) if fits else small
-    joined = df.join(right, F.col(key) == F.col("__dim_key"), "left")
-    return joined.drop("__dim_key")
+    return df.join(renamed, F.col(key) == F.col("__dim_key"), "left").drop("__dim_key")

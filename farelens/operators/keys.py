@@ -5,93 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.operators.joins import materialize_small
 from farelens.operators.ordering import seeded_hash
+from farelens.operators.sets import repeated
 
-# Copies of one row handed to a single task when keys are expanded.
-KEY_CHUNK_ROWS = 1 << 20
-# Order-preserving sub-buckets per group: the top bits of the 64-bit hash.
-_BUCKET_SHIFT = 58
+# Copies of one row that stay together when rows are dealt out.
+COPIES_TOGETHER = 1 << 20
+# monotonically_increasing_id puts the partition above and the row within it below this bit.
+_PARTITION_BIT = 33
 
 
 def number_in_shuffled_order(df: DataFrame, group_col: str, seed: int = 0,
                              key_col: str = "key") -> DataFrame:
-    """Give every row a distinct key 0..N-1 and return the rows in key order.
-
-    The order is ``group_col`` ascending (NULL first), then a hash of the whole
-    row salted with ``seed``, then the row's values; so rows are grouped, and
-    shuffled reproducibly inside each group.  Identical rows are
-    interchangeable, so the (key, row) pairs depend only on the rows and the
-    seed, not on how the input is split into files or partitions.
-
-    Plan, with no step that sees every row in one task:
-
-    1. identical rows are counted (a partially aggregated ``groupBy``, so a
-       row repeated a billion times is one row with a count) and stored once
-       in the shared folder;
-    2. distinct rows fall into order-preserving buckets, (group, top hash
-       bits); bucket totals become offsets through a window over the bucket
-       table (one row per bucket, size checked before it is broadcast);
-    3. each distinct row's first key is its bucket offset plus a running sum
-       of copies within its bucket;
-    4. copies are expanded in chunks after a range-partitioned sort of the
-       distinct rows, so a hot row spreads over many tasks.
+    """Give every row a distinct key 0..N-1.
+
+    Keys follow ``group_col`` (NULL first), then a hash of the whole row salted
+    with ``seed``, then the row's values; so rows are grouped, and shuffled
+    reproducibly inside each group.  Identical rows are interchangeable, so the
+    (key, row) pairs depend only on the rows and the seed, not on how the input
+    is split into files or partitions.
+
+    Identical rows are counted first.  One range-partitioned sort then spreads
+    the rows over all tasks, whatever the size of a group; many copies of one
+    row are cut into pieces that may lie in different tasks.  The sorted rows
+    are stored with their place in their task, and a table with one row per
+    task says how many rows lie before it.
     """
     from farelens.config import save_and_reload
 
     cols = df.columns
-    # Stored once: both the bucket offsets and the numbering read these rows.
-    copies = save_and_reload(
-        df.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("__copies"))
-        .withColumn("__h", seeded_hash(seed, *cols))
-        .withColumn("__b", F.shiftright("__h", _BUCKET_SHIFT)),
-        "distinct_rows",
-    )
-    group_first = F.col(group_col).asc_nulls_first()
-    totals = copies.groupBy(group_col, "__b").agg(F.sum("__copies").alias("__n"))
-    offsets = totals.select(
-        F.col(group_col).alias("__g"),
-        F.col("__b").alias("__ob"),
-        F.coalesce(
-            F.sum("__n").over(
-                Window.orderBy(group_first, F.col("__b")).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("__offset"),
-    )
-    small, fits = materialize_small(offsets)
-    right = F.broadcast(small) if fits else small
-    within_order = [F.col("__h")] + [F.col(c).asc_nulls_first() for c in cols]
-    within = copies.withColumn(
-        "__start",
-        F.coalesce(
-            F.sum("__copies").over(
-                Window.partitionBy(group_col, "__b")
-                .orderBy(*within_order)
-                .rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    )
-    keyed = within.join(
-        right, F.col(group_col).eqNullSafe(F.col("__g")) & (F.col("__b") == F.col("__ob")), "inner"
-    ).withColumn("__first", F.col("__offset") + F.col("__start"))
-    chunk = F.lit(KEY_CHUNK_ROWS).cast("bigint")
-    chunks = keyed.select(
-        *cols,
-        "__first",
-        "__copies",
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col("__copies") / chunk) - 1)).alias("__c"),
-    ).select(
-        *cols,
-        (F.col("__first") + F.col("__c") * chunk).alias("__from"),
-        F.least(chunk, F.col("__copies") - F.col("__c") * chunk).alias("__len"),
-    )
-    ordered = chunks.orderBy("__from")
-    expanded = ordered.select(
-        *cols,
-        "__from",
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("__len") - 1)).alias("__i"),
+    counted = df.groupBy(*cols).agg(F.count("*").alias("__copies")).withColumn("__hash", seeded_hash(seed, *cols))
+    pieces = F.sequence(F.lit(0).cast("long"), F.col("__copies") - 1, F.lit(COPIES_TOGETHER).cast("long"))
+    order = [F.col(x).asc_nulls_first() for x in (group_col, "__hash", *cols, "__from")]
+    dealt = counted.withColumn("__from", F.explode(pieces)).repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = repeated(dealt, F.least(F.lit(COPIES_TOGETHER), F.col("__copies") - F.col("__from"))).select(*cols)
+    placed = save_and_reload(rows.withColumn("__place", F.monotonically_increasing_id()), "numbered")
+
+    task = F.shiftright("__place", _PARTITION_BIT)
+    before = Window.orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(task.alias("__task")).agg(F.count("*").alias("__rows")).select(
+        "__task", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset")
     )
-    return expanded.select((F.col("__from") + F.col("__i")).alias(key_col), *cols)
+    within = F.col("__place").bitwiseAND((1 << _PARTITION_BIT) - 1)
+    found = placed.withColumn("__task", task).join(F.broadcast(offsets), "__task")  # one row per task
+    return found.select((F.col("__offset") + within).alias(key_col), *cols)

@@ -2,8 +2,8 @@
 
 Spark's window functions hash all rows of a partition key into one task and,
 without a partition key, move the whole table into one.  The operators here
-keep Spark's semantics but either aggregate before windowing, split hot keys
-into chunks, or compute running totals in two levels over bounded buckets.
+keep Spark's semantics but aggregate before windowing, or compute running
+totals in two levels over bounded buckets.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.operators.joins import DEFAULT_BROADCAST_ROWS, materialize_small
+from farelens.operators.joins import sized
+from farelens.operators.sets import repeated
 
 
 # Value standing in for NULL in a key column, by type (numbers use 0).
@@ -40,21 +41,19 @@ def _null_safe_keys(df: DataFrame, cols: list[str], prefix: str) -> tuple[DataFr
     return df, names
 
 
-def rows_at_group_max(df: DataFrame, keys: list[str], column: str,
-                      max_broadcast_groups: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def rows_at_group_max(df: DataFrame, keys: list[str], column: str) -> DataFrame:
     """Rows whose value equals the maximum of their group (NULL keys are a group).
 
     The maxima come from a partially aggregated ``groupBy``, so a hot key costs
-    no more than any other.  They are joined back by broadcast when the number
-    of groups is checked to be small, which also avoids shuffling the rows.
+    no more than any other.  While they are few they are joined back by
+    broadcast, which also avoids shuffling the rows.
     """
     maxima = df.groupBy(*keys).agg(F.max(column).alias("__group_max")).where(
         F.col("__group_max").isNotNull()
     )
     maxima, key_cols = _null_safe_keys(maxima, keys, "__m")
     maxima = maxima.select(*key_cols, "__group_max")
-    small, fits = materialize_small(maxima, max_broadcast_groups)
-    right = F.broadcast(small) if fits else small
+    right = sized(maxima)
     left, left_cols = _null_safe_keys(df, keys, "__r")
     cond = [F.col(a) == right[b] for a, b in zip(left_cols, key_cols)]
     joined = left.join(right, cond + [F.col(column) == right["__group_max"]], "inner")
@@ -64,11 +63,17 @@ def rows_at_group_max(df: DataFrame, keys: list[str], column: str,
 def top_ranked(df: DataFrame, column: str, k: int, rank_col: str = "rank") -> DataFrame:
     """Rows ranked by descending value with gaps (NULL last); keeps rank <= k, ties included.
 
-    Spark plans the rank filter as a per-partition group limit before the
-    single-partition exchange, so each task sends at most k rows plus ties.
+    Fewer than ``k`` rows lie above any row that is kept, so the ``k`` largest
+    distinct values hold all of them.  Only these values and their counts are
+    ranked in one task; rows join them by value, however many are tied.
     """
-    w = Window.orderBy(F.col(column).desc_nulls_last())
-    return df.withColumn(rank_col, F.rank().over(w)).where(F.col(rank_col) <= k)
+    above = Window.orderBy(F.col("__value").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    largest = value_histogram(df, column).orderBy(F.col(column).desc_nulls_last()).limit(k)
+    ranked = largest.select(F.col(column).alias("__value"), "rows").select(
+        "__value", (F.coalesce(F.sum("rows").over(above), F.lit(0)) + 1).cast("int").alias(rank_col)
+    )
+    kept = sized(ranked.where(F.col(rank_col) <= k))
+    return df.join(kept, F.col(column).eqNullSafe(F.col("__value"))).drop("__value")
 
 
 def value_histogram(df: DataFrame, column: str) -> DataFrame:
@@ -87,7 +92,7 @@ def descending_cumulative_counts(df: DataFrame, column: str, bucket_width: float
     Two-level running sum over the value histogram (rows per distinct value,
     :func:`value_histogram`, computed here unless given): values are grouped
     into fixed-width buckets, bucket totals are summed from the top over the
-    bucket table (one row per bucket, size checked before it is broadcast),
+    bucket table (one row per bucket),
     and each bucket adds its own running sum.  No window ever holds more than
     one bucket's distinct values.  Returns ``column``, ``rows`` and ``at_least``.
     """
@@ -112,8 +117,7 @@ def descending_cumulative_counts(df: DataFrame, column: str, bucket_width: float
             .rowsBetween(Window.unboundedPreceding, 0)
         ),
     )
-    small, fits = materialize_small(above)
-    joined = within.join(F.broadcast(small) if fits else small, "__bucket")
+    joined = within.join(sized(above), "__bucket")
     return joined.select(column, "rows", (F.col("__above") + F.col("__within")).alias("at_least"))
 
 
@@ -137,146 +141,34 @@ def top_fraction(df: DataFrame, column: str, fraction: float, cume_col: str = "c
         (F.col("at_least").cast("double") / total).alias(cume_col),
     )
     kept = cume.where(F.col(cume_col) <= fraction)
-    small, fits = materialize_small(kept)
-    right = F.broadcast(small) if fits else small
-    out = df.join(right, F.col(column) == F.col("__value"), "inner").drop("__value")
+    out = df.join(sized(kept), F.col(column) == F.col("__value"), "inner").drop("__value")
     if fraction >= 1:
         out = out.unionByName(df.where(F.col(column).isNull()).withColumn(cume_col, F.lit(1.0)))
     return out
 
 
-# Largest (partition, chunk) group windowed in one task before the ranged plan takes over.
-MAX_CHUNK_ROWS = 2_000_000
-
-
-def previous_values(df: DataFrame, partition_cols: list[str], order: list[Column],
-                    chunk_col: str, value_col: str, n: int, prefix: str = "prev",
-                    max_chunk_rows: int | None = None) -> DataFrame:
+def previous_values(df: DataFrame, partition_cols: list[str], order: list[Column], value_col: str, n: int,
+                    prefix: str = "prev") -> DataFrame:
     """Add ``prefix1`` .. ``prefix{n}``: the value 1..n rows earlier in the partition's order.
 
     Semantically ``lag(value, k) over (partition by partition_cols order by
-    order)``, NULL where no such row exists.  ``order`` must start with
-    ``chunk_col`` ascending, NULLs first, and must order rows totally up to
-    rows that are equal in every column used.
-
-    Instead of sending each partition to one task, rows are windowed per
-    (partition, chunk), e.g. per itinerary and search day, so a key holding a
-    large share of the table is spread over many tasks; values that cross a
-    chunk boundary come from a small per-chunk table of each chunk's last
-    ``n`` values.  When the largest chunk holds more than ``max_chunk_rows``
-    rows, the rows are instead range-partitioned on the whole order, which
-    splits any hot group, and values are carried across range partitions
-    (see :func:`_previous_values_ranged`).  ``max_chunk_rows`` defaults to
-    the module's ``MAX_CHUNK_ROWS``; a negative value skips the size check.
-    """
-    if max_chunk_rows is None:
-        max_chunk_rows = MAX_CHUNK_ROWS
-    if max_chunk_rows >= 0:
-        biggest = (
-            df.groupBy(*partition_cols, chunk_col).count().agg(F.max("count")).first()[0]
-        )
-        if biggest is not None and biggest > max_chunk_rows:
-            return _previous_values_ranged(df, partition_cols, order, value_col, n, prefix)
-    return _previous_values_chunked(df, partition_cols, order, chunk_col, value_col, n, prefix)
-
-
-def _previous_values_ranged(df: DataFrame, partition_cols: list[str], order: list[Column],
-                            value_col: str, n: int, prefix: str) -> DataFrame:
-    """``previous_values`` for arbitrarily skewed keys, via one global range-partitioned order.
-
-    Rows are range-partitioned and sorted on (partition columns, order, scan
-    position); the scan position separates identical rows, so even a single
-    hot group is split between ranges.  Each row then gets its range id and
-    a global position, and the result is stored, which fixes the order for
-    every later step and retry.  Lags along the global order are computed
-    per range with values carried over from earlier ranges (a table of one
-    row per range), and a lagged value is kept only when it comes from the
-    same partition key.
+    order)``, NULL where no such row exists.  ``order`` must order rows totally
+    up to rows that are equal in every column.
+
+    Equal rows follow one another, so all but the first ``n`` copies have
+    copies of themselves before them.  Rows are therefore counted first, and
+    the window sees at most ``n + 1`` copies of each: a partition is as large
+    as its distinct rows, however often they repeat.  Select only the columns
+    needed beforehand.
     """
-    from farelens.config import save_and_reload
-
-    spark = df.sparkSession
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c).asc_nulls_first() for c in partition_cols]
-    full_order = keys + list(order) + [F.col("__scan_pos")]
-    ordered = (
-        df.withColumn("__scan_pos", F.monotonically_increasing_id())
-        .repartitionByRange(ranges, *full_order)
-        .sortWithinPartitions(*full_order)
-        .withColumn("__range", F.spark_partition_id())
-        .withColumn("__global_pos", F.monotonically_increasing_id())
-        .drop("__scan_pos")
-    )
-    stored = save_and_reload(ordered, "ranged")
-    carrier = F.struct(
-        *[F.col(c).alias(f"k{i}") for i, c in enumerate(partition_cols)], F.col(value_col).alias("v")
-    )
-    with_carrier = stored.withColumn("__carrier", carrier)
-    lagged = _previous_values_chunked(
-        with_carrier, [], [F.col("__global_pos")], "__range", "__carrier", n, "__c"
-    )
-    out = lagged
-    for k in range(1, n + 1):
-        same = F.lit(True)
-        for i, c in enumerate(partition_cols):
-            same = same & F.col(f"__c{k}")[f"k{i}"].eqNullSafe(F.col(c))
-        out = out.withColumn(f"{prefix}{k}", F.when(same, F.col(f"__c{k}")["v"]))
-    return out.select(*df.columns, *[f"{prefix}{k}" for k in range(1, n + 1)])
-
-
-def _previous_values_chunked(df: DataFrame, partition_cols: list[str], order: list[Column],
-                             chunk_col: str, value_col: str, n: int, prefix: str) -> DataFrame:
-    """``previous_values`` windowed per (partition, chunk), carrying values across chunks.
-
-    Each (partition, chunk) group is one window task.  Every chunk's last
-    ``n`` values go to a table of one row per chunk, and a window over the
-    chunks of a partition (ordered by chunk, NULL first) hands each chunk the
-    values of the ``n`` chunks before it.  With no partition columns the
-    chunk table itself is one window, so it must be small.
-    """
-    keyed, chunk_keys = _null_safe_keys(df, partition_cols + [chunk_col], "__k")
-    part_keys = chunk_keys[: 2 * len(partition_cols)]
-    # The partition columns travel only as their stand-ins and are rebuilt at
-    # the end, so both uses of the shuffled rows below read the same columns
-    # and Spark reuses one shuffle for them.
-    types = {c: df.schema[c].dataType for c in partition_cols}
-    keyed = keyed.drop(*partition_cols)
-    chunk_order = chunk_keys[2 * len(partition_cols):]
-    w = Window.partitionBy(*chunk_keys).orderBy(*order)
-    numbered = keyed.withColumn("__pos", F.row_number().over(w)).withColumn(
-        "__size", F.count(F.lit(1)).over(Window.partitionBy(*chunk_keys))
-    )
-    for k in range(1, n + 1):
-        numbered = numbered.withColumn(f"__lag{k}", F.lag(value_col, k).over(w))
-
-    tails = (
-        numbered.where(F.col("__pos") > F.col("__size") - n)
-        .groupBy(*chunk_keys)
-        .agg(F.array_sort(F.collect_list(F.struct("__pos", value_col))).alias("__tail"))
-        .withColumn("__tail", F.transform("__tail", lambda s: s[value_col]))
-    )
-    # chunk_order is (value, is_null); NULL chunks sort first.
-    chunk_w = Window.partitionBy(*part_keys).orderBy(
-        F.col(chunk_order[1]).desc(), F.col(chunk_order[0]).asc()
-    )
-    carried = tails.select(
-        *chunk_keys,
-        F.flatten(F.collect_list("__tail").over(chunk_w.rowsBetween(-n, -1))).alias("__carry"),
+    seen = n + 1
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("__copies"))
+    window = Window.partitionBy(*partition_cols).orderBy(*order)
+    first = repeated(counted, F.least(F.lit(seen), F.col("__copies"))).select(
+        *df.columns, *(F.lag(value_col, k).over(window).alias(f"{prefix}{k}") for k in range(1, seen))
     )
-    joined = numbered.join(carried, chunk_keys, "inner")
-    carry_size = F.size("__carry")
-    out = joined
-    for k in range(1, n + 1):
-        index = carry_size - (F.lit(k + 1) - F.col("__pos"))
-        from_carry = F.when(index >= 0, F.get(F.col("__carry"), index))
-        out = out.withColumn(
-            f"{prefix}{k}",
-            F.when(F.col("__pos") > k, F.col(f"__lag{k}")).otherwise(from_carry),
-        )
-    for i, c in enumerate(partition_cols):
-        value, is_null = part_keys[2 * i], part_keys[2 * i + 1]
-        out = out.withColumn(c, F.when(~F.col(is_null), F.col(value)).cast(types[c]))
-    return out.select(*df.columns, *[f"{prefix}{k}" for k in range(1, n + 1)])
+    rest = repeated(counted, F.col("__copies") - seen)
+    return first.union(rest.select(*df.columns, *(F.col(value_col).alias(f"{prefix}{k}") for k in range(1, seen))))
 
 
 def mean_of_present(values: list[Column], scale: int = 2) -> Column:

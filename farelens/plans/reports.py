@@ -193,8 +193,8 @@ def fare_increases(it: DataFrame, increases_only: bool = True, ordered: bool = T
     date, fare, route, flight date and first departure, NULLs first.  The
     change is NULL on the first observation or next to a NULL fare and such
     rows are left out; ``increases_only`` keeps rises only.  Largest first.
-    The history is windowed per itinerary and search day, so one hot
-    itinerary does not land in a single task.
+    Repeated observations are counted before anything is ordered, so the
+    history of a hot itinerary is as long as its distinct fares.
     """
     rows = it.select(
         "legId",
@@ -206,7 +206,7 @@ def fare_increases(it: DataFrame, increases_only: bool = True, ordered: bool = T
         first_item("segmentsDepartureTimeRaw").alias("flightDateRaw"),
     )
     order = [F.col(c).asc_nulls_first() for c in HISTORY_ORDER]
-    with_prev = previous_values(rows, ["legId"], order, "searchDate", "totalFare", 1, "__prev")
+    with_prev = previous_values(rows, ["legId"], order, "totalFare", 1, "__prev")
     changes = with_prev.withColumn(
         "priceDiff", (F.col("totalFare") - F.col("__prev1")).cast(MONEY)
     ).drop("__prev1")
@@ -226,7 +226,7 @@ def overpayment_rows(it: DataFrame, preceding: int = 3, include_current: bool =
     """
     rows = it.select("legId", "searchDate", "totalFare")
     order = [F.col("searchDate").asc_nulls_first(), F.col("totalFare").asc_nulls_first()]
-    with_prev = previous_values(rows, ["legId"], order, "searchDate", "totalFare", preceding, "__p")
+    with_prev = previous_values(rows, ["legId"], order, "totalFare", preceding, "__p")
     window = [F.col(f"__p{k}") for k in range(1, preceding + 1)]
     if include_current:
         window = [F.col("totalFare")] + window

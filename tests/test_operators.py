@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from farelens.operators import number_in_shuffled_order, previous_values, top_fraction
+from farelens.operators import number_in_shuffled_order, previous_values, top_fraction, top_ranked
+from farelens.operators import keys, sets
 
 
 def _history_rows(n: int = 400, seed: int = 3):
@@ -26,7 +28,7 @@ def _history_rows(n: int = 400, seed: int = 3):
 def test_previous_values_equals_lag(spark):
     df = spark.createDataFrame(_history_rows(), "leg string, day date, fare int, id int")
     order = [F.col("day").asc_nulls_first(), F.col("fare").asc_nulls_first(), F.col("id")]
-    got = previous_values(df, ["leg"], order, "day", "fare", 3, "p")
+    got = previous_values(df, ["leg"], order, "fare", 3, "p")
     w = Window.partitionBy("leg").orderBy(*order)
     want = df.select("*", *[F.lag("fare", k).over(w).alias(f"p{k}") for k in (1, 2, 3)])
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(
@@ -60,16 +62,46 @@ def test_shuffled_keys_do_not_depend_on_partitioning(spark):
     assert [r.g for r in by_key] == sorted(r.g for r in by_key)
 
 
-def test_previous_values_ranged_plan_splits_hot_groups(spark):
+def test_previous_values_of_repeated_rows(spark):
     rows = _history_rows(300, seed=5)
-    # A hot group of identical rows, and one with a single day, to force splitting inside a key.
+    # A hot group of identical rows, and one with a single day.
     rows += [("hot", dt.date(2022, 4, 2), 120, -1)] * 40
     rows += [("day", dt.date(2022, 4, 3), v, 1000 + i) for i, v in enumerate([5, None, 7, 7, 9] * 8)]
     df = spark.createDataFrame(rows, "leg string, day date, fare int, id int").repartition(5)
     order = [F.col("day").asc_nulls_first(), F.col("fare").asc_nulls_first(), F.col("id")]
-    got = previous_values(df, ["leg"], order, "day", "fare", 3, "p", max_chunk_rows=0)
+    got = previous_values(df, ["leg"], order, "fare", 3, "p")
     w = Window.partitionBy("leg").orderBy(*order)
     want = df.select("*", *[F.lag("fare", k).over(w).alias(f"p{k}") for k in (1, 2, 3)])
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(
         map(tuple, want.collect()), key=repr
     )
+
+
+@pytest.mark.parametrize("k", [1, 3, 4, 7, 8, 9, 11, 5000])
+def test_top_ranked_equals_rank(spark, k):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate([9, 9, 9, 7, 5, 5, 5, 4, None, None])], "id int, v int")
+    want = df.withColumn("rank", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last()))).where(F.col("rank") <= k)
+    assert sorted(map(str, top_ranked(df, "v", k).collect())) == sorted(map(str, want.collect()))
+
+
+def test_top_ranked_sends_no_rows_to_one_task(spark):
+    df = spark.range(5000).select((F.col("id") % 10).alias("v"), "id").repartition(4)
+    found = top_ranked(df, "v", 2000)
+    assert found.count() == 2000 and "SinglePartition" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_one_large_group_is_numbered_by_many_tasks(spark, monkeypatch):
+    """One group with one row that is repeated a thousand times."""
+    monkeypatch.setattr(keys, "COPIES_TOGETHER", 16)
+    monkeypatch.setattr(sets, "_TOGETHER", 5)
+    df = spark.range(3000).select(F.lit(1).alias("g"), F.greatest(F.col("id"), F.lit(1000)).alias("v"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = number_in_shuffled_order(df, "g")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    rows = numbered.collect()
+    assert sorted(x.key for x in rows) == list(range(3000))
+    assert sorted(x.v for x in rows) == sorted(x.v for x in df.collect())
+    copies = sorted(x.key for x in rows if x.v == 1000)
+    assert copies == list(range(copies[0], copies[0] + 1001))

@@ -77,10 +77,12 @@ def test_report_matches_sql(spark, data_dir, name, folder):
 @pytest.mark.parametrize(
     "name", ["fare_increases", "fare_changes_all", "overpayment_rows", "overpayment_vs_prior_searches"]
 )
-def test_history_reports_on_the_ranged_plan(spark, data_dir, name, monkeypatch):
-    from farelens.operators import windows
-
-    monkeypatch.setattr(windows, "MAX_CHUNK_ROWS", 0)
+def test_history_reports_with_many_copies(spark, data_dir, name, tmp_path):
+    """Every observation seven times, more often than the reports look back."""
     job, query = CASES[name]
-    tables = os.path.join(data_dir, "odd")
-    assert_same(job(spark, tables), tables, query)
+    source = spark.read.parquet(os.path.join(data_dir, "sf0.001", "itinerary_rows.parquet"))
+    copies = source.crossJoin(spark.range(7)).drop("id").coalesce(1)
+    copies.write.parquet(str(tmp_path / "copies"))
+    (part,) = (tmp_path / "copies").glob("*.parquet")
+    part.rename(tmp_path / "itinerary_rows.parquet")
+    assert_same(job(spark, str(tmp_path)), str(tmp_path), query)
