@@ -18,13 +18,16 @@ from farelens.plans import fares as fare_plans
 from farelens.plans import itineraries as itin
 from farelens.plans import messages as message_plans
 from farelens.plans import reports
-from farelens.sources.sinks import publish_messages, publish_result, write_csv_table, write_table
+from farelens.sources.sinks import publish_messages, publish_result, published_documents, write_csv_table, write_table
 from farelens.sources.streams import read_csv_stream, read_table_as_stream
 from farelens.schemas import MESSAGE_SCHEMA, RAW_ITINERARY_SCHEMA, SCRAPED_FARE_COLUMNS
 from farelens.sources.tables import (
     balanced,
+    file_version,
+    path_exists,
     read_airport_coords,
     read_exact_csv,
+    read_fare_log,
     read_fare_messages,
     read_itinerary_rows,
     read_scraped_fares,
@@ -33,7 +36,7 @@ from farelens.sources.tables import (
 from farelens.streaming import jobs as stream_jobs
 from farelens.streaming import live
 from farelens.streaming.alerts import low_fare_alerts, lowest_fares
-from farelens.streaming.lateness import late_messages
+from farelens.streaming.lateness import late_messages, live_route_counts, repaired, route_count_repairs
 from farelens.streaming.sinks import read_written, write_file_stream
 
 
@@ -58,14 +61,14 @@ def _coords(spark: SparkSession, folder: str) -> DataFrame:
     return itin.airport_coordinates(read_airport_coords(spark, table_path(folder, "airport_coords")))
 
 
-def _written_itineraries(spark: SparkSession, folder: str, require_both: bool) -> DataFrame:
+def _written_itineraries(spark: SparkSession, folder: str, require_both: bool, path: str | None = None) -> DataFrame:
     """Write the typed itinerary table and read it back.
 
     ``farelens.itineraries.path`` names the table, which must not exist yet;
     without it each run writes to a folder of its own.
     """
     typed = _itineraries(spark, folder, require_both=require_both)
-    path = spark.conf.get("farelens.itineraries.path", None) or new_run_dir(spark, "itineraries") + "/typed"
+    path = path or spark.conf.get("farelens.itineraries.path", None) or new_run_dir(spark, "itineraries") + "/typed"
     write_table(typed, path, mode="error")
     return spark.read.parquet(path)
 
@@ -80,6 +83,11 @@ def normalize_itineraries_strict(spark: SparkSession, folder: str) -> DataFrame:
     return _written_itineraries(spark, folder, require_both=True)
 
 
+def missed_connections(spark: SparkSession, folder: str) -> DataFrame:
+    """When the next flight leaves if a traveller misses a booked connection, for every connection on sale."""
+    return itin.missed_connections(_itineraries(spark, folder))
+
+
 def import_itinerary_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Add itinerary files newly delivered below ``<folder>/itinerary_csv`` to the typed table; returns all of it.
 
@@ -300,28 +308,45 @@ BATCH_REPORTS = {
 }
 
 
+def _batch_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """All eleven reports over one typed table, which is written once, so the text is parsed a single time."""
+    it = _written_itineraries(spark, folder, require_both=False, path=new_run_dir(spark, "itineraries") + "/typed")
+    coords = _coords(spark, folder)
+    return {name: build(it, coords) for name, build in BATCH_REPORTS.items()}
+
+
 def run_batch_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Normalise the itineraries once, then publish all eleven reports.
 
-    The typed table is written once (Parquet, failing if it exists) and every
-    report reads it back, so the text is parsed a single time.  Each report is
-    published under its name, replacing earlier output, and counted from what
-    was published; a report with no rows is still published.
+    Each report is published under its name, replacing earlier output, and
+    counted from what was published; a report with no rows is still published.
     """
-    apply_job_settings(spark)
-    raw = read_itinerary_rows(spark, table_path(folder, "itinerary_rows"))
-    typed_path = new_run_dir(spark, "itineraries") + "/typed"
-    write_table(itin.normalize_itineraries(raw), typed_path, mode="error")
-    it = spark.read.parquet(typed_path)
-    coords = _coords(spark, folder)
     base = results_dir(spark)
     counts = []
-    for name, build in BATCH_REPORTS.items():
-        publish_result(build(it, coords), name, "parquet", base)
+    for name, report in _batch_reports(spark, folder).items():
+        publish_result(report, name, "parquet", base)
         counts.append((name, spark.read.parquet(f"{base}/{name}").count()))
     return spark.createDataFrame(counts, "report string, rows bigint")
 
 
+def publish_report_collections(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every batch report as a collection of documents; returns all documents as the store holds them.
+
+    Settings that start with ``farelens.reports.`` name the store: ``format``,
+    ``path`` for file formats, and the format's own options.  Without any it is
+    a folder of JSON files among the published results.
+    """
+    store = settings_under(spark, "farelens.reports.")
+    fmt = store.pop("format", "json")
+    path = store.pop("path", f"{results_dir(spark)}/collections" if fmt == "json" else None)
+    found = None
+    for name, report in _batch_reports(spark, folder).items():
+        publish_result(report, name, fmt, path, store)
+        documents = published_documents(spark, name, fmt, path, store).select(F.lit(name).alias("report"), "document")
+        found = documents if found is None else found.union(documents)
+    return found
+
+
 # --- scraped fares -----------------------------------------------------------
 
 
@@ -501,6 +526,29 @@ def new_low_fare_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return live.finish(live.start_appending(spark, folder, "new_low_fare_alerts", alerts))
 
 
+def live_price_board(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream: a board of the latest and the previous price per route, airline and lead time."""
+    return live.finish(live.start_board(spark, folder)).drop("previous_timestamp")
+
+
 def late_message_report(spark: SparkSession, folder: str) -> DataFrame:
     """Messages the route-count windows would drop as late, replaying the log in order."""
     return late_messages(_messages(spark, folder))
+
+
+def repair_live_route_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Correct the published live route counts for late messages; returns the corrected windows and routes.
+
+    The counts are published beside the job's other lasting outputs, at first
+    as the live job left them.  Repairs hold whole counts, so running this
+    again changes nothing.
+    """
+    apply_job_settings(spark)
+    source = table_path(folder, "fare_log")
+    messages = read_fare_log(spark, source)
+    repairs = save_and_reload(route_count_repairs(messages), "repairs")
+    store = stream_dir(spark, "repaired_route_counts", f"{source}|{file_version(spark, source)}")
+    published = f"{store}/route_counts"
+    counts = spark.read.parquet(published) if path_exists(spark, published) else live_route_counts(messages)
+    publish_result(save_and_reload(repaired(counts, repairs), "repaired"), "route_counts", "parquet", store)
+    return repairs

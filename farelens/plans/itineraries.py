@@ -7,7 +7,7 @@ report does not read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.functions.durations import duration_minutes
@@ -141,6 +141,40 @@ def itinerary_segments(it: DataFrame) -> DataFrame:
     )
 
 
+def missed_connections(it: DataFrame) -> DataFrame:
+    """When the next flight to the same airport leaves, for every connection on sale.
+
+    One row per distinct connection.  ``next_departure`` is the first departure
+    after the booked one among all observed segments between the two airports,
+    NULL when there is none; ``extra_wait_minutes`` is the time until then.
+
+    Consecutive segments are read from one observation's lists, without a join.
+    The next departure comes from each airport pair's distinct departure
+    times, so a busy pair has a row per time, however often it is observed.
+    """
+    segments = itinerary_segments(it).select("departure_airport", "arrival_airport", "departure_time")
+    flown = segments.where("departure_airport is not null and arrival_airport is not null and departure_time is not null")
+    onward = Window.partitionBy("departure_airport", "arrival_airport").orderBy("departure_time")
+    times = flown.distinct().select(
+        F.col("departure_airport").alias("airport"), F.col("arrival_airport").alias("next_airport"), "departure_time",
+        F.lead("departure_time").over(onward).alias("next_departure"),
+    )
+    changes = F.sequence(F.lit(1), F.size("segmentsDepartureTimeRaw") - 1)
+    second = it.select("*", F.explode(F.when(F.size("segmentsDepartureTimeRaw") > 1, changes)).alias("n"))
+    connections = second.select(
+        "legId",
+        F.get("segmentsArrivalAirportCode", F.col("n") - 1).alias("airport"),
+        F.get("segmentsArrivalAirportCode", F.col("n")).alias("next_airport"),
+        F.get("segmentsArrivalTimeRaw", F.col("n") - 1).alias("arrival_time"),
+        F.get("segmentsDepartureTimeRaw", F.col("n")).alias("departure_time"),
+        F.get("segmentsDepartureAirportCode", F.col("n")).alias("leaves_from"),
+    ).where("airport = leaves_from and arrival_time is not null")
+    wait = F.floor((F.unix_micros("next_departure") - F.unix_micros("departure_time")) / 60_000_000)
+    return connections.drop("leaves_from").distinct().join(times, ["airport", "next_airport", "departure_time"]).select(
+        "legId", "airport", "next_airport", "arrival_time", "departure_time", "next_departure", wait.alias("extra_wait_minutes")
+    )
+
+
 def airport_coordinates(raw: DataFrame) -> DataFrame:
     """Airport coordinate dimension: code as given, lat and long as doubles (NULL if not a number)."""
     return raw.select(

@@ -67,3 +67,22 @@ SELECT searchDate, a AS startingAirport, b AS destinationAirport, flightDate, re
        returnFare, fare + returnFare AS roundTripFare
 FROM trips WHERE place = 1
 """
+
+MISSED_CONNECTIONS_SQL = f"""
+{_IT}, observed AS (SELECT *, row_number() OVER () AS observation FROM it), segments AS (
+    SELECT observation, legId, i, segmentsDepartureAirportCode[i] AS a, segmentsArrivalAirportCode[i] AS b,
+           segmentsDepartureTimeRaw[i] AS leaves, segmentsArrivalTimeRaw[i] AS arrives
+    FROM (SELECT *, unnest(generate_series(1, 40)) AS i FROM observed) o
+), connections AS (
+    SELECT DISTINCT x.legId, y.a, y.b, x.arrives, y.leaves
+    FROM segments x JOIN segments y ON x.observation = y.observation AND y.i = x.i + 1 AND x.b = y.a
+    WHERE x.arrives IS NOT NULL AND y.leaves IS NOT NULL AND y.b IS NOT NULL
+), flights AS (SELECT DISTINCT a, b, leaves FROM segments)
+SELECT *, (epoch_us(next_departure) - epoch_us(departure_time)) // 60000000 AS extra_wait_minutes
+FROM (
+    SELECT legId, c.a AS airport, c.b AS next_airport, arrives AS arrival_time, c.leaves AS departure_time,
+           min(f.leaves) AS next_departure
+    FROM connections c LEFT JOIN flights f ON c.a = f.a AND c.b = f.b AND f.leaves > c.leaves
+    GROUP BY ALL
+) found
+"""

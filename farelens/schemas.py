@@ -109,6 +109,9 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
+# Messages of several partitions with the place of each in the order of reading.
+FARE_LOG_SCHEMA = T.StructType([T.StructField("received", T.LongType(), True), *MESSAGE_SCHEMA.fields])
+
 AIRPORT_COORDS_RAW_SCHEMA = T.StructType(
     [
         T.StructField("code", T.StringType(), True),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.sources.tables import EXACT_CSV
@@ -64,7 +64,7 @@ def publish_result(df: DataFrame, name: str, fmt: str = "parquet", base_path: st
     connector format (for example a document database) the options name the
     target, and ``name`` is passed as its ``collection`` unless one is given.
     """
-    opts = dict(options or {})
+    opts = JSON_TIMES | (options or {})
     writer = df.write.format(fmt).mode("overwrite")
     if base_path is not None:
         writer.options(**opts).save(f"{base_path.rstrip('/')}/{name}")
@@ -73,6 +73,16 @@ def publish_result(df: DataFrame, name: str, fmt: str = "parquet", base_path: st
         writer.options(**opts).save()
 
 
+def published_documents(spark: SparkSession, name: str, fmt: str = "json", base_path: str | None = None,
+                        options: dict[str, str] | None = None) -> DataFrame:
+    """Read a published collection back: one JSON object per ``document``."""
+    if fmt == "json" and base_path is not None:
+        return spark.read.text(f"{base_path.rstrip('/')}/{name}").withColumnRenamed("value", "document")
+    reader = spark.read.format(fmt).options(**options or {})
+    rows = reader.load(f"{base_path.rstrip('/')}/{name}") if base_path is not None else reader.option("collection", name).load()
+    return rows.select(F.to_json(F.struct("*"), JSON_TIMES).alias("document"))
+
+
 def publish_messages(messages: DataFrame, fmt: str = "kafka", topic: str | None = None,
                      path: str | None = None, options: dict[str, str] | None = None) -> None:
     """Bulk-write keyed messages (``key``, ``value`` binary) to a topic or a folder.

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from farelens.schemas import (
     AIRPORT_COORDS_RAW_SCHEMA,
+    FARE_LOG_SCHEMA,
     MESSAGE_SCHEMA,
     RAW_FARE_SCHEMA,
     RAW_ITINERARY_SCHEMA,
@@ -103,6 +104,11 @@ def read_fare_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
+def read_fare_log(spark: SparkSession, path: str) -> DataFrame:
+    """A log of fare messages from several partitions; ``received`` gives the order in which they were read."""
+    return spark.read.schema(FARE_LOG_SCHEMA).parquet(path)
+
+
 def read_airport_coords(spark: SparkSession, path: str) -> DataFrame:
     """Airport coordinates as text: code, lat, long."""
     return spark.read.schema(AIRPORT_COORDS_RAW_SCHEMA).parquet(path)
@@ -140,3 +146,9 @@ def file_version(spark: SparkSession, path: str) -> str:
         return ""
     status = files.getFileStatus(hpath)
     return f"{status.getLen()}-{status.getModificationTime()}" if status.isFile() else ""
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself in this run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -25,10 +25,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelens.config import apply_job_settings, settings_under, stream_dir
 from farelens.plans.messages import decode_fare_messages
-from farelens.sources.streams import read_message_stream
+from farelens.schemas import FARE_LOG_SCHEMA
+from farelens.sources.streams import read_message_stream, read_table_as_stream
 from farelens.sources.tables import file_version, table_path
 from farelens.streaming import jobs
-from farelens.streaming.sinks import fan_out_stream, latest_top_k, read_written, running_top_k, write_file_stream
+from farelens.streaming.board import price_board
+from farelens.streaming.sinks import fan_out_stream, latest_table, read_written, running_table, running_top_k, write_file_stream
 from farelens.streaming.windows import RECEIPT_TIME
 
 log = logging.getLogger(__name__)
@@ -103,7 +105,7 @@ def start_shortest(spark: SparkSession, folder: str) -> Running:
     columns = [*jobs.SHORTEST_ORDER[1:], "min_flight_duration"]
 
     def output() -> DataFrame:
-        best = latest_top_k(spark, to.path)
+        best = latest_table(spark, to.path)
         if best is None:
             return spark.createDataFrame([], jobs.shortest_flights(spark.createDataFrame([], fares.schema)).select(*columns).schema)
         return best.select(*columns)
@@ -111,6 +113,21 @@ def start_shortest(spark: SparkSession, folder: str) -> Running:
     return Running(query, output)
 
 
+def start_board(spark: SparkSession, folder: str) -> Running:
+    """Start the board of current prices over the folder's log of several partitions."""
+    apply_job_settings(spark)
+    source = table_path(folder, "fare_log")
+    offers = decode_fare_messages(read_table_as_stream(spark, source, FARE_LOG_SCHEMA))
+    to = target_of(spark, "live_price_board", source)
+    query = running_table(offers, price_board, to.path, to.checkpoint, available_now=catches_up(spark))
+
+    def output() -> DataFrame:
+        board = latest_table(spark, to.path)
+        return price_board(spark.createDataFrame([], offers.schema)) if board is None else board
+
+    return Running(query, output)
+
+
 LIVE_JOBS: dict[str, Callable[[SparkSession, str], Running]] = {
     "archive_fares": start_archive,
     "route_counts": lambda spark, folder: start_windowed(spark, folder, "route_counts", jobs.route_counts),

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farelens.config import save_and_reload
 from farelens.sources.sinks import JSON_TIMES
-from farelens.sources.tables import path_exists
+from farelens.sources.tables import path_exists, remove_folder
 
 
 def write_file_stream(sdf: DataFrame, path: str, checkpoint: str, fmt: str = "json", mode: str = "append",
@@ -78,37 +79,51 @@ def read_written(spark: SparkSession, path: str, schema, fmt: str = "json",
     return spark.read.schema(schema).format(fmt).options(**options or {}).load(path).select(*names)
 
 
-def running_top_k(sdf: DataFrame, top_k: Callable[[DataFrame], DataFrame], path: str,
-                  checkpoint: str, available_now: bool = False, console: bool = True) -> StreamingQuery:
-    """Keep the best k rows seen so far, writing the whole current top k after every trigger.
+def running_table(sdf: DataFrame, merge: Callable[[DataFrame, DataFrame | None], DataFrame], path: str,
+                  checkpoint: str, available_now: bool = False, console: bool = False) -> StreamingQuery:
+    """Keep a table up to date while a stream runs, storing all of it after every trigger.
 
-    ``top_k`` maps a batch frame to its best k rows under a total order.
-    Each micro-batch's candidates are merged with the previous snapshot and
-    the result is stored as snapshot ``batch_id=<n>`` under ``path``.  The
-    state is those k rows, not every row ever seen, and a replayed batch
-    rewrites the same snapshot, so restarts neither lose nor duplicate.
+    ``merge`` makes the new table from a micro-batch and the table before it
+    (None at first).  The table of batch ``n`` is ``<path>/batch_id=<n>``, so a
+    batch replayed after a restart starts from the same table and writes the
+    same one again.  Tables that this run has written and replaced twice are
+    removed; older ones stay.
     """
+    written: list[str] = []
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         spark: SparkSession = batch.sparkSession
-        candidates = batch
-        if batch_id > 0:  # a batch starts only after the one before it is done
-            previous = spark.read.parquet(f"{path}/batch_id={batch_id - 1}")
-            candidates = batch.unionByName(previous.select(*batch.columns))
-        candidates.persist()
-        try:
-            top_k(candidates).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-        finally:
-            candidates.unpersist()
+        # a batch starts only after the one before it is done
+        before = spark.read.parquet(f"{path}/batch_id={batch_id - 1}") if batch_id > 0 else None
+        merge(batch, before).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
         if console:
             spark.read.parquet(f"{path}/batch_id={batch_id}").show(truncate=False)
+        written.append(f"{path}/batch_id={batch_id}")
+        while len(written) > 2:
+            remove_folder(spark, written.pop(0))
 
-    writer = sdf.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = sdf.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def running_top_k(sdf: DataFrame, top_k: Callable[[DataFrame], DataFrame], path: str,
+                  checkpoint: str, available_now: bool = False, console: bool = True) -> StreamingQuery:
+    """Keep the best k rows seen so far, storing the whole current top k after every trigger.
+
+    ``top_k`` maps a batch frame to its best k rows under a total order.  The
+    state is those k rows, not every row ever seen.
+    """
+
+    def merge(batch: DataFrame, before: DataFrame | None) -> DataFrame:
+        # stored first, as finding the best rows reads the batch twice
+        rows = save_and_reload(batch, "batch")
+        return top_k(rows if before is None else rows.unionByName(before.select(*batch.columns)))
+
+    return running_table(sdf, merge, path, checkpoint, available_now, console)
+
+
 def _snapshot_ids(spark: SparkSession, path: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -125,11 +140,9 @@ def _snapshot_ids(spark: SparkSession, path: str) -> list[int]:
     return ids
 
 
-def latest_top_k(spark: SparkSession, path: str) -> DataFrame | None:
-    """The most recent complete snapshot written by :func:`running_top_k`."""
+def latest_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The most recent complete snapshot written by :func:`running_table`."""
     ids = _snapshot_ids(spark, path)
     if not ids:
         return None
-    return spark.read.parquet(f"{path}/batch_id={max(ids)}").select(
-        [F.col(c) for c in spark.read.parquet(f"{path}/batch_id={max(ids)}").columns]
-    )
+    return spark.read.parquet(f"{path}/batch_id={max(ids)}")

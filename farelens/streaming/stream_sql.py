@@ -133,3 +133,34 @@ RUN_STREAM_JOBS_SQL = "\nUNION ALL\n".join(
         "shortest_flights": SHORTEST_FLIGHTS_SQL,
     }.items()
 )
+
+_LOGGED_OFFERS = DECODED_RECORDS_SQL.replace("FROM fare_messages", "FROM fare_log").replace("SELECT topic", "SELECT received, topic")
+
+LIVE_PRICE_BOARD_SQL = f"""
+WITH prices AS (
+    SELECT departure_code, arrival_code, airline, departure_date_distance, timestamp_received, min(price) AS price
+    FROM ({_LOGGED_OFFERS}) m
+    WHERE departure_code IS NOT NULL AND arrival_code IS NOT NULL AND departure_date_distance IS NOT NULL AND price IS NOT NULL
+    GROUP BY ALL
+), ordered AS (
+    SELECT *, lag(price) OVER w AS previous_price, lead(price) OVER w AS next_price
+    FROM prices
+    WINDOW w AS (PARTITION BY departure_code, arrival_code, airline, departure_date_distance ORDER BY timestamp_received)
+)
+SELECT departure_code, arrival_code, airline, departure_date_distance, timestamp_received, price, previous_price
+FROM ordered WHERE next_price IS NULL"""
+
+_REPLAYED = f"""
+SELECT *, epoch_us(max(timestamp_received) OVER (ORDER BY received ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - {_US} AS watermark
+FROM ({_LOGGED_OFFERS}) m"""
+
+REPAIR_LIVE_ROUTE_COUNTS_SQL = f"""
+SELECT {_bounds()}, departure_code, arrival_code,
+       count(departure_code) FILTER (watermark IS NULL OR w_end > watermark) AS live_count, count(departure_code) AS "count"
+FROM (
+    SELECT d.*, w_start, w_start + {30 * _US} AS w_end FROM (
+        SELECT *, (epoch_us(timestamp_received) // {5 * _US} - k) * {5 * _US} AS w_start FROM ({_REPLAYED}) x, range(0, 6) r(k)
+    ) d
+) w
+GROUP BY w_start, w_end, departure_code, arrival_code
+HAVING count(*) FILTER (w_end <= watermark) > 0"""

@@ -7,7 +7,7 @@ import decimal
 import math
 import os
 
-TABLES = ["itinerary_rows", "airport_coords", "scraped_fares", "fare_messages"]
+TABLES = ["itinerary_rows", "airport_coords", "scraped_fares", "fare_messages", "fare_log"]
 
 
 def _norm(v):

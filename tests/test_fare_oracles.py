@@ -48,6 +48,8 @@ CASES = {
     ),
     "shortest_flights": (jobs.shortest_flights, stream_sql.SHORTEST_FLIGHTS_SQL),
     "new_low_fare_alerts": (jobs.new_low_fare_alerts, stream_sql.NEW_LOW_FARE_ALERTS_SQL),
+    "live_price_board": (jobs.live_price_board, stream_sql.LIVE_PRICE_BOARD_SQL),
+    "repair_live_route_counts": (jobs.repair_live_route_counts, stream_sql.REPAIR_LIVE_ROUTE_COUNTS_SQL),
     "run_stream_jobs": (jobs.run_stream_jobs, stream_sql.RUN_STREAM_JOBS_SQL),
 }
 

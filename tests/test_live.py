@@ -113,3 +113,46 @@ def test_archiving_a_topic_twice_changes_nothing(spark, small_tables, tmp_path):
     topic = table_path(small_tables, "fare_messages")
     once = jobs.archive_topic(spark, topic, str(tmp_path)).count()
     assert jobs.archive_topic(spark, topic, str(tmp_path)).count() == once == spark.read.parquet(topic).count()
+
+
+def _publish(spark, folder, rows, name):
+    rows.write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def test_the_board_is_the_same_however_offers_arrive(spark, small_tables, tmp_path):
+    """Three parts in reverse, one of them twice, against all offers at once."""
+    whole = spark.read.parquet(table_path(small_tables, "fare_log"))
+    parts = [whole.where(F.col("received") % 3 == k) for k in (2, 1, 0, 1)]
+    for part in parts:
+        part.write.mode("append").parquet(table_path(str(tmp_path), "fare_log"))
+        board = jobs.live_price_board(spark, str(tmp_path))
+    assert normalize_rows(board.collect()) == normalize_rows(jobs.live_price_board(spark, small_tables).collect())
+
+
+def test_repaired_counts_are_the_full_ones(spark, small_tables, tmp_path):
+    """What the live job published, with the repairs put in, is what all records at once give."""
+    from farelens.plans.messages import decode_fare_messages
+    from farelens.sources.tables import read_fare_log
+    from farelens.streaming.jobs import route_counts
+    from farelens.streaming.lateness import live_route_counts, repaired, route_count_repairs
+
+    log = read_fare_log(spark, table_path(small_tables, "fare_log"))
+    repairs, live = route_count_repairs(log), live_route_counts(log)
+    newest = log.agg(F.max("timestamp") - F.expr("INTERVAL 1 SECOND")).first()[0]
+    full = route_counts(decode_fare_messages(log)).where(F.col("window_end") <= F.lit(newest))
+    once = repaired(live, repairs)
+    wanted = normalize_rows(full.collect())
+    assert repairs.count() > 0 and normalize_rows(live.collect()) != wanted
+    assert normalize_rows(once.collect()) == wanted
+    assert normalize_rows(repaired(once, repairs).collect()) == wanted
+
+
+def test_report_collections_hold_the_latest_reports_only(spark, data_dir, tmp_path, setting):
+    setting("farelens.reports.path", str(tmp_path / "store"))
+    jobs.publish_report_collections(spark, os.path.join(data_dir, "odd"))
+    tables = os.path.join(data_dir, "sf0.001")
+    found = jobs.publish_report_collections(spark, tables)
+    for name in jobs.BATCH_REPORTS:
+        report = getattr(jobs, name)(spark, tables)
+        documents = found.where(F.col("report") == name).select(F.from_json("document", report.schema).alias("x")).select("x.*")
+        assert normalize_rows(documents.collect()) == normalize_rows(report.collect()), name

@@ -62,6 +62,7 @@ CASES = {
     "self_transfer_fares": (jobs.self_transfer_fares, trip_sql.SELF_TRANSFER_FARES_SQL),
     "buy_or_wait": (jobs.buy_or_wait, trip_sql.BUY_OR_WAIT_SQL),
     "round_trip_fares": (jobs.round_trip_fares, trip_sql.ROUND_TRIP_FARES_SQL),
+    "missed_connections": (jobs.missed_connections, trip_sql.MISSED_CONNECTIONS_SQL),
     "fare_change_summary": (jobs.fare_change_summary, sql.FARE_CHANGE_SUMMARY_SQL),
 }
 

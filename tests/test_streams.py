@@ -13,7 +13,7 @@ from farelens.schemas import MESSAGE_SCHEMA
 from farelens.plans.messages import decode_fare_messages
 from farelens.sources.streams import read_message_stream, read_table_as_stream
 from farelens.streaming import jobs as stream_jobs
-from farelens.streaming.sinks import latest_top_k, running_top_k, write_file_stream
+from farelens.streaming.sinks import latest_table, running_top_k, write_file_stream
 from farelens.streaming.windows import bound_lateness, flatten_window, tumbling_aggregate
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -89,7 +89,7 @@ def test_running_top_five_across_restarts(spark):
     run()
     spark.createDataFrame(all_rows[25:], MESSAGE_SCHEMA).write.parquet(f"{src}/b")
     run()
-    got = latest_top_k(spark, f"{root}/top").orderBy("min_flight_duration", "price").collect()
+    got = latest_table(spark, f"{root}/top").orderBy("min_flight_duration", "price").collect()
     batch = decode_fare_messages(spark.createDataFrame(all_rows, MESSAGE_SCHEMA), with_receipt_time=False)
     want = stream_jobs.shortest_flights(batch, 5).orderBy("min_flight_duration", "price").collect()
     assert [tuple(r) for r in got] == [tuple(r) for r in want]
