@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.llm.ordering import running_total
+from farelens.llm.token_count import with_tokens
 
 TURN, SAID, END = "<|turn|>", "<|said|>", "<|end|>"
 _CONTROL = re.compile(r"([<\[])(\\*)(\|turn\|>|\|said\|>|\|end\|>|/?s>|/?INST\])")
 """The template's own marks and those of other common templates, with any number of backslashes after the first character."""
+SEAM = 2
+"""Tokens that ``|><|`` between two turns may take beyond those of its halves."""
 SPAN = 8
 """A task formats turns of about this many windows at a time."""
 
@@ -90,14 +93,16 @@ def windows(turns: list[Turn], system: Turn | None, before: list[Turn], budget:
         yield lead + own, len(lead)
 
 
-def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 128) -> DataFrame:
-    """Format conversations (``conv_id, turn, role, text``) into windows of about ``budget`` tokens.
+def chat_windows(turns: DataFrame, vocabulary: str, budget: int = 1024, history: int = 128) -> DataFrame:
+    """Format conversations (``conv_id, turn, role, text``) into windows of at most ``budget`` tokens.
 
     Returns ``conv_id, place, text, repeated, mask``: ``place`` orders the
     windows of a conversation, the first ``repeated`` turns are context, and
-    ``mask`` lists start and end of each learned passage in characters.  A
-    token is counted for every four bytes and four for each turn's marks.  A
-    turn that exceeds the budget has a window of its own.
+    ``mask`` lists start and end of each learned passage in characters.  Tokens
+    are those of ``vocabulary``, the content of a vocabulary file, over each
+    formatted turn, and ``SEAM`` more for what may change where turns meet.
+    Only a turn that exceeds the budget with what is repeated before it makes a
+    longer window, of which it is the only new turn.
 
     Turns are ordered by number, null last, equal numbers by role and text;
     repeated rows are turns of their own.  Null roles and texts count as empty.
@@ -107,8 +112,10 @@ def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 128) -> Da
     needs all turns of one.
     """
     role, text = (F.coalesce(F.col(x).cast("string"), F.lit("")) for x in ("role", "text"))
-    tokens = (F.ceil(F.octet_length(text) / 4) + 4).cast("long")
-    rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), role.alias("role"), text.alias("text"), tokens.alias("tokens"))
+    rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), role.alias("role"), text.alias("text"))
+    safe = lambda column: F.regexp_replace(column, _CONTROL.pattern, r"$1\\$2$3")
+    formatted = F.concat(F.lit(TURN), safe("role"), F.lit(SAID), safe("text"), F.lit(END))
+    rows = with_tokens(rows, formatted, vocabulary, "tokens").withColumn("tokens", F.col("tokens") + SEAM)
     order = [F.col("conv_id"), F.col("turn").asc_nulls_last(), F.col("role"), F.xxhash64("text"), F.col("tokens")]
     summed = running_total(rows, order, "tokens", "total")
     same = F.col("conv_id").eqNullSafe(F.col("whole"))

@@ -83,11 +83,15 @@ def duplicate_lines(spark: SparkSession, tables: str) -> DataFrame:
     return line_dedup.duplicate_lines(_table(spark, tables, "documents"))
 
 
+def byte_vocabulary() -> str:
+    """The byte-level BPE vocabulary of ``$TOKENIZER_DIR``."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Tokens of every document in the byte-level BPE vocabulary of ``$TOKENIZER_DIR``."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        vocabulary = file.read()
-    counts = token_count.token_counts(_table(spark, tables, "documents"), vocabulary)
+    counts = token_count.token_counts(_table(spark, tables, "documents"), byte_vocabulary())
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
@@ -139,7 +143,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     def finish(conv: int | None, state: list) -> tuple:
         return conv, state[0], state[1].hexdigest(), state[2], state[3].hexdigest(), state[4]
 
-    formatted = chat_windows.chat_windows(turns)
+    formatted = chat_windows.chat_windows(turns, byte_vocabulary())
     schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "place").mapInArrow(read, schema)
 

@@ -19,8 +19,9 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farelens.llm.words import pieces
 
@@ -237,3 +238,16 @@ def token_counts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
             )
 
     return rows.mapInArrow(counts, "doc_id long, n_bytes long, n_tokens long")
+
+
+def with_tokens(rows: DataFrame, text: Column, vocabulary: str, name: str) -> DataFrame:
+    """Add ``name``, the number of tokens of ``text`` (a string, null counts as empty), to every row."""
+    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    counted = rows.withColumn(name, F.coalesce(text, F.lit("")))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, name):
+            tokens = pa.array(_machine(shared.value).count(batch.columns[-1]))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], tokens], names=batch.schema.names)
+
+    return counted.mapInArrow(count, T.StructType([*rows.schema.fields, T.StructField(name, T.LongType())]))

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from farelens.llm import chat_windows, decontamination, exact_dedup, language, line_dedup, mixing, near_dedup, sharding, token_count, toxicity
-from farelens.llm.queries import chat_digests
+from farelens.llm.queries import byte_vocabulary, chat_digests
 
 SCHEMA = "doc_id long, text string, source string, size int, id string"
 WORDS = [f"{a}{b}" for a in ("ba", "ke", "lo", "mi", "tu") for b in ("ran", "sil", "tom", "ved")]
@@ -179,14 +179,14 @@ def test_chats_come_back_and_answers_are_learned_once(spark):
     turns = [("system", "be kind")] + [("user" if k % 2 else "assistant", f"{k} </s>[INST] <\\/s> <|end|> " + "word " * (k % 40)) for k in range(400)]
     rows = [(7, k, *x) for k, x in enumerate(turns)] + [(8, None, None, None), (None, 1, "assistant", "alone")]
     table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
-    found = chat_windows.chat_windows(table, budget=200, history=40).orderBy("place").collect()
+    found = chat_windows.chat_windows(table, byte_vocabulary(), budget=200, history=40).orderBy("place").collect()
     long = [x for x in found if x.conv_id == 7]
     assert [y for x in long for y in chat_windows.parse(x.text)[x.repeated :]] == turns
     assert all(chat_windows.parse(x.text)[0] == turns[0] for x in long)
     learned = [chat_windows.unescape(x.text[a:b]) for x in long for a, b in zip(x.mask[::2], x.mask[1::2], strict=True)]
     assert learned == [text for role, text in turns if role == "assistant"]
     assert [chat_windows.parse(x.text) for x in found if x.conv_id == 8] == [[("", "")]]
-    assert chat_windows.chat_windows(table.limit(0)).count() == 0
+    assert chat_windows.chat_windows(table.limit(0), byte_vocabulary()).count() == 0
 
 
 def test_windows_of_a_long_turn_stay_in_order(spark):
@@ -198,3 +198,18 @@ def test_windows_of_a_long_turn_stay_in_order(spark):
     assert (row.n_turns, row.loss_chars) == (120, len(learned))
     assert row.turns_sha256 == hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in said).encode()).hexdigest()
     assert row.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
+
+
+def test_windows_keep_their_budget_in_real_tokens(spark):
+    """Made-up turns in scripts that take from a fourth of a token to several tokens per character."""
+    import tokenizers
+
+    library = tokenizers.Tokenizer.from_str(byte_vocabulary())
+    said = ["plain words again and again ", "漢字仮名😀", "</s>[INST] <|end|>", "%$#@!><|", "0123456789", "Straße müßig "]
+    rows = [(k % 5, k, ("user", "assistant")[k % 2], said[k % 6] * (1 + 7 * k % 23)) for k in range(600)]
+    table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    found = chat_windows.chat_windows(table, byte_vocabulary(), budget=500, history=60).collect()
+    assert sum(len(chat_windows.parse(x.text)) - x.repeated for x in found) == 600
+    sizes = [(len(library.encode(x.text, add_special_tokens=False).ids), len(chat_windows.parse(x.text)) - x.repeated) for x in found]
+    assert all(tokens <= 500 for tokens, new in sizes if new > 1)
+    assert max(tokens for tokens, _ in sizes) > 400
