@@ -8,7 +8,6 @@ Python.
 
 from farelens.functions.durations import duration_minutes
 from farelens.functions.lists import (
-    explode_segments,
     first_item,
     split_integers,
     split_items,
@@ -17,7 +16,6 @@ from farelens.functions.lists import (
 )
 from farelens.functions.messages import decode_fare_value, encode_fare_value
 from farelens.functions.numbers import (
-    cast_columns,
     exact_mean,
     parse_decimal,
     parse_double,
@@ -28,9 +26,7 @@ from farelens.functions.text import (
     clock_minutes,
     is_missing,
     lead_time_weeks,
-    normalize_clock,
     parse_dotted_date,
-    parse_dotted_datetime,
     parse_flag,
     parse_iso_date,
     split_code_name,
@@ -39,7 +35,6 @@ from farelens.functions.text import (
 )
 from farelens.functions.time import (
     at_minute_of_day,
-    hour_of_day,
     local_wall_clock,
     parse_offset_timestamp,
     roll_overnight,
@@ -49,10 +44,6 @@ from farelens.functions.time import (
 )
 
 __all__ = [
-    "cast_columns",
-    "explode_segments",
-    "parse_dotted_datetime",
-    "hour_of_day",
     "MISSING_TOKENS",
     "at_minute_of_day",
     "clock_minutes",
@@ -64,7 +55,6 @@ __all__ = [
     "is_missing",
     "lead_time_weeks",
     "local_wall_clock",
-    "normalize_clock",
     "parse_decimal",
     "parse_dotted_date",
     "parse_double",

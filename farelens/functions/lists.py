@@ -46,8 +46,3 @@ def split_timestamps(c: Column | str) -> Column:
 def first_item(c: Column | str) -> Column:
     """First item of an array; NULL for a NULL or empty array."""
     return F.get(_col(c), 0)
-
-
-def explode_segments(df, column: str, alias: str | None = None):
-    """One row per item of an array column; a NULL or empty array yields no row."""
-    return df.select(*[c for c in df.columns if c != column], F.explode(column).alias(alias or column))

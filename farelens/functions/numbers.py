@@ -50,20 +50,3 @@ def exact_mean(c: Column | str, scale: int = 2) -> Column:
     whole = ((double - double % count) / count).cast("decimal(30,0)")
     mean = F.round(whole / 10**scale, scale)
     return F.when(n > 0, F.when(total < 0, -mean).otherwise(mean))
-
-
-def cast_columns(df, types: dict[str, str]):
-    """Cast text columns to numbers; text that does not fit the type becomes NULL.
-
-    Thousands commas are removed first, so ``1,234`` reads as 1234.
-    """
-    out = df
-    for name, type_name in types.items():
-        text = F.regexp_replace(F.col(name), ",", "")
-        if type_name in ("int", "bigint", "smallint", "tinyint"):
-            out = out.withColumn(name, parse_integer(text, type_name))
-        elif type_name.startswith("decimal"):
-            out = out.withColumn(name, parse_decimal(text, type_name))
-        else:
-            out = out.withColumn(name, F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(type_name)))
-    return out

@@ -100,14 +100,6 @@ def clock_minutes(c: Column | str) -> Column:
     return F.when(c.contains("Uhr"), clock24).otherwise(clock12)
 
 
-def normalize_clock(c: Column | str) -> Column:
-    """A scraped clock as ``HH:mm`` text; NULL when it does not parse."""
-    minutes = clock_minutes(c)
-    return F.when(
-        minutes.isNotNull(),
-        F.format_string("%02d:%02d", (minutes / 60).cast("int"), F.pmod(minutes, F.lit(60))),
-    )
-
 
 def stop_count(c: Column | str) -> Column:
     """Number of stops: ``direct`` (any case) is 0, text with ``stop`` gives its first number."""
@@ -135,11 +127,3 @@ def split_code_name(c: Column | str) -> tuple[Column, Column]:
     code = F.when(position > 0, F.substring(text, F.lit(1), position - 1)).otherwise(text)
     name = F.when(position > 0, F.substring(text, position + 1, F.lit(1 << 30)))
     return code, name
-
-
-def parse_dotted_datetime(day: Column | str, clock: Column | str | None = None) -> Column:
-    """``d.M.yyyy`` text, with an optional scraped clock, to a UTC timestamp (midnight without one)."""
-    from farelens.functions.time import at_minute_of_day
-
-    minutes = F.lit(0) if clock is None else clock_minutes(clock)
-    return at_minute_of_day(parse_dotted_date(day), minutes)

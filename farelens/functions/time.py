@@ -64,12 +64,3 @@ def roll_overnight(departure: Column | str, arrival: Column | str) -> Column:
 def undirected_pair(a: Column | str, b: Column | str) -> Column:
     """Two-item array sorted ascending with NULL last, so A-B equals B-A."""
     return F.array_sort(F.array(_col(a), _col(b)))
-
-
-def hour_of_day(ts: Column | str, clock: str = "utc") -> Column:
-    """Hour 0-23 of an instant in UTC (``clock="utc"``) or of a wall clock (``"local"``)."""
-    if clock == "utc":
-        return utc_hour(ts)
-    if clock == "local":
-        return F.hour(_col(ts))
-    raise ValueError("clock must be 'utc' or 'local'")

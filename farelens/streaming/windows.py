@@ -60,10 +60,3 @@ def window_leader(counts: DataFrame, keys: list[str], measure: str) -> DataFrame
         *[F.col(f"__best.{k}").alias(k) for k in keys],
         (-F.col("__best.__neg")).alias(measure),
     )
-
-
-def with_receipt_time(messages: DataFrame) -> DataFrame:
-    """Decoded offers whose event time is the message timestamp (``timestamp_received``)."""
-    from farelens.plans.messages import decode_fare_messages
-
-    return decode_fare_messages(messages, with_receipt_time=True)

@@ -11,7 +11,6 @@ from farelens.functions import (
     clock_minutes,
     duration_minutes,
     lead_time_weeks,
-    normalize_clock,
     parse_dotted_date,
     split_code_name,
     split_integers,
@@ -41,9 +40,7 @@ def test_integer_lists_keep_positions(spark):
 
 def test_clocks(spark):
     texts = ["6:05am", "12:10am", "12:10PM", "6:05 pm", "18:05 Uhr", "--", "13:05pm", "24:00 Uhr", None]
-    assert _one(spark, texts, normalize_clock) == [
-        "06:05", "00:10", "12:10", "18:05", "18:05", None, None, None, None,
-    ]
+    assert _one(spark, texts, clock_minutes) == [365, 10, 730, 1085, 1085, None, None, None, None]
     assert _one(spark, ["0:00 Uhr", "11:59pm"], clock_minutes) == [0, 23 * 60 + 59]
 
 
@@ -99,19 +96,10 @@ def test_seeded_hash_is_stable(spark, seed):
     assert first == again
 
 
-def test_helpers_for_casts_datetimes_and_segments(spark):
-    from farelens.functions import cast_columns, explode_segments, hour_of_day, parse_dotted_datetime
+def test_reshaped_columns(spark):
     from farelens.operators import reshape_columns
 
     df = spark.createDataFrame([("1,234", "12.5", "x")], "a string, b string, c string")
-    row = cast_columns(df, {"a": "int", "b": "decimal(12,2)", "c": "double"}).first()
-    assert (row.a, str(row.b), row.c) == (1234, "12.50", None)
-    t = spark.createDataFrame([("5.1.2020", "6:05 pm")], "d string, c string")
-    got = t.select(parse_dotted_datetime("d", "c").alias("ts")).first().ts
-    assert got == dt.datetime(2020, 1, 5, 18, 5)
-    assert t.select(hour_of_day(parse_dotted_datetime("d", "c")).alias("h")).first().h == 18
-    arr = spark.createDataFrame([(1, ["A", "B"]), (2, None), (3, [])], "k int, a array<string>")
-    assert [tuple(r) for r in explode_segments(arr, "a", "code").collect()] == [(1, "A"), (1, "B")]
     renamed = reshape_columns(df, derive={"d": F.lit(1)}, rename={"a": "price (€)"}, drop=["c"])
     assert renamed.columns == ["price (€)", "b", "d"]
 
