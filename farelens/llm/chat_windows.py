@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.llm.ordering import running_total
+from farelens.llm.storage import stored
 from farelens.llm.token_count import with_tokens
 
 TURN, SAID, END = "<|turn|>", "<|said|>", "<|end|>"
@@ -115,7 +116,8 @@ def chat_windows(turns: DataFrame, vocabulary: str, budget: int = 1024, history:
     rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), role.alias("role"), text.alias("text"))
     safe = lambda column: F.regexp_replace(column, _CONTROL.pattern, r"$1\\$2$3")
     formatted = F.concat(F.lit(TURN), safe("role"), F.lit(SAID), safe("text"), F.lit(END))
-    rows = with_tokens(rows, formatted, vocabulary, "tokens").withColumn("tokens", F.col("tokens") + SEAM)
+    counted = stored(with_tokens(rows, formatted, vocabulary, "tokens"))  # ordering reads the rows twice
+    rows = counted.withColumn("tokens", F.col("tokens") + SEAM)
     order = [F.col("conv_id"), F.col("turn").asc_nulls_last(), F.col("role"), F.xxhash64("text"), F.col("tokens")]
     summed = running_total(rows, order, "tokens", "total")
     same = F.col("conv_id").eqNullSafe(F.col("whole"))
