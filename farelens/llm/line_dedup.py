@@ -1,14 +1,16 @@
 """Fuzzy duplicate lines by MinHash, in DataFrame functions only.
 
 A line is the set of its five-character shingles, taken at every position.
-Their hashes are put in order; a key is made of several that follow each other.
+Sixteen least hashes stand for the set, and keys are made of four of them each.
 Lines with a key in common are candidates, full sets decide, and connected
 lines form one component of which the first line stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.llm.components import connected_components
@@ -17,38 +19,68 @@ from farelens.llm.storage import stored
 
 WIDTH = 5
 """Characters of a shingle."""
-CHUNK = "(?s)(?=(.{5,36})).{1,32}"
-"""Pieces of a line that overlap by four characters; reading a shingle from a short piece takes less time."""
-BANDS = 16
-"""Long lines of similarity 0.8 share a key of six hashes with a chance of 0.26 per band, of 0.99 in all."""
-ROWS = 6
-SHORT, SHORT_ROWS = 50, 4
-"""Up to so many shingles, a key of four starts at every hash: then similarity 0.8 always leaves a common key."""
+MINIMA = 16
+_FOUR = range(4)
+KEYS = (
+    [[4 * row + column for column in _FOUR] for row in _FOUR]
+    + [[4 * row + column for row in _FOUR] for column in _FOUR]
+    + [[4 * row + (row + column) % 4 for row in _FOUR] for column in _FOUR]
+)
+"""Rows, columns and diagonals of the minima in a square: of lines with similarity 0.8, 98 % have a key in common."""
+ENOUGH = 6 * MINIMA
+"""So many of a line's smallest hashes contain the least one of nearly every sixteenth of the range."""
+
+
+SPREAD = 4
+"""Pairs with so many equal minima fewer than expected are still compared in full: over two standard deviations."""
+
+
+def _wide(line: Column) -> Column:
+    """Two bytes for each character, so that the place of a shingle is known without reading up to it."""
+    return F.encode(F.lower(line), "UTF-16BE")
+
+
+def _count(wide: Column) -> Column:
+    return F.greatest(F.lit(1), F.shiftright(F.length(wide), 1) - (WIDTH - 1))
+
+
+def _hash(wide: Column, at: Column) -> Column:
+    return F.xxhash64(F.substring(wide, at * 2 - 1, F.lit(2 * WIDTH)))
 
 
 def _shingles(line: Column) -> Column:
-    text = F.lower(line)
-    inside = lambda piece: F.transform(
-        F.sequence(F.lit(1), F.length(piece) - (WIDTH - 1)), lambda at: F.xxhash64(F.substring(piece, at, F.lit(WIDTH)))
-    )
-    pieces = F.regexp_extract_all(text, F.lit(CHUNK), F.lit(1))
-    return F.when(F.length(text) < WIDTH, F.array(F.xxhash64(text))).otherwise(F.array_distinct(F.flatten(F.transform(pieces, inside))))
+    """The set of shingle hashes of a line; a shorter line is one shingle."""
+    hashes = lambda wide: F.transform(F.sequence(F.lit(1), _count(wide)), lambda at: _hash(wide, at))
+    return F.array_distinct(F.flatten(F.transform(F.array(_wide(line)), hashes)))
 
 
-def _keyed(lines: DataFrame) -> DataFrame:
-    """Add ``size`` and ``keys`` from ``hashes`` in order, which go on from the first after the last.
+def _keyed(filled: DataFrame) -> DataFrame:
+    """Return ``line_id``, an array of ``keys`` and a ``sketch``, four bits of each minimum, for every distinct line.
 
-    The first four bits of a hash name one of sixteen bands; a long line has a
-    key from the first hash of each.  Lines near the limit have both kinds.
+    The first four bits of a hash name a sixteenth of the range; each minimum
+    prefers another sixteenth and goes on to the next ones where that is empty.
+    Large hashes are left out before the minima are taken, except an eighth of
+    all and those of the first places, so lines that repeat few shingles have some.
     """
-    lines = lines.withColumn("size", F.size("hashes")).withColumn("ring", F.concat("hashes", F.slice("hashes", 1, ROWS)))
-    lines = lines.withColumn("bands", F.transform("hashes", lambda x: F.shiftright(x, 60)))
-    starts = F.array(*(F.array_position("bands", F.lit(band - BANDS // 2).cast("long")).cast("int") for band in range(BANDS)))
-    key = lambda rows: lambda at: F.xxhash64(F.slice("ring", at, rows))
-    none = F.array().cast("array<bigint>")
-    short = F.when(F.col("size") <= SHORT, F.transform(F.sequence(F.lit(1), F.col("size")), key(SHORT_ROWS))).otherwise(none)
-    long = F.when(F.col("size") >= SHORT * 4 // 5, F.transform(F.filter("starts", lambda at: at > 0), key(ROWS))).otherwise(none)
-    return lines.withColumn("starts", starts).withColumn("keys", F.array_distinct(F.concat(short, long)))
+    rows = filled.select("line_id", _wide(F.col("line")).alias("wide")).withColumn("places", _count(F.col("wide")))
+    share = F.greatest(F.lit(1 / 8), F.least(F.lit(1.0), F.lit(float(ENOUGH)) / F.col("places")))
+    rows = rows.withColumn("below", (share * F.lit(float(1 << 60))).cast("long"))
+    places = rows.select("line_id", "wide", "below", F.explode(F.sequence(F.lit(1), "places")).alias("at"))
+    hashes = places.select("line_id", "below", "at", _hash(F.col("wide"), F.col("at")).alias("hash"))
+    small = (F.col("hash").bitwiseAND(F.lit((1 << 60) - 1)) < F.col("below")) | (F.col("at") <= ENOUGH)
+    minima = [F.min(F.col("hash").bitwiseXOR(F.lit((part - MINIMA // 2) << 60))).alias(f"least_{part}") for part in range(MINIMA)]
+    signed = hashes.where(small).groupBy("line_id").agg(*minima)
+    keys = F.array(*(F.xxhash64(F.lit(number), *(f"least_{part}" for part in key)) for number, key in enumerate(KEYS)))
+    bits = [F.shiftleft(F.col(f"least_{part}").bitwiseAND(F.lit(15)), 4 * part) for part in range(MINIMA)]
+    return signed.select("line_id", keys.alias("keys"), reduce(Column.bitwiseOR, bits).alias("sketch"))
+
+
+def _alike(left: Column, right: Column, percent: int) -> Column:
+    """Whether enough minima of two sketches are equal for lines that are ``percent`` % similar."""
+    other = left.bitwiseXOR(right)
+    other = reduce(Column.bitwiseOR, (F.shiftrightunsigned(other, bit) for bit in range(4)))
+    unequal = F.bit_count(other.bitwiseAND(F.lit(0x1111111111111111)))
+    return unequal * 100 <= MINIMA * (100 - percent) + 100 * SPREAD
 
 
 def _links(pairs: DataFrame, filled: DataFrame, percent: int) -> DataFrame:
@@ -60,7 +92,9 @@ def _links(pairs: DataFrame, filled: DataFrame, percent: int) -> DataFrame:
     right = texts.select(F.col("line_id").alias("b"), F.col("line").alias("right"))
     sets = pairs.join(left, "a").join(right, "b").select("a", "b", _shingles(F.col("left")).alias("left"), _shingles(F.col("right")).alias("right"))
     compared = sets.select("a", "b", F.size(F.array_intersect("left", "right")).alias("common"), (F.size("left") + F.size("right")).alias("total"))
-    return stored(compared.where(F.lit(100) * F.col("common") >= F.lit(percent) * (F.col("total") - F.col("common"))).select("a", "b"))
+    similar = F.lit(100) * F.col("common") >= F.lit(percent) * (F.col("total") - F.col("common"))
+    # the exchange keeps the sets from being built twice, once to count the rows and once to store them
+    return stored(compared.where(similar).select("a", "b").distinct())
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -86,27 +120,25 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     lines = _lines(docs, id_col, text_col)
     filled = lines.where("line <> ''")
-    hashed = filled.select("line_id", F.sort_array(_shingles(F.col("line"))).alias("hashes"))
-    distinct = _keyed(hashed).select("line_id", "size", "keys").dropDuplicates(["line_id"])
-    keyed = distinct.select("line_id", "size", F.explode("keys").alias("key"))
-    rank = F.col("line_id").bitwiseXOR(F.col("key"))  # another order for each key, so other lines are at its ends
-    same = Window.partitionBy("key")
-    keyed = keyed.withColumn("low", F.min(rank).over(same)).withColumn("high", F.max(rank).over(same))
-    keyed = stored(keyed.where("low <> high"))
-    ends = F.explode(F.array(F.col("low").bitwiseXOR(F.col("key")), F.col("high").bitwiseXOR(F.col("key"))))
-    near = keyed.select("line_id", ends.alias("other")).where("line_id <> other")
+    keyed = stored(_keyed(filled)).select("line_id", "sketch", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"))
+    shared = stored(shared.where("low <> high"))
+    members = with_mark(keyed, shared.select("key"), "key", "marked").where("marked").drop("marked")
+    members = stored(members.join(shared, "key"))
+    ends = members.where("line_id = low or line_id = high").select("key", F.col("line_id").alias("other"), F.col("sketch").alias("its"))
+    near = members.join(ends, "key").where((F.col("line_id") != F.col("other")) & _alike(F.col("sketch"), F.col("its"), percent))
     pairs = stored(near.select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b")).distinct())
     links = _links(pairs, filled, percent)
 
     found = connected_components(links).withColumnRenamed("id", "line_id")
-    members = keyed.select("key", "line_id", "size").join(found, "line_id", "left")
+    members = members.select("key", "line_id", "sketch").join(found, "line_id", "left")
     members = members.withColumn("component", F.coalesce("component", "line_id"))
     apart = members.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("lines"))
     members = stored(members.join(apart.where("least <> most and lines > 2").select("key"), "key"))
-    left = members.select("key", F.col("line_id").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("component_a"))
-    right = members.select("key", F.col("line_id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("component_b"))
-    alike = F.lit(100) * F.least("size_a", "size_b") >= F.lit(percent) * F.greatest("size_a", "size_b")
-    open_pairs = left.join(right, "key").where((F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b")) & alike)
+    left = members.select("key", F.col("line_id").alias("a"), F.col("component").alias("component_a"), F.col("sketch").alias("sketch_a"))
+    right = members.select("key", F.col("line_id").alias("b"), F.col("component").alias("component_b"), F.col("sketch").alias("sketch_b"))
+    apart = (F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b"))
+    open_pairs = left.join(right, "key").where(apart & _alike(F.col("sketch_a"), F.col("sketch_b"), percent))
     open_pairs = stored(open_pairs.select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
     links = links.union(_links(open_pairs, filled, percent))
 
