@@ -117,6 +117,7 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``line_id`` is a 64-bit hash of the line.  Of lines that share a key, each
     is first compared with two, which unites most groups of copies; then all
     that are still in different components are compared with each other.
+    Pairs whose sketches have too few equal minima are not compared in full.
     """
     lines = _lines(docs, id_col, text_col)
     filled = lines.where("line <> ''")
