@@ -32,8 +32,9 @@ def self_transfer_fares(it: DataFrame, shortest: int = 2, longest: int = 24) ->
     observations are read once and those of one itinerary become one row.  Every wait allowed for is
     equally long, so time is cut into blocks of that length: the departures
     that suit an arrival are the end of one block and the start of the next.
-    The lowest fare in either is a running minimum, and no two tickets are
-    paired to find it.
+    Within a block each second ticket knows the span of arrivals for which it
+    is the cheapest, and most have none.  An arrival so meets at most two
+    tickets per end, and no list of arrivals for every end is shuffled.
     """
     route = ["searchDate", "flightDate", "startingAirport", "destinationAirport"]
     times = [
@@ -52,22 +53,30 @@ def self_transfer_fares(it: DataFrame, shortest: int = 2, longest: int = 24) ->
         "searchDate", F.col("startingAirport").alias("via"), F.col("destinationAirport").alias("end"), F.col("leaves").alias("at")
     ).agg(F.min("totalFare").alias("fare"))
 
-    arrivals = first.select("searchDate", "via", "arrives").distinct()
-    onward = arrivals.join(second.select("searchDate", "via", "end").distinct(), ["searchDate", "via"])
-    span = F.lit((longest - shortest) * _HOUR)
-    limits = F.array(
-        F.struct((F.col("arrives") + shortest * _HOUR).alias("at"), F.lit(True).alias("opens")),
-        F.struct((F.col("arrives") + longest * _HOUR).alias("at"), F.lit(False).alias("opens")),
+    span = (longest - shortest) * _HOUR
+    block = lambda at: F.floor(at / F.lit(span))
+    second = second.withColumn("block", block(F.col("at")))
+    flights = Window.partitionBy("searchDate", "via", "end", "block")
+    before, after = (flights.orderBy(x).rowsBetween(Window.unboundedPreceding, -1) for x in ("at", F.desc("at")))
+    cheaper = lambda others: F.coalesce(F.col("fare") < F.min("fare").over(others), F.lit(True))
+    second = second.withColumn("last", cheaper(after)).withColumn("first", cheaper(before)).where("last or first")
+    previous = F.last(F.when(F.col("last"), F.col("at")), ignorenulls=True).over(before)
+    following = F.last(F.when(F.col("first"), F.col("at")), ignorenulls=True).over(after)
+    start = F.col("block") * span
+    # "opens" is the earliest departure that suits an arrival; the latest one is a span later, in the next block
+    suits = F.array(
+        F.when(F.col("last"), F.struct("block", F.coalesce(F.col("previous") + 1, start).alias("low"), F.col("at").alias("high"))),
+        F.when(
+            F.col("first"),
+            F.struct((F.col("block") - 1).alias("block"), (F.col("at") - span).alias("low"), (F.coalesce("following", start + span) - span - 1).alias("high")),
+        ),
     )
-    asked = onward.select("searchDate", "via", "end", "arrives", F.explode(limits).alias("limit"))
-    events = second.select("searchDate", "via", "end", "at", F.lit(None).cast("boolean").alias("opens"), F.lit(None).cast("long").alias("arrives"), "fare")
-    events = events.union(asked.select("searchDate", "via", "end", "limit.at", "limit.opens", "arrives", F.lit(None).cast("decimal(12,2)")))
-    block = Window.partitionBy("searchDate", "via", "end", F.floor(F.col("at") / span))
-    earlier, later = (F.min("fare").over(block.orderBy(x)) for x in ("at", F.desc("at")))
-    seen = events.withColumn("least", F.when(F.col("opens"), later).otherwise(earlier)).where("arrives is not null")
-    suits = seen.groupBy("searchDate", "via", "end", "arrives").agg(F.min("least").alias("secondFare")).where("secondFare is not null")
-
-    pairs = first.join(suits, ["searchDate", "via", "arrives"]).where("start <> end")
+    second = second.withColumn("previous", previous).withColumn("following", following)
+    second = second.select("searchDate", "via", "end", "fare", F.explode(F.array_compact(suits)).alias("suits"))
+    second = second.select("searchDate", "via", "end", F.col("fare").alias("secondFare"), "suits.*")
+
+    first = first.withColumn("opens", F.col("arrives") + shortest * _HOUR).withColumn("block", block(F.col("opens")))
+    pairs = first.join(second, ["searchDate", "via", "block"]).where("opens between low and high and start <> end")
     total = (F.col("firstFare") + F.col("secondFare")).cast("decimal(12,2)")
     best = pairs.groupBy(
         "searchDate", "flightDate", F.col("start").alias("startingAirport"), F.col("end").alias("destinationAirport")

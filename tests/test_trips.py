@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import itertools
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +50,34 @@ def test_transfers_take_the_cheapest_way_and_no_round_trip(spark):
     assert _transfers(spark, tickets) == {("A", "C"): ("B", 135.0, -5.0)}
 
 
+def test_transfers_match_a_plain_search(spark):
+    """Made-up tickets, many at the same distance, against every pair of them."""
+    rng = random.Random(3)
+    tickets = []
+    for _ in range(400):
+        start, end = rng.sample("ABCDE", 2)
+        leaves = rng.randrange(0, 120)
+        tickets.append(_ticket(start, end, rng.randrange(20, 60), leaves, leaves + rng.randrange(1, 9)))
+    best = {}
+    for a in tickets:
+        for b in tickets:
+            if a[4] == b[3] and a[3] != b[4] and 2 <= (b[6][0] - a[7][0]).total_seconds() / 3600 <= 24:
+                best[a[3], b[4]] = min(best.get((a[3], b[4]), (999, "")), (float(a[5] + b[5]), a[4]))
+    assert {route: (fare, via) for route, (via, fare, _) in _transfers(spark, tickets).items()} == best
+
+
+def test_arrivals_are_not_listed_for_every_end(spark):
+    """What an arrival is joined with is ordered before, so the joined rows are only summed up."""
+    plan = trips.self_transfer_fares(spark.createDataFrame([_ticket("A", "B", 100, 0, 2)], SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    lines = plan.splitlines()
+    windows = [k for k, line in enumerate(lines) if line.lstrip(" :+-").startswith("Window")]
+    assert windows
+    for k in windows:
+        below = itertools.takewhile(lambda line, top=depth(lines[k]): depth(line) > top, lines[k + 1 :])
+        assert not [line for line in below if "Join" in line]
+
+
 def test_one_busy_route_and_time(spark):
     """Ten thousand equal observations of one ticket are one ticket."""
     busy = spark.createDataFrame([_ticket("A", "B", 100, 0, 2)], SCHEMA).crossJoin(spark.range(10_000)).drop("id")
