@@ -108,6 +108,31 @@ def test_copies_are_found_among_lines_with_a_common_passage(spark):
     assert sum(rows[k] == rows[k + 1] for k in range(0, 600, 2)) >= 297 and len(set(rows.values())) >= 300
 
 
+def test_unlike_lines_with_a_common_passage_are_not_compared_in_full(spark, monkeypatch):
+    """Invented lines: 300 that share three quarters of their text, and are all ruled out by their prints but a few."""
+    rng = random.Random(7)
+    letters = lambda count: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=count))
+    passage, compared, links = letters(300), [], line_dedup._links
+    monkeypatch.setattr(line_dedup, "_links", lambda pairs, *rest: compared.append(pairs.count()) or links(pairs, *rest))
+    table = spark.createDataFrame([(k, f"{passage}{letters(100)}") for k in range(300)], "doc_id long, text string")
+    assert line_dedup.duplicate_lines(table).where("kept").count() == 300
+    assert len(compared) == 2 and compared[1] < 300
+
+
+def test_prints_rule_out_no_similar_lines(spark):
+    """Invented lines, each with more and more changes, against their sets."""
+    rng = random.Random(8)
+    line = "".join(rng.choices("abcdefgh ", k=700))
+    lines = [line[: 700 - cut] + "".join(rng.choices("abcdefgh ", k=more)) for cut in range(0, 200, 10) for more in (0, cut)]
+    sets = [{x[k : k + 5] for k in range(len(x) - 4)} for x in lines]
+    prints = line_dedup._prints(spark.createDataFrame(list(enumerate(lines)), "line_id long, line string"))
+    left, right = (prints.toDF(*(x + end for x in prints.columns)) for end in ("_a", "_b"))
+    rows = left.crossJoin(right).select("line_id_a", "line_id_b", line_dedup._may_be_similar("_a", "_b", 80).alias("may")).collect()
+    similar = lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    assert all(x.may for x in rows if similar(x.line_id_a, x.line_id_b))
+    assert sum(x.may for x in rows) < 1.3 * sum(similar(x.line_id_a, x.line_id_b) for x in rows) < len(rows)
+
+
 def test_shards_hold_equal_texts_together(docs, nothing):
     rows = sharding.shard(docs, 3).collect()
     texts = _texts()
