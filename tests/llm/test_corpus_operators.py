@@ -119,6 +119,22 @@ def test_unlike_lines_with_a_common_passage_are_not_compared_in_full(spark, monk
     assert len(compared) == 2 and compared[1] < 300
 
 
+def test_edited_copies_meet_some_of_their_group_before_all_of_it(spark, monkeypatch):
+    """Invented lines: 200 edited copies, most of them similar only to the few with the fewest edits."""
+    rng = random.Random(9)
+    line, compared, links = rng.choices("abcdefghijklmnopqrstuvwxyz", k=1200), [], line_dedup._links
+    copies = []
+    for copy in range(200):
+        letters = list(line)
+        for place in rng.sample(range(5, 1195, 6), 16 if copy % 25 else 8):
+            letters[place] = rng.choice("0123456789")
+        copies.append("".join(letters))
+    monkeypatch.setattr(line_dedup, "_links", lambda pairs, *rest: compared.append(pairs.count()) or links(pairs, *rest))
+    table = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    assert line_dedup.duplicate_lines(table).where("kept").count() == 2
+    assert compared[-1] < 4 * len(copies)
+
+
 def test_prints_rule_out_no_similar_lines(spark):
     """Invented lines, each with more and more changes, against their sets."""
     rng = random.Random(8)
