@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.config import apply_job_settings, new_run_dir, results_dir, save_and_reload, settings_under, stream_dir
+from farelens.operators.windows import value_histogram
 from farelens.plans import fare_model, trips
 from farelens.plans import fares as fare_plans
 from farelens.plans import itineraries as itin
@@ -292,27 +293,32 @@ def predict_fares(spark: SparkSession, folder: str) -> DataFrame:
     return later.select("legId", "searchDate", "flightDate", "startingAirport", "destinationAirport", "totalFare", "predictedFare")
 
 
-# The eleven itinerary reports published by ``run_batch_reports``, with defaults.
+# The eleven itinerary reports published by ``run_batch_reports``, with defaults,
+# over the itineraries, the histogram of their fares, and the airports.
 BATCH_REPORTS = {
-    "max_fare_by_origin": lambda it, coords: reports.max_fare_by_origin(it, coords),
-    "mean_seats_to_destination": lambda it, coords: reports.mean_seats_to_destination(it),
-    "top_ranked_fares": lambda it, coords: reports.top_ranked_fares(it),
-    "top_fraction_fares": lambda it, coords: reports.top_fraction_fares(it),
-    "mean_tax_from_origin": lambda it, coords: reports.mean_tax_from_origin(it),
-    "busiest_arrival_airport": lambda it, coords: reports.busiest_arrival_airport(it),
-    "night_departures": lambda it, coords: reports.night_departures(it),
-    "shortest_routes": lambda it, coords: reports.shortest_routes(it),
-    "fare_increases": lambda it, coords: reports.fare_increases(it),
-    "overpayment_summary": lambda it, coords: reports.overpayment_summary(it),
-    "basic_economy_share": lambda it, coords: reports.basic_economy_share(it),
+    "max_fare_by_origin": lambda it, fares, coords: reports.max_fare_by_origin(it, coords),
+    "mean_seats_to_destination": lambda it, fares, coords: reports.mean_seats_to_destination(it),
+    "top_ranked_fares": lambda it, fares, coords: reports.top_ranked_fares(it, histogram=fares),
+    "top_fraction_fares": lambda it, fares, coords: reports.top_fraction_fares(it, histogram=fares),
+    "mean_tax_from_origin": lambda it, fares, coords: reports.mean_tax_from_origin(it),
+    "busiest_arrival_airport": lambda it, fares, coords: reports.busiest_arrival_airport(it),
+    "night_departures": lambda it, fares, coords: reports.night_departures(it),
+    "shortest_routes": lambda it, fares, coords: reports.shortest_routes(it),
+    "fare_increases": lambda it, fares, coords: reports.fare_increases(it),
+    "overpayment_summary": lambda it, fares, coords: reports.overpayment_summary(it),
+    "basic_economy_share": lambda it, fares, coords: reports.basic_economy_share(it),
 }
 
 
 def _batch_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """All eleven reports over one typed table, which is written once, so the text is parsed a single time."""
+    """All eleven reports over one typed table, which is written once, so the text is parsed a single time.
+
+    The two rankings of fares share one histogram.
+    """
     it = _written_itineraries(spark, folder, require_both=False, path=new_run_dir(spark, "itineraries") + "/typed")
     coords = _coords(spark, folder)
-    return {name: build(it, coords) for name, build in BATCH_REPORTS.items()}
+    fares = save_and_reload(value_histogram(it, "totalFare"), "histogram")
+    return {name: build(it, fares, coords) for name, build in BATCH_REPORTS.items()}
 
 
 def run_batch_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -122,33 +122,35 @@ def descending_cumulative_counts(df: DataFrame, column: str, bucket_width: float
 
 
 def top_fraction(df: DataFrame, column: str, fraction: float, cume_col: str = "cume_dist",
-                 bucket_width: float = 100.0) -> DataFrame:
+                 bucket_width: float = 100.0, histogram: DataFrame | None = None) -> DataFrame:
     """Rows whose descending cumulative distribution is at most ``fraction``.
 
     Equal to ``cume_dist()`` over ``column`` descending with NULLs last: for a
     value v it is (rows with value >= v) / (all rows, NULL values included),
     and NULL values get 1.  A tie group that crosses the cut is left out
-    whole.  Computed from a value histogram, stored once, which gives both the
-    row count and the running counts; a global window would move every row
-    into one task.
+    whole.  Computed from a value histogram, stored once unless a stored one is
+    given, which has both the row count and the running counts; a global window
+    would move every row into one task.  The values kept are the largest ones,
+    so rows below the least of them are dropped before the join.
     """
     from farelens.config import save_and_reload
 
-    hist = save_and_reload(value_histogram(df, column), "histogram")
+    hist = histogram if histogram is not None else save_and_reload(value_histogram(df, column), "histogram")
     total = hist.select(F.sum("rows")).scalar()
     cume = descending_cumulative_counts(df, column, bucket_width, histogram=hist).select(
         F.col(column).alias("__value"),
         (F.col("at_least").cast("double") / total).alias(cume_col),
     )
-    kept = cume.where(F.col(cume_col) <= fraction)
-    out = df.join(sized(kept), F.col(column) == F.col("__value"), "inner").drop("__value")
+    kept = sized(cume.where(F.col(cume_col) <= fraction))
+    largest = df.where(F.col(column) >= kept.select(F.min("__value")).scalar())
+    out = largest.join(kept, F.col(column) == F.col("__value"), "inner").drop("__value")
     if fraction >= 1:
         out = out.unionByName(df.where(F.col(column).isNull()).withColumn(cume_col, F.lit(1.0)))
     return out
 
 
 def previous_values(df: DataFrame, partition_cols: list[str], order: list[Column], value_col: str, n: int,
-                    prefix: str = "prev") -> DataFrame:
+                    prefix: str = "prev", changes_only: bool = False) -> DataFrame:
     """Add ``prefix1`` .. ``prefix{n}``: the value 1..n rows earlier in the partition's order.
 
     Semantically ``lag(value, k) over (partition by partition_cols order by
@@ -160,6 +162,10 @@ def previous_values(df: DataFrame, partition_cols: list[str], order: list[Column
     the window sees at most ``n + 1`` copies of each: a partition is as large
     as its distinct rows, however often they repeat.  Select only the columns
     needed beforehand.
+
+    The other copies repeat the value of all ``n`` rows before them.
+    ``changes_only`` leaves them out, for callers that drop such rows anyway:
+    the input is then read and counted once, not once more for the copies.
     """
     seen = n + 1
     counted = df.groupBy(*df.columns).agg(F.count("*").alias("__copies"))
@@ -167,6 +173,8 @@ def previous_values(df: DataFrame, partition_cols: list[str], order: list[Column
     first = repeated(counted, F.least(F.lit(seen), F.col("__copies"))).select(
         *df.columns, *(F.lag(value_col, k).over(window).alias(f"{prefix}{k}") for k in range(1, seen))
     )
+    if changes_only:
+        return first
     rest = repeated(counted, F.col("__copies") - seen)
     return first.union(rest.select(*df.columns, *(F.col(value_col).alias(f"{prefix}{k}") for k in range(1, seen))))
 

@@ -18,7 +18,7 @@ from farelens.functions.numbers import exact_mean
 from farelens.functions.time import undirected_pair, utc_hour
 from farelens.operators.aggregates import group_mean
 from farelens.operators.filters import near_minimum
-from farelens.operators.joins import lookup_dimension
+from farelens.operators.joins import lookup_dimension, sized
 from farelens.operators.windows import (
     mean_of_present,
     previous_values,
@@ -26,6 +26,7 @@ from farelens.operators.windows import (
     share_within_group,
     top_fraction,
     top_ranked,
+    value_histogram,
 )
 from farelens.schemas import MONEY
 
@@ -65,16 +66,27 @@ def mean_seats_by_destination_and_date(it: DataFrame) -> DataFrame:
     )
 
 
-def top_ranked_fares(it: DataFrame, k: int = 10) -> DataFrame:
-    """The k dearest distinct (origin, destination, fare) triples, ranked with gaps."""
-    triples = it.select("startingAirport", "destinationAirport", "totalFare").distinct()
-    return top_ranked(triples, "totalFare", k, "rank")
+def top_ranked_fares(it: DataFrame, k: int = 10, histogram: DataFrame | None = None) -> DataFrame:
+    """The k dearest distinct (origin, destination, fare) triples, ranked with gaps.
 
+    Only triples with one of the k highest fares can be among them, so no
+    others are compared.  ``histogram`` is the stored value histogram of
+    ``totalFare``, if there is one.
+    """
+    rows = it.select("startingAirport", "destinationAirport", "totalFare")
+    fares = histogram if histogram is not None else value_histogram(rows, "totalFare")
+    highest = fares.orderBy(F.col("totalFare").desc_nulls_last()).limit(k).select(F.col("totalFare").alias("__fare"))
+    triples = rows.join(sized(highest), F.col("totalFare").eqNullSafe(F.col("__fare"))).drop("__fare").distinct()
+    return top_ranked(sized(triples), "totalFare", k, "rank")
+
+
+def top_fraction_fares(it: DataFrame, fraction: float = 0.1, histogram: DataFrame | None = None) -> DataFrame:
+    """Observations in the dearest ``fraction`` by cumulative distribution, copies kept.
 
-def top_fraction_fares(it: DataFrame, fraction: float = 0.1) -> DataFrame:
-    """Observations in the dearest ``fraction`` by cumulative distribution, copies kept."""
+    ``histogram`` is the stored value histogram of ``totalFare``, if there is one.
+    """
     rows = it.select("startingAirport", "destinationAirport", "totalFare")
-    return top_fraction(rows, "totalFare", fraction, "cume_dist")
+    return top_fraction(rows, "totalFare", fraction, "cume_dist", histogram=histogram)
 
 
 def top_fraction_fares_approx(it: DataFrame, fraction: float = 0.1, eps: float = 0.001) -> DataFrame:
@@ -155,9 +167,11 @@ def departures_by_hour(it: DataFrame) -> DataFrame:
 
 
 def shortest_routes(it: DataFrame, tolerance: int = 5, inclusive: bool = False) -> DataFrame:
-    """Distinct undirected airport pairs within ``tolerance`` minutes of the shortest duration."""
-    rows = near_minimum(it, "travelDurationMinutes", tolerance, inclusive)
-    return rows.select(undirected_pair("startingAirport", "destinationAirport").alias("flight")).distinct()
+    """Distinct undirected airport pairs within ``tolerance`` minutes of the shortest duration.
+
+    Each pair's shortest duration decides, so observations are read once.
+    """
+    return near_minimum(undirected_route_counts(it), "minTravelDurationMinutes", tolerance, inclusive).select("flight")
 
 
 def undirected_route_counts(it: DataFrame) -> DataFrame:
@@ -206,7 +220,7 @@ def fare_increases(it: DataFrame, increases_only: bool = True, ordered: bool = T
         first_item("segmentsDepartureTimeRaw").alias("flightDateRaw"),
     )
     order = [F.col(c).asc_nulls_first() for c in HISTORY_ORDER]
-    with_prev = previous_values(rows, ["legId"], order, "totalFare", 1, "__prev")
+    with_prev = previous_values(rows, ["legId"], order, "totalFare", 1, "__prev", changes_only=increases_only)
     changes = with_prev.withColumn(
         "priceDiff", (F.col("totalFare") - F.col("__prev1")).cast(MONEY)
     ).drop("__prev1")
@@ -216,17 +230,19 @@ def fare_increases(it: DataFrame, increases_only: bool = True, ordered: bool = T
     return kept.orderBy(F.col("priceDiff").desc()) if ordered else kept
 
 
-def overpayment_rows(it: DataFrame, preceding: int = 3, include_current: bool = True) -> DataFrame:
+def overpayment_rows(it: DataFrame, preceding: int = 3, include_current: bool = True, changes_only: bool = False) -> DataFrame:
     """Per observation: the itinerary's moving mean fare and the amount paid above it.
 
     Within a ``legId`` (NULL is a group) observations are ordered by search
     date then fare, NULLs first.  ``movingAvg`` is the mean of the non-NULL
     fares of the ``preceding`` earlier observations and, by default, the
-    current one, rounded half up to cents.
+    current one, rounded half up to cents.  ``changes_only`` leaves out
+    repeated observations that equal all those in their mean, so nothing is
+    paid above it.
     """
     rows = it.select("legId", "searchDate", "totalFare")
     order = [F.col("searchDate").asc_nulls_first(), F.col("totalFare").asc_nulls_first()]
-    with_prev = previous_values(rows, ["legId"], order, "totalFare", preceding, "__p")
+    with_prev = previous_values(rows, ["legId"], order, "totalFare", preceding, "__p", changes_only)
     window = [F.col(f"__p{k}") for k in range(1, preceding + 1)]
     if include_current:
         window = [F.col("totalFare")] + window
@@ -242,7 +258,7 @@ def overpayment_rows(it: DataFrame, preceding: int = 3, include_current: bool =
 
 def overpayment_summary(it: DataFrame, preceding: int = 3, include_current: bool = True) -> DataFrame:
     """Mean and total of the positive amounts paid above the moving mean; always one row."""
-    over = overpayment_rows(it, preceding, include_current).where(F.col("overpayment") > 0)
+    over = overpayment_rows(it, preceding, include_current, changes_only=True).where(F.col("overpayment") > 0)
     return over.agg(
         exact_mean("overpayment", 2).cast("double").alias("avgOverpayed"),
         F.sum("overpayment").cast("double").alias("sumOverpayed"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from farelens.operators import number_in_shuffled_order, previous_values, top_fraction, top_ranked
 from farelens.operators import keys, sets
+from farelens.plans.reports import shortest_routes, top_ranked_fares
 
 
 def _history_rows(n: int = 400, seed: int = 3):
@@ -50,6 +51,21 @@ def test_top_fraction_equals_cume_dist(spark):
         )
 
 
+def test_top_fraction_joins_no_rows_below_the_cut(spark):
+    df = spark.range(3000).select(F.col("id").alias("v"), F.col("id").alias("n"))
+    found = top_fraction(df, "v", 0.1)
+    assert sorted(x.v for x in found.collect()) == list(range(2700, 3000))
+    assert ">= scalar-subquery" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("k", [1, 2, 3, 10])
+def test_ranked_fares_count_each_route_and_fare_once(spark, k):
+    rows = [("A", "B", 9), ("A", "B", 9), (None, "B", 9), ("C", None, 7), ("C", None, 7), ("C", "A", 5), ("A", "C", None), ("A", "C", None)]
+    it = spark.createDataFrame(rows, "startingAirport string, destinationAirport string, totalFare int")
+    want = it.distinct().withColumn("rank", F.rank().over(Window.orderBy(F.desc_nulls_last("totalFare")))).where(F.col("rank") <= k)
+    assert sorted(map(str, top_ranked_fares(it, k).collect())) == sorted(map(str, want.collect()))
+
+
 def test_shuffled_keys_do_not_depend_on_partitioning(spark):
     rows = [(d % 4, f"x{d % 7}") for d in range(300)] + [(1, "copy")] * 50
     df = spark.createDataFrame(rows, "g int, v string")
@@ -105,3 +121,12 @@ def test_one_large_group_is_numbered_by_many_tasks(spark, monkeypatch):
     assert sorted(x.v for x in rows) == sorted(x.v for x in df.collect())
     copies = sorted(x.key for x in rows if x.v == 1000)
     assert copies == list(range(copies[0], copies[0] + 1001))
+
+
+def test_shortest_routes_keep_missing_airports_and_need_a_duration(spark):
+    rows = [("A", "B", 60), ("B", "A", 64), ("A", "B", 90), (None, "C", 61), ("C", None, 60), (None, None, 60), ("D", "A", 65), ("E", "A", None)]
+    it = spark.createDataFrame(rows, "startingAirport string, destinationAirport string, travelDurationMinutes int")
+    found = sorted((x.flight for x in shortest_routes(it).collect()), key=str)
+    assert found == [["A", "B"], ["C", None], [None, None]]
+    assert shortest_routes(it, inclusive=True).count() == 4
+    assert shortest_routes(it.where("startingAirport = 'E'")).count() == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -59,6 +60,13 @@ def test_report_plan(spark, data_dir, name):
     _check(_plan(getattr(reports, name)(it)))
 
 
+@pytest.mark.parametrize("name", ["shortest_routes", "fare_increases", "overpayment_summary"])
+def test_report_reads_the_typed_table_once(spark, data_dir, name):
+    it = jobs.normalize_itineraries(spark, os.path.join(data_dir, "sf0.001"))
+    plan = _plan(getattr(reports, name)(it))
+    assert len(re.findall(r"\*\(\d+\) ColumnarToRow", plan)) == 1
+
+
 @pytest.mark.parametrize(
     "job",
     [
