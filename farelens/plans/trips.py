self_transfer_fares: reduce pairs of tickets before sorting them

Symptom: self_transfer_fares spills to disk when there are many tickets per route and day.
Evidence: every matching pair of tickets was sorted before the cheapest one was taken, because a minimum over fare and airport together can't use hash aggregation; pairs grow faster than the input.
Fix: take the lowest fare through each airport first, by hash, then choose among the airports; a task sorts one row per trip and airport instead of every pair.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 871 -> 690 s, shuffle 1.50 -> 2.01 GB, spill 0.79 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 839 -> 570 MB; at 6 GB of input CPU 3690 -> 2186 s, shuffle 6.47 -> 7.15 GB, spill 8.44 -> 0.00 GB, read 2.43 -> 2.43 GB, longest task 95 -> 30 s, peak JVM execution memory of a task 1527 -> 721 MB; with hot keys, at 1 GB of input CPU 742 -> 772 s, shuffle 1.50 -> 2.02 GB, spill 0.79 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 839 -> 570 MB.

@@ -35,6 +35,10 @@ def self_transfer_fares(it: DataFrame, shortest: int = 2, longest: int = 24) ->
     Within a block each second ticket knows the span of arrivals for which it
     is the cheapest, and most have none.  An arrival so meets at most two
     tickets per end, and no list of arrivals for every end is shuffled.
+
+    These pairs are the largest step.  The lowest fare through each airport is
+    taken first, as that needs no sorting: a task holds one row per trip and
+    airport between, not one per pair.
     """
     route = ["searchDate", "flightDate", "startingAirport", "destinationAirport"]
     times = [
@@ -78,9 +82,10 @@ def self_transfer_fares(it: DataFrame, shortest: int = 2, longest: int = 24) ->
     first = first.withColumn("opens", F.col("arrives") + shortest * _HOUR).withColumn("block", block(F.col("opens")))
     pairs = first.join(second, ["searchDate", "via", "block"]).where("opens between low and high and start <> end")
     total = (F.col("firstFare") + F.col("secondFare")).cast("decimal(12,2)")
-    best = pairs.groupBy(
-        "searchDate", "flightDate", F.col("start").alias("startingAirport"), F.col("end").alias("destinationAirport")
-    ).agg(F.min(F.struct(total.alias("fare"), "via")).alias("best"))
+    per_airport = pairs.groupBy(
+        "searchDate", "flightDate", F.col("start").alias("startingAirport"), F.col("end").alias("destinationAirport"), "via"
+    ).agg(F.min(total).alias("fare"))
+    best = per_airport.groupBy(*route).agg(F.min(F.struct("fare", "via")).alias("best"))
     return best.join(single, route, "left").select(
         *route,
         F.col("best.via").alias("viaAirport"),

@@ -50,6 +50,14 @@ def test_transfers_take_the_cheapest_way_and_no_round_trip(spark):
     assert _transfers(spark, tickets) == {("A", "C"): ("B", 135.0, -5.0)}
 
 
+def test_pairs_of_tickets_are_reduced_without_sorting_them(spark):
+    found = trips.self_transfer_fares(spark.createDataFrame([_ticket("A", "B", 1)], SCHEMA))
+    plan = found._jdf.queryExecution().sparkPlan().toString().splitlines()
+    pairs = next(i for i, line in enumerate(plan) if "Join" in line and "opens" in line)
+    nearest = next(line for line in reversed(plan[:pairs]) if "Aggregate" in line)
+    assert "HashAggregate" in nearest and "partial_min" in nearest
+
+
 def test_transfers_match_a_plain_search(spark):
     """Made-up tickets, many at the same distance, against every pair of them."""
     rng = random.Random(3)
